@@ -47,39 +47,42 @@ def _byte(hexstr: Column, i: Column) -> Column:
 
 
 def murmur2_unsigned(key: Column | str) -> Column:
-    """MurmurHash2 of binary ``key`` as an unsigned value in a long; null stays null."""
+    """MurmurHash2 of binary ``key`` as an unsigned value in a long; null stays null.
+
+    Each mixing step is its own ``transform`` / ``aggregate`` lambda, so every
+    intermediate value is computed once and referenced by name instead of
+    being copied into the next step's expression tree.
+    """
     b = F.col(key) if isinstance(key, str) else key
     hx = F.hex(b)
     n = F.length(b).cast("long")
     nblocks = F.floor(n / 4).cast("long")
-    h0 = _xor(n, SEED)
-
-    def block(h: Column, i: Column) -> Column:
-        base = i * 4
-        k = (
-            _byte(hx, base)
-            + F.shiftleft(_byte(hx, base + 1), 8)
-            + F.shiftleft(_byte(hx, base + 2), 16)
-            + F.shiftleft(_byte(hx, base + 3), 24)
-        )
-        k = _mul32(k)
-        k = _xor_shift(k, 24)
-        k = _mul32(k)
-        return _xor(_mul32(h), k)
-
     idx = F.filter(F.sequence(F.lit(0).cast("long"), nblocks - 1), lambda x: (x >= 0) & (x < nblocks))
-    h = F.aggregate(idx, h0, block)
+    words = F.transform(
+        idx,
+        lambda i: _byte(hx, i * 4)
+        + F.shiftleft(_byte(hx, i * 4 + 1), 8)
+        + F.shiftleft(_byte(hx, i * 4 + 2), 16)
+        + F.shiftleft(_byte(hx, i * 4 + 3), 24),
+    )
+    words = F.transform(words, lambda k: _mul32(k))
+    words = F.transform(words, lambda k: _xor_shift(k, 24))
+    words = F.transform(words, lambda k: _mul32(k))
     tail = nblocks * 4
     rem = n - tail
-    t2 = F.when(rem >= 3, F.shiftleft(_byte(hx, tail + 2), 16)).otherwise(F.lit(0).cast("long"))
-    t1 = F.when(rem >= 2, F.shiftleft(_byte(hx, tail + 1), 8)).otherwise(F.lit(0).cast("long"))
-    t0 = F.when(rem >= 1, _byte(hx, tail)).otherwise(F.lit(0).cast("long"))
-    mixed = _xor(_xor(_xor(h, t2), t1), t0)
-    h = F.when(rem >= 1, _mul32(mixed)).otherwise(h)
-    h = _xor_shift(h, 13)
-    h = _mul32(h)
-    h = _xor_shift(h, 15)
-    return F.when(b.isNull(), F.lit(None).cast("long")).otherwise(h)
+    zero = F.lit(0).cast("long")
+    t2 = F.when(rem >= 3, F.shiftleft(_byte(hx, tail + 2), 16)).otherwise(zero)
+    t1 = F.when(rem >= 2, F.shiftleft(_byte(hx, tail + 1), 8)).otherwise(zero)
+    t0 = F.when(rem >= 1, _byte(hx, tail)).otherwise(zero)
+    tail_bits = _xor(_xor(t2, t1), t0)
+    # Bind the tail and the block-mixed state, then finish in named steps.
+    state = F.aggregate(words, _xor(n, SEED), lambda h, k: _xor(_mul32(h), k))
+    steps = F.array(F.struct(state.alias("h"), tail_bits.alias("t"), rem.alias("r")))
+    steps = F.transform(steps, lambda s: F.when(s["r"] >= 1, _mul32(_xor(s["h"], s["t"]))).otherwise(s["h"]))
+    steps = F.transform(steps, lambda h: _xor_shift(h, 13))
+    steps = F.transform(steps, lambda h: _mul32(h))
+    steps = F.transform(steps, lambda h: _xor_shift(h, 15))
+    return F.when(b.isNull(), F.lit(None).cast("long")).otherwise(F.element_at(steps, 1))
 
 
 def to_signed32(u: Column) -> Column:
