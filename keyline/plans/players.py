@@ -58,3 +58,30 @@ def write_compacted_log(spark: SparkSession, data_dir: str, out_dir: str, cutoff
         "overwrite"
     ).parquet(f"{out_dir}/log")
     next_offsets(changes).write.mode("overwrite").parquet(f"{out_dir}/next_offsets")
+
+
+# Reference SQL (DuckDB dialect) for the jobs above, used by the tests.
+PLAYER_SNAPSHOT_SQL = """
+WITH p AS (SELECT DISTINCT * FROM player_changes),
+l AS (SELECT id, arg_max_null({'name': name, 't': timestamp}, (timestamp, partition, "offset")) AS r
+      FROM p GROUP BY id)
+SELECT id, r.name AS name, r.t AS updated_at FROM l WHERE r.name IS NOT NULL
+"""
+
+PLAYER_CHANGES_FEED_SQL = """
+WITH p AS (SELECT DISTINCT * FROM player_changes),
+r AS (SELECT *, lag(name) OVER (PARTITION BY id ORDER BY timestamp, partition, "offset") AS old_name FROM p)
+SELECT partition, "offset", id,
+       CASE WHEN name IS NOT NULL AND old_name IS NULL THEN 'insert'
+            WHEN name IS NOT NULL THEN 'update' ELSE 'delete' END AS op,
+       old_name, name AS new_name, timestamp
+FROM r WHERE name IS NOT NULL OR old_name IS NOT NULL
+"""
+
+COMPACT_PLAYER_LOG_SQL = """
+WITH p AS (SELECT DISTINCT * FROM player_changes)
+SELECT partition, "offset", timestamp, id, name FROM p WHERE timestamp >= TIMESTAMPTZ '2026-02-23 00:00:00+00'
+UNION ALL
+SELECT partition, "offset", timestamp, id, name FROM p WHERE timestamp < TIMESTAMPTZ '2026-02-23 00:00:00+00'
+QUALIFY "offset" = max("offset") OVER (PARTITION BY topic, partition, id)
+"""

@@ -77,3 +77,34 @@ def retained_next_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     partition has expired."""
     t = log(spark, data_dir, "price_ticks")
     return t.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("next_offset"))
+
+
+# Reference SQL (DuckDB dialect) for the jobs above, used by the tests.
+_DAY = "CAST(make_timestamp(CAST(floor(epoch_us(ts) / 86400000000) AS BIGINT) * 86400000000) AS DATE)"
+
+PRICE_MOVING_AVERAGE_SQL = """
+WITH t AS (SELECT DISTINCT * FROM price_ticks WHERE price IS NOT NULL)
+SELECT partition, "offset", symbol, ts, price, avg(price) OVER w AS avg_price, count(price) OVER w AS ticks
+FROM t WINDOW w AS (PARTITION BY symbol ORDER BY ts RANGE BETWEEN INTERVAL 1 HOUR PRECEDING AND CURRENT ROW)
+"""
+
+PRICE_DAILY_MIN_MAX_SQL = f"""
+WITH t AS (SELECT DISTINCT * FROM price_ticks WHERE price IS NOT NULL)
+SELECT {_DAY} AS day, symbol, min(price) AS low, max(price) AS high, count(*) AS ticks FROM t GROUP BY ALL
+"""
+
+DAILY_TOP_GAINERS_SQL = f"""
+WITH t AS (SELECT DISTINCT * FROM price_ticks WHERE price IS NOT NULL),
+d AS (
+  SELECT {_DAY} AS day, symbol, arg_min(price, (ts, partition, "offset")) AS open,
+         arg_max(price, (ts, partition, "offset")) AS close
+  FROM t GROUP BY ALL
+),
+r AS (SELECT *, close - open AS gain, row_number() OVER (PARTITION BY day ORDER BY close - open DESC, symbol) AS rn
+      FROM d)
+SELECT day, CAST(rn AS INTEGER) AS rank, symbol, open, close, gain FROM r WHERE rn <= 10
+"""
+
+RETAIN_LOG_BY_AGE_SQL = """
+SELECT DISTINCT * FROM price_ticks WHERE timestamp >= TIMESTAMPTZ '2026-03-02 00:00:00+00' - INTERVAL 7 DAY
+"""

@@ -222,3 +222,113 @@ def score_p99_hourly_approx(spark: SparkSession, data_dir: str, accuracy: int =
     return s.groupBy(bucket_start("ts", MICROS["h"]).alias("window_start"), "product_id").agg(
         F.count(F.lit(1)).alias("n"), F.percentile_approx("score", 0.99, accuracy).alias("p99")
     )
+
+
+# Reference SQL (DuckDB dialect) for the jobs above, written the plain way
+# (pairwise lookups, whole-key windows); the tests compare the jobs with it.
+_HOUR = "CAST(floor(epoch_us(ts) / 3600000000) AS BIGINT)"
+
+SCORES_WITH_PLAYERS_SQL = """
+WITH s AS (SELECT DISTINCT * FROM score_events),
+p AS (SELECT DISTINCT * FROM player_changes),
+v AS (
+  SELECT s.partition, s."offset", any_value(s.event_id) AS event_id, any_value(s.player_id) AS player_id,
+         any_value(s.product_id) AS product_id, any_value(s.score) AS score, any_value(s.timestamp) AS timestamp,
+         arg_max_null(p.name, (p.timestamp, p.partition, p."offset")) AS player_name
+  FROM s LEFT JOIN p ON p.id = s.player_id AND p.timestamp <= s.timestamp
+  GROUP BY s.partition, s."offset"
+)
+SELECT partition, "offset", event_id, player_id, player_name, product_id, score, timestamp FROM v
+"""
+SCORES_WITH_PLAYERS_INNER_SQL = SCORES_WITH_PLAYERS_SQL + " WHERE player_name IS NOT NULL"
+
+SCORES_WITH_GAMES_SQL = """
+SELECT s.partition, s."offset", s.player_id, s.product_id, g.name AS game_name, s.score
+FROM (SELECT DISTINCT * FROM score_events) s JOIN games g ON g.id = s.product_id
+"""
+
+SCORES_WITH_GAMES_LEFT_SQL = """
+SELECT s.partition, s."offset", s.player_id, s.product_id, g.name AS game_name, g.id IS NOT NULL AS known, s.score
+FROM (SELECT DISTINCT * FROM score_events) s LEFT JOIN games g ON g.id = s.product_id
+"""
+
+DEDUPE_SCORES_SQL = """
+WITH s AS (SELECT DISTINCT * FROM score_events)
+SELECT * FROM s WHERE event_id IS NULL
+UNION ALL
+SELECT * FROM s WHERE event_id IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY timestamp, partition, "offset") = 1
+"""
+
+PLAYER_GAME_STATS_SQL = """
+WITH s AS (SELECT DISTINCT * FROM score_events WHERE player_id IS NOT NULL)
+SELECT player_id, product_id, count(*) AS plays, count(score) AS scored, sum(score) AS total, max(score) AS best,
+       arg_max(score, (timestamp, partition, "offset")) FILTER (WHERE score IS NOT NULL) AS last_score
+FROM s GROUP BY 1, 2
+"""
+
+PERSONAL_BESTS_SQL = """
+WITH s AS (SELECT DISTINCT * FROM score_events WHERE player_id IS NOT NULL AND score IS NOT NULL),
+r AS (
+  SELECT *, max(score) OVER (PARTITION BY player_id, product_id ORDER BY timestamp, partition, "offset"
+                             ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS previous_best
+  FROM s
+)
+SELECT partition, "offset", player_id, product_id, score, previous_best FROM r
+WHERE previous_best IS NULL OR score > previous_best
+"""
+
+HOURLY_GAME_SCORES_SQL = f"""
+WITH s AS (SELECT DISTINCT * FROM score_events)
+SELECT make_timestamp({_HOUR} * 3600000000) AS window_start,
+       make_timestamp(({_HOUR} + 1) * 3600000000) AS window_end,
+       product_id, count(*) AS records, count(score) AS scored, sum(score) AS total, max(score) AS best
+FROM s GROUP BY ALL
+"""
+
+HOURLY_SCORES_FETCH_SQL = f"""
+SELECT * FROM ({HOURLY_GAME_SCORES_SQL}) w
+WHERE product_id = 100042
+  AND window_start BETWEEN TIMESTAMP '2026-02-09 00:00:00' AND TIMESTAMP '2026-02-10 00:00:00'
+"""
+
+SCORE_SESSIONS_SQL = """
+WITH s AS (SELECT DISTINCT * FROM score_events WHERE player_id IS NOT NULL),
+g AS (
+  SELECT *, CASE WHEN lag(ts) OVER w IS NULL OR epoch_us(ts) - epoch_us(lag(ts) OVER w) > 1800000000
+                 THEN 1 ELSE 0 END AS opens
+  FROM s WINDOW w AS (PARTITION BY player_id ORDER BY ts, partition, "offset")
+),
+h AS (
+  SELECT *, sum(opens) OVER (PARTITION BY player_id ORDER BY ts, partition, "offset" ROWS UNBOUNDED PRECEDING) AS sid
+  FROM g
+)
+SELECT player_id, min(ts) AS session_start, max(ts) + INTERVAL 30 MINUTE AS session_end,
+       count(*) AS records, max(score) AS best
+FROM h GROUP BY player_id, sid
+"""
+
+LATE_SCORE_LABELS_SQL = f"""
+WITH s AS (SELECT DISTINCT * FROM score_events),
+r AS (
+  SELECT *, max(ts) OVER (PARTITION BY topic, partition ORDER BY "offset"
+                          ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS high
+  FROM s
+)
+SELECT partition, "offset", ts, make_timestamp({_HOUR} * 3600000000) AS window_start,
+       CASE WHEN high IS NULL OR ts >= high THEN 'in_order'
+            WHEN epoch_us(high) < ({_HOUR} + 1) * 3600000000 + 600000000 THEN 'out_of_order'
+            ELSE 'too_late' END AS label
+FROM r
+"""
+
+SCORE_P99_HOURLY_SQL = f"""
+WITH s AS (SELECT DISTINCT * FROM score_events WHERE score IS NOT NULL),
+g AS (SELECT make_timestamp({_HOUR} * 3600000000) AS window_start, product_id, score FROM s),
+r AS (
+  SELECT *, row_number() OVER (PARTITION BY window_start, product_id ORDER BY score) AS rn,
+         count(*) OVER (PARTITION BY window_start, product_id) AS n
+  FROM g
+)
+SELECT window_start, product_id, n, score AS p99 FROM r WHERE rn = (99 * n + 99) // 100
+"""

@@ -55,3 +55,31 @@ def word_count_updates(spark: SparkSession, data_dir: str, bucket_us: int = MICR
         out="running_count",
     )
     return r.select("partition", "offset", F.col("position").cast("int").alias("position"), "word", "running_count")
+
+
+# Reference SQL (DuckDB dialect) for the jobs above, used by the tests.
+_WORDS = """
+WITH t AS (SELECT DISTINCT * FROM text_lines WHERE value IS NOT NULL),
+w AS (SELECT partition, "offset", timestamp, value, lower(value) AS low,
+             regexp_extract_all(lower(value), '[A-Za-z0-9_]+') AS found FROM t),
+x AS (
+  SELECT partition, "offset", timestamp,
+         CASE WHEN value = '' THEN ['']
+              WHEN NOT regexp_matches(low, '^[A-Za-z0-9_]') AND len(found) > 0 THEN list_concat([''], found)
+              ELSE found END AS words
+  FROM w
+),
+u AS (SELECT partition, "offset", timestamp, unnest(words) AS word, generate_subscripts(words, 1) - 1 AS position
+      FROM x)
+"""
+
+WORD_COUNT_SQL = _WORDS + """
+SELECT word AS key, CAST(count(*) AS VARCHAR) AS value FROM u WHERE word <> 'the' GROUP BY word
+"""
+
+WORD_COUNT_UPDATES_SQL = _WORDS + """
+SELECT partition, "offset", CAST(position AS INTEGER) AS position, word,
+       count(*) OVER (PARTITION BY word ORDER BY timestamp, partition, "offset", position ROWS UNBOUNDED PRECEDING)
+         AS running_count
+FROM u WHERE word <> 'the'
+"""
