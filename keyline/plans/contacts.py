@@ -249,3 +249,72 @@ def contact_binary_read(spark: SparkSession, data_dir: str) -> DataFrame:
 def binary_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejected binary records with their raw bytes, for the dead-letter output."""
     return binary_contacts(spark, data_dir).where(F.col("status") == "rejected").select("partition", "offset", "value")
+
+
+# Reference SQL (DuckDB dialect) for the jobs above, used by the tests.
+_CONTACT_JSON = """
+CASE WHEN json_type(v, '$.{f}') = 'VARCHAR' THEN json_extract_string(v, '$.{f}') END
+"""
+
+
+def _field(f: str) -> str:
+    return _CONTACT_JSON.format(f=f).strip()
+
+
+CONTACT_COUNTRY_COUNTS_SQL = """
+SELECT decode(value) AS country, count(*) AS records
+FROM (SELECT DISTINCT * FROM contact_log WHERE topic = 'customer-country' AND value IS NOT NULL) c
+GROUP BY 1
+"""
+
+_TABLES = f"""
+WITH c AS (SELECT DISTINCT * FROM contact_log WHERE key IS NOT NULL),
+country AS (
+  SELECT key, decode(arg_max_null(value, (timestamp, partition, "offset"))) AS country
+  FROM c WHERE topic = 'customer-country' GROUP BY key
+),
+contact_raw AS (
+  SELECT key, arg_max_null(value, (timestamp, partition, "offset")) AS value
+  FROM c WHERE topic = 'customer-contacts' GROUP BY key
+),
+contact AS (
+  SELECT key, {_field('name')} AS name, {_field('ssn')} AS ssn, {_field('segment')} AS segment
+  FROM (SELECT key, CASE WHEN TRY(decode(value)) IS NOT NULL AND json_valid(decode(value))
+                         AND json_type(CAST(decode(value) AS JSON)) = 'OBJECT'
+                    THEN CAST(decode(value) AS JSON) END AS v
+        FROM contact_raw WHERE value IS NOT NULL)
+),
+live AS (SELECT * FROM country WHERE country IS NOT NULL)
+"""
+
+COUNTRY_LIVE_COUNTS_SQL = _TABLES + "SELECT country, count(*) AS customers FROM live GROUP BY 1"
+
+CONTACT_TABLE_JOIN_SQL = _TABLES + """
+SELECT decode(coalesce(l.key, k.key)) AS customer, l.country, k.name, k.ssn, k.segment
+FROM live l {how} JOIN contact k ON l.key = k.key
+"""
+
+CONTACT_CHECKED_EXPORT_SQL = f"""
+WITH c AS (SELECT DISTINCT * FROM contact_log WHERE topic = 'customer-contacts'),
+j AS (SELECT *, CASE WHEN value IS NOT NULL AND TRY(decode(value)) IS NOT NULL AND json_valid(decode(value))
+                      AND json_type(CAST(decode(value) AS JSON)) = 'OBJECT' THEN CAST(decode(value) AS JSON) END AS v
+      FROM c),
+f AS (SELECT *, {_field('name')} AS name, {_field('ssn')} AS ssn FROM j)
+SELECT partition, "offset", TRY(decode(key)) AS customer,
+       CASE WHEN name IS NOT NULL AND ssn IS NOT NULL THEN name END AS name,
+       CASE WHEN name IS NOT NULL AND ssn IS NOT NULL THEN ssn END AS ssn,
+       CASE WHEN name IS NOT NULL AND ssn IS NOT NULL THEN 'written' ELSE 'refused' END AS status,
+       CASE WHEN name IS NOT NULL AND ssn IS NOT NULL THEN NULL WHEN v IS NULL THEN 'unparseable' ELSE 'schema' END
+         AS reason
+FROM f
+"""
+
+CONTACT_VERSIONS_READ_SQL = f"""
+WITH c AS (SELECT DISTINCT * FROM contact_log WHERE topic = 'customer-contacts' AND schema_id IN (1, 2)),
+j AS (SELECT *, CASE WHEN value IS NOT NULL AND TRY(decode(value)) IS NOT NULL AND json_valid(decode(value))
+                      AND json_type(CAST(decode(value) AS JSON)) = 'OBJECT' THEN CAST(decode(value) AS JSON) END AS v
+      FROM c)
+SELECT partition, "offset", schema_id, {_field('name')} AS name, {_field('ssn')} AS ssn,
+       CASE WHEN schema_id = 2 THEN {_field('segment')} END AS segment
+FROM j WHERE v IS NOT NULL
+"""

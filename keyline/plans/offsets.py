@@ -145,3 +145,73 @@ def delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         .otherwise(F.lit("never_sent"))
     )
     return j.select("event_id", acked.alias("acked"), got.alias("landed"), status.alias("status"))
+
+
+# Reference SQL (DuckDB dialect) for the jobs above, used by the tests.
+_BOUNDS = """
+WITH s AS (SELECT DISTINCT * FROM score_events),
+b AS (SELECT topic, partition, min("offset") AS earliest, max("offset") + 1 AS "end", count(*) AS records
+      FROM s GROUP BY ALL)
+"""
+
+OFFSET_RANGE_SQL = _BOUNDS + """
+SELECT topic, partition, earliest AS min_offset, "end" - 1 AS max_offset, records, "end" - earliest - records AS gaps
+FROM b
+"""
+
+REPLAY_FROM_OFFSET_SQL = _BOUNDS + """
+SELECT s.* FROM s JOIN b USING (topic, partition)
+WHERE s."offset" >= CASE WHEN 10 BETWEEN b.earliest AND b."end" THEN 10 ELSE b.earliest END
+"""
+
+REPLAY_FROM_BEGINNING_SQL = "SELECT DISTINCT * FROM score_events"
+
+REPLAY_FROM_END_SQL = """
+WITH s AS (SELECT DISTINCT * FROM score_events),
+e AS (SELECT topic, partition,
+             coalesce(max("offset") FILTER (WHERE timestamp <= TIMESTAMPTZ '2026-02-16 00:00:00+00') + 1,
+                      min("offset")) AS start
+      FROM s GROUP BY ALL)
+SELECT s.* FROM s JOIN e USING (topic, partition) WHERE s."offset" >= e.start
+"""
+
+COMMITTED_POSITIONS_SQL = """
+WITH p AS (SELECT DISTINCT * FROM consumer_positions)
+SELECT group_id, topic, partition, arg_max("offset", (committed_at, "offset")) AS "offset",
+       max(committed_at) AS committed_at
+FROM p GROUP BY ALL
+"""
+
+REPLAY_FROM_POSITIONS_SQL = _BOUNDS + f""",
+c AS ({COMMITTED_POSITIONS_SQL}),
+pos AS (SELECT partition, "offset" AS pos FROM c WHERE group_id = 'replay-tool' AND topic = 'score-events')
+SELECT s.* FROM s JOIN b USING (topic, partition) LEFT JOIN pos USING (partition)
+WHERE s."offset" >= CASE WHEN pos BETWEEN b.earliest AND b."end" THEN pos ELSE b.earliest END
+"""
+
+CONSUMER_LAG_SQL = f"""
+WITH c AS ({COMMITTED_POSITIONS_SQL}),
+e AS (
+  SELECT topic, partition, max("offset") + 1 AS log_end_offset FROM text_lines GROUP BY ALL
+  UNION ALL SELECT topic, partition, max("offset") + 1 FROM post_log GROUP BY ALL
+  UNION ALL SELECT topic, partition, max("offset") + 1 FROM score_events GROUP BY ALL
+  UNION ALL SELECT topic, partition, max("offset") + 1 FROM launch_events GROUP BY ALL
+)
+SELECT c.group_id, c.topic, c.partition, c."offset" AS current_offset, coalesce(e.log_end_offset, 0) AS log_end_offset,
+       coalesce(e.log_end_offset, 0) - c."offset" AS lag
+FROM c LEFT JOIN e USING (topic, partition)
+"""
+
+DELIVERY_AUDIT_SQL = """
+WITH r AS (SELECT DISTINCT * FROM send_receipts WHERE event_id IS NOT NULL),
+a AS (SELECT event_id, count(*) FILTER (WHERE outcome = 'acked') AS acked FROM r GROUP BY 1),
+l AS (SELECT event_id, count(*) AS landed FROM (SELECT DISTINCT * FROM score_events) s
+      WHERE event_id IS NOT NULL GROUP BY 1),
+j AS (SELECT coalesce(a.event_id, l.event_id) AS event_id, coalesce(acked, 0) AS acked, coalesce(landed, 0) AS landed
+      FROM a FULL OUTER JOIN l ON a.event_id = l.event_id)
+SELECT event_id, acked, landed,
+       CASE WHEN acked > 0 AND landed = 0 THEN 'lost' WHEN landed > 1 THEN 'duplicated'
+            WHEN acked = 0 AND landed >= 1 THEN 'unacknowledged' WHEN landed = 1 AND acked >= 1 THEN 'ok'
+            ELSE 'never_sent' END AS status
+FROM j
+"""

@@ -308,3 +308,95 @@ def retain_log_by_size(
         descending=True,
     )
     return r.where(F.col("_bytes") <= F.lit(limit)).select("topic", "partition", "offset", "timestamp", "key", "value")
+
+
+# Reference SQL (DuckDB dialect) for the jobs above, used by the tests.  A
+# value is a post when it decodes as UTF-8 and parses as a JSON object.
+_POSTS = """
+WITH p AS (SELECT DISTINCT * FROM post_log),
+d AS (SELECT *, CASE WHEN value IS NOT NULL THEN TRY(decode(value)) END AS txt FROM p),
+j AS (SELECT *, CASE WHEN txt IS NOT NULL AND json_valid(txt) THEN CAST(txt AS JSON) END AS v FROM d),
+o AS (
+  SELECT *, json_type(v) = 'OBJECT' AS obj,
+    CASE WHEN json_type(v, '$.CreatedAt') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract(v, '$.CreatedAt') AS BIGINT)
+         WHEN json_type(v, '$.CreatedAt') = 'VARCHAR' AND regexp_matches(json_extract_string(v, '$.CreatedAt'), '^-?[0-9]+$')
+         THEN TRY_CAST(json_extract_string(v, '$.CreatedAt') AS BIGINT) END AS created_at,
+    CASE WHEN json_type(v, '$.Id') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract(v, '$.Id') AS BIGINT)
+         WHEN json_type(v, '$.Id') = 'VARCHAR' AND regexp_matches(json_extract_string(v, '$.Id'), '^-?[0-9]+$')
+         THEN TRY_CAST(json_extract_string(v, '$.Id') AS BIGINT) END AS id,
+    CASE WHEN json_type(v, '$.Lang') = 'VARCHAR' THEN json_extract_string(v, '$.Lang') END AS lang,
+    CASE WHEN json_type(v, '$.Retweet') = 'BOOLEAN' THEN CAST(json_extract(v, '$.Retweet') AS BOOLEAN) END AS retweet,
+    CASE WHEN json_type(v, '$.Text') = 'VARCHAR' THEN json_extract_string(v, '$.Text') END AS text,
+    CASE WHEN json_type(v, '$.Username') = 'VARCHAR' THEN json_extract_string(v, '$.Username') END AS username
+  FROM j
+)
+"""
+
+POST_INGEST_SQL = _POSTS + """
+SELECT partition, "offset", created_at, id, lang, retweet, text, username FROM o WHERE obj
+"""
+
+POST_DEAD_LETTERS_SQL = _POSTS + """
+SELECT partition, "offset",
+       CASE WHEN value IS NULL THEN 'null' WHEN obj IS NOT TRUE THEN 'unparseable' ELSE 'incomplete' END AS reason,
+       value AS raw
+FROM o WHERE value IS NULL OR obj IS NOT TRUE OR lang IS NULL OR retweet IS NULL
+"""
+
+POST_MENTIONS_SQL = _POSTS + """,
+m AS (SELECT partition, "offset", id, username, regexp_extract_all(text, '@([A-Za-z0-9_]+)', 1) AS ms
+      FROM o WHERE obj AND text IS NOT NULL)
+SELECT partition, "offset", CAST(generate_subscripts(ms, 1) - 1 AS INTEGER) AS position, unnest(ms) AS mentioned,
+       id, username
+FROM m
+"""
+
+POST_EVENT_TIME_SQL = _POSTS + """
+SELECT partition, "offset", id,
+       CASE WHEN created_at IS NOT NULL THEN make_timestamp(created_at * 1000) ELSE timestamp END AS event_time,
+       CASE WHEN created_at IS NOT NULL THEN 'event' ELSE 'log' END AS time_source,
+       (epoch_us(timestamp) - CASE WHEN created_at IS NOT NULL THEN created_at * 1000 ELSE epoch_us(timestamp) END)
+         / 1000000.0 AS lag_seconds
+FROM o WHERE obj
+"""
+
+POST_SENTIMENT_SQL = _POSTS + """,
+k AS (
+  SELECT partition, "offset", CASE WHEN lang = 'en' THEN key ELSE encode(username) END AS key, created_at, id, text,
+         regexp_extract_all(text, '[A-Za-z0-9_]+') AS words
+  FROM o WHERE obj AND lang IS NOT NULL AND retweet IS NOT NULL AND NOT retweet
+),
+s AS (
+  SELECT *, list_filter(words, lambda w: w IN ('crypt', 'ethereum')) AS hits,
+         len(list_filter(words, lambda w: lower(w) IN ('gain', 'bull', 'moon', 'good', 'great', 'strong', 'win', 'up'))) AS p,
+         len(list_filter(words, lambda w: lower(w) IN ('loss', 'bear', 'dump', 'bad', 'weak', 'scam', 'crash', 'down'))) AS n
+  FROM k
+),
+e AS (SELECT *, unnest(list_distinct(hits)) AS entity FROM s WHERE len(hits) > 0)
+SELECT partition, "offset", key, created_at, id, entity, text,
+       CASE WHEN p + n = 0 THEN 0.0 ELSE (p - n) / (p + n) END AS sentiment_score,
+       CAST(p + n AS DOUBLE) AS sentiment_magnitude,
+       len(list_filter(hits, lambda h: h = entity)) / len(hits) AS salience
+FROM e WHERE created_at IS NOT NULL AND id IS NOT NULL AND text IS NOT NULL
+"""
+
+POST_ENTITY_TRENDS_SQL = f"""
+SELECT make_timestamp(CAST(floor(created_at / 3600000) AS BIGINT) * 3600000000) AS window_start, entity,
+       count(*) AS posts, avg(sentiment_score) AS avg_score
+FROM ({POST_SENTIMENT_SQL}) r GROUP BY ALL
+"""
+
+ROUTE_ROUND_ROBIN_SQL = """
+WITH p AS (SELECT DISTINCT * FROM post_log WHERE key IS NULL)
+SELECT partition, "offset",
+       CAST((row_number() OVER (ORDER BY timestamp, partition, "offset") - 1) % 6 AS INTEGER) AS target
+FROM p
+"""
+
+RETAIN_LOG_BY_SIZE_SQL = """
+WITH p AS (SELECT DISTINCT * FROM post_log),
+r AS (SELECT *, sum(coalesce(octet_length(value), 0)) OVER (PARTITION BY topic, partition ORDER BY "offset" DESC
+                                                             ROWS UNBOUNDED PRECEDING) AS used
+      FROM p)
+SELECT topic, partition, "offset", timestamp, key, value FROM r WHERE used <= 262144
+"""
