@@ -289,10 +289,13 @@ live AS (SELECT * FROM country WHERE country IS NOT NULL)
 
 COUNTRY_LIVE_COUNTS_SQL = _TABLES + "SELECT country, count(*) AS customers FROM live GROUP BY 1"
 
-CONTACT_TABLE_JOIN_SQL = _TABLES + """
+_TABLE_JOIN = _TABLES + """
 SELECT decode(coalesce(l.key, k.key)) AS customer, l.country, k.name, k.ssn, k.segment
 FROM live l {how} JOIN contact k ON l.key = k.key
 """
+CONTACT_TABLE_INNER_JOIN_SQL = _TABLE_JOIN.format(how="")
+CONTACT_TABLE_LEFT_JOIN_SQL = _TABLE_JOIN.format(how="LEFT")
+CONTACT_TABLE_OUTER_JOIN_SQL = _TABLE_JOIN.format(how="FULL OUTER")
 
 CONTACT_CHECKED_EXPORT_SQL = f"""
 WITH c AS (SELECT DISTINCT * FROM contact_log WHERE topic = 'customer-contacts'),

@@ -114,10 +114,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_stream(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Streaming read of one table: the folder is the source, the file name the filter.
 
-    New files that land in the folder under the same name pattern are picked
-    up by later micro-batches, exactly as new records of a topic would be.
+    The table's file is ``<name>.parquet``; files appended later as
+    ``<name>-<anything>.parquet`` are picked up by later micro-batches, exactly
+    as new records of a topic would be.
     """
-    reader = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", f"{name}.parquet")
+    reader = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", f"{name}{{.parquet,-*.parquet}}")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(data_dir)
