@@ -24,16 +24,23 @@ from keyline.plans.words import STOP_WORD, words_of
 from keyline.session import job_folder
 from keyline.sources.logs import LOG_POSITION, SCHEMAS, once_per_position, read_stream
 
-# How long a copy of a record may trail the original (by log-append time)
-# and still be recognised as a copy.
+# How far (by log-append time) a record may trail the newest record already
+# read and still be taken: copies within it are recognised as copies, and
+# the de-duplication state holds one horizon of positions.
 COPY_HORIZON = "1 day"
 
 
-def distinct_positions(stream: DataFrame, time_col: str = "timestamp") -> DataFrame:
-    """Drop repeated log positions, keeping bounded state (a copy has the same time)."""
+def distinct_positions(stream: DataFrame, time_col: str = "timestamp", horizon: str = COPY_HORIZON) -> DataFrame:
+    """Drop repeated log positions with bounded state (a copy carries the same time).
+
+    The state keeps the positions of one ``horizon`` of log-append time.  A
+    record that lands more than ``horizon`` behind the newest record already
+    read counts as late and is dropped, so the horizon must cover the spread
+    of log-append times between partitions of one micro-batch stream.
+    """
     if not stream.isStreaming:
         return once_per_position(stream)
-    return stream.withWatermark(time_col, COPY_HORIZON).dropDuplicatesWithinWatermark(LOG_POSITION)
+    return stream.withWatermark(time_col, horizon).dropDuplicatesWithinWatermark(LOG_POSITION)
 
 
 def _trigger(writer, trigger: str | None):
@@ -202,12 +209,13 @@ def windowed_counts_with_grace(
     size: str = "1 hour",
     grace: str = "10 minutes",
     trigger: str | None = "available_now",
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Hourly score counts per game that accept records up to ``grace`` late
     (by event time) and then finalize: each window is emitted once, in append
     mode, when the watermark passes its end; later records for it are dropped."""
     folder = _folder(spark, "windowed_counts_with_grace", folder)
-    stream = read_stream(spark, data_dir, "score_events").withWatermark("ts", grace)
+    stream = read_stream(spark, data_dir, "score_events", max_files_per_trigger).withWatermark("ts", grace)
     once = stream.dropDuplicatesWithinWatermark(LOG_POSITION)
     counts = once.groupBy(F.window("ts", size).alias("w"), "product_id").agg(F.count(F.lit(1)).alias("records"))
     out = counts.select(
