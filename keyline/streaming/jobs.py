@@ -299,3 +299,35 @@ def _new_run_id() -> str:
     import uuid
 
     return uuid.uuid4().hex[:12]
+
+
+# -- retry de-duplication ----------------------------------------------------
+
+
+def dedupe_stream(
+    spark: SparkSession,
+    data_dir: str,
+    folder: str | None = None,
+    horizon: str = COPY_HORIZON,
+    trigger: str | None = "available_now",
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Drop producer-retry copies by event id as a stream.
+
+    Seen positions and ids are kept for ``horizon`` of log-append time (one
+    watermark serves both; a retry lands within minutes of the first send),
+    so the state is a bounded window of ids.  Within one micro-batch the copy kept is Spark's choice, so two copies
+    landing in the same batch may keep either; across batches the first to
+    arrive wins.  Records without an event id are all kept.
+    """
+    folder = _folder(spark, "dedupe_scores_stream", folder)
+    records = distinct_positions(read_stream(spark, data_dir, "score_events", max_files_per_trigger), horizon=horizon)
+    keyed = records.where(F.col("event_id").isNotNull()).dropDuplicatesWithinWatermark(["event_id"])
+    out = keyed.unionByName(records.where(F.col("event_id").isNull()))
+    writer = (
+        out.writeStream.format("parquet")
+        .option("path", os.path.join(folder, "out"))
+        .option("checkpointLocation", os.path.join(folder, "checkpoint"))
+    )
+    _run(writer, trigger)
+    return spark.read.schema(SCHEMAS["score_events"]).parquet(os.path.join(folder, "out"))

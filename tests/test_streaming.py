@@ -105,3 +105,30 @@ def test_window_grace_finalizes_windows(spark, scratch):
     counts = {(r.window_start.replace(tzinfo=None) - t(0).replace(tzinfo=None)).total_seconds(): r.records
               for r in got.collect()}
     assert counts == {0: 2, 100: 1}
+
+
+def test_leaderboard_stream_store_equals_batch(spark, sf001, scratch):
+    from keyline.plans import leaderboard
+    from keyline.streaming import leaderboard as live
+
+    land = os.path.join(scratch, "land")
+    folder = os.path.join(scratch, "boards")
+    for name in ("player_changes", "games"):
+        rows = pq.read_table(os.path.join(sf001, f"{name}.parquet")).to_pylist()
+        cols = [f.name for f in SCHEMAS[name].fields]
+        write(spark, land, name, [tuple(r[c] for c in cols) for r in rows])
+    for i, chunk in enumerate(_split(spark, sf001, land, "score_events")):
+        _land(spark, land, "score_events", chunk, i)
+        live.run_leaderboard_stream(spark, land, folder)
+    got = {r.key: [tuple(e) for e in r.high_scores] for r in live.board_store(spark, folder).collect()}
+    want = {r.key: [tuple(e) for e in r.high_scores] for r in leaderboard.leaderboard_all(spark, sf001).collect()}
+    assert got == want
+
+
+def test_dedupe_stream_keeps_one_per_event_id(spark, sf001, scratch):
+    got = jobs.dedupe_stream(spark, sf001, folder=os.path.join(scratch, "dd"))
+    ids = [r.event_id for r in got.select("event_id").collect() if r.event_id is not None]
+    assert len(ids) == len(set(ids))
+    from keyline.plans import scores
+
+    assert got.count() == scores.dedupe_scores(spark, sf001).count()
