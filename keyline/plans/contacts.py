@@ -19,7 +19,8 @@ from keyline.functions.time import MICROS, bucket
 from keyline.operators import routing
 from keyline.operators.scans import running
 from keyline.operators.tables import join_tables, snapshot
-from keyline.plans.common import ARRIVAL, log
+from keyline.plans.common import ARRIVAL, log, raw_log
+from keyline.sources.logs import read_table
 
 COUNTRY = "customer-country"
 CONTACTS = "customer-contacts"
@@ -29,7 +30,7 @@ CONTACT_VERSIONS = {1: ["name", "ssn"], 2: ["name", "ssn", "segment"]}
 
 
 def topic(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return log(spark, data_dir, "contact_log").where(F.col("topic") == F.lit(name))
+    return log(spark, data_dir, "contact_log", where=F.col("topic") == F.lit(name))
 
 
 def topics_scan(
@@ -65,7 +66,7 @@ def write_lines(lines: DataFrame, out_dir: str) -> None:
 
 def route_by_key(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
     """Partition of every distinct key under the default key hash."""
-    keys = log(spark, data_dir, "contact_log").where(F.col("key").isNotNull()).select("key").distinct()
+    keys = read_table(spark, data_dir, "contact_log").where(F.col("key").isNotNull()).select("key").distinct()
     return keys.select(
         utf8("key").alias("key"), murmur2(F.col("key")).alias("hash"), routing.by_key(F.col("key"), n).alias("partition")
     )
@@ -130,14 +131,15 @@ def contact_country_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def country_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current customer → country table (key bytes, country)."""
-    c = topic(spark, data_dir, COUNTRY).where(F.col("key").isNotNull())
+    # The latest row per key is a choice by order, which copies cannot change.
+    c = raw_log(spark, data_dir, "contact_log", where=(F.col("topic") == COUNTRY) & F.col("key").isNotNull())
     snap = snapshot(c, "key", "value", ARRIVAL)
     return snap.select(F.col("_key").alias("key"), utf8("value").alias("country"))
 
 
 def contact_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current customer → contact table (key bytes, name, ssn, segment)."""
-    c = topic(spark, data_dir, CONTACTS).where(F.col("key").isNotNull())
+    c = raw_log(spark, data_dir, "contact_log", where=(F.col("topic") == CONTACTS) & F.col("key").isNotNull())
     snap = snapshot(c, "key", "value", ARRIVAL)
     v = J.parse(F.when(is_utf8("value"), F.col("value").cast("string")))
     obj = J.is_object(v)

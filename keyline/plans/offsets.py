@@ -25,7 +25,7 @@ def partition_scan(spark: SparkSession, data_dir: str, partitions: list[int] | N
     if partitions is None:
         first = read_table(spark, data_dir, "score_events").select("partition").distinct().orderBy("partition").limit(2)
         partitions = [r["partition"] for r in first.collect()]
-    return log(spark, data_dir, "score_events").where(F.col("partition").isin(partitions))
+    return log(spark, data_dir, "score_events", where=F.col("partition").isin(partitions))
 
 
 def offset_range(spark: SparkSession, data_dir: str) -> DataFrame:

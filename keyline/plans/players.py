@@ -7,14 +7,13 @@ from pyspark.sql import functions as F
 
 from keyline.functions.time import MICROS, at, bucket
 from keyline.operators.tables import change_feed, compact, snapshot
-from keyline.plans.common import ARRIVAL, log
+from keyline.plans.common import ARRIVAL, log, raw_log
 
 
 def player_snapshot(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
     """Current player table (id, name, updated_at), deletes applied, optionally as of a time."""
-    changes = log(spark, data_dir, "player_changes")
-    if as_of is not None:
-        changes = changes.where(F.col("timestamp") <= at(as_of))
+    # The latest row is a choice by order, which copies cannot change.
+    changes = raw_log(spark, data_dir, "player_changes", where=None if as_of is None else F.col("timestamp") <= at(as_of))
     snap = snapshot(changes, "id", "name", ARRIVAL, keep=["name", "timestamp"])
     return snap.select(F.col("_key").alias("id"), "name", F.col("timestamp").alias("updated_at"))
 

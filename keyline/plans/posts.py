@@ -278,7 +278,7 @@ def route_round_robin(
     time: bucket sizes are summed once and carried forward, and each bucket
     is numbered in its own task, so no single task orders the whole log.
     """
-    p = log(spark, data_dir, "post_log").where(F.col("key").isNull())
+    p = log(spark, data_dir, "post_log", where=F.col("key").isNull())
     numbered = running(
         p,
         by=[],

@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyline.functions.time import at, bucket, micros, utc_date
-from keyline.plans.common import log
+from keyline.plans.common import log, raw_log
 
 
 def _ticks(spark: SparkSession, data_dir: str) -> DataFrame:
-    return log(spark, data_dir, "price_ticks").where(F.col("price").isNotNull())
+    return log(spark, data_dir, "price_ticks", where=F.col("price").isNotNull())
 
 
 def price_moving_average(spark: SparkSession, data_dir: str, span: str = "1h") -> DataFrame:
@@ -46,7 +46,8 @@ def daily_top_gainers(spark: SparkSession, data_dir: str, k: int = 10) -> DataFr
     aggregates, so a hot symbol is reduced on the map side.  The ranking then
     sorts one row per symbol and day.
     """
-    t = _ticks(spark, data_dir)
+    # Open and close are choices by order, which copies cannot change.
+    t = raw_log(spark, data_dir, "price_ticks", where=F.col("price").isNotNull())
     order = F.struct("ts", "partition", "offset")
     daily = t.groupBy(utc_date("ts").alias("day"), "symbol").agg(
         F.min_by("price", order).alias("open"), F.max_by("price", order).alias("close")
@@ -65,10 +66,15 @@ def retain_log_by_age(
     The filter is on a plain column, so it reaches the Parquet scan as a
     pushed predicate and row groups wholly older than the cut-off are skipped.
     """
-    cutoff_us = micros(retention)
-    t = log(spark, data_dir, "price_ticks")
-    cutoff = F.timestamp_micros(F.unix_micros(at(now)) - F.lit(cutoff_us))
-    return t.where(F.col("timestamp") >= cutoff)
+    cutoff = F.timestamp_micros(F.lit(_epoch_us(now) - micros(retention)))
+    return log(spark, data_dir, "price_ticks", where=F.col("timestamp") >= cutoff)
+
+
+def _epoch_us(value: str) -> int:
+    import datetime as dt
+
+    t = dt.datetime.fromisoformat(value).replace(tzinfo=dt.timezone.utc)
+    return int(t.timestamp()) * 1_000_000
 
 
 def retained_next_offsets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -66,7 +66,7 @@ def dedupe_by_id(s: DataFrame) -> DataFrame:
 
 def player_game_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per player and game: plays, scored plays, total, best and latest score."""
-    s = log(spark, data_dir, "score_events").where(F.col("player_id").isNotNull())
+    s = log(spark, data_dir, "score_events", where=F.col("player_id").isNotNull())
     scored = F.col("score").isNotNull()
     return s.groupBy("player_id", "product_id").agg(
         F.count(F.lit(1)).alias("plays"),
@@ -79,7 +79,7 @@ def player_game_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def personal_bests(spark: SparkSession, data_dir: str, bucket_us: int = MICROS["d"]) -> DataFrame:
     """Each record that beats every earlier score of its player in its game."""
-    s = log(spark, data_dir, "score_events").where(F.col("player_id").isNotNull() & F.col("score").isNotNull())
+    s = log(spark, data_dir, "score_events", where=F.col("player_id").isNotNull() & F.col("score").isNotNull())
     r = running(
         s,
         by=["player_id", "product_id"],
@@ -141,7 +141,7 @@ def score_sessions(spark: SparkSession, data_dir: str, gap: str = "30m", bucket_
     (partially aggregated) group-by.
     """
     g = micros_of(gap)
-    s = log(spark, data_dir, "score_events").where(F.col("player_id").isNotNull())
+    s = log(spark, data_dir, "score_events", where=F.col("player_id").isNotNull())
     order = [F.col("ts"), F.col("partition"), F.col("offset")]
     tsu = F.unix_micros("ts")
     prev = running(s, ["player_id"], order, bucket("ts", bucket_us), tsu, "max", "_prev_ts", inclusive=False)
@@ -203,7 +203,7 @@ def score_p99_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     collapses ties), then a running count over each group's distinct values
     finds the value at rank ceil(0.99 n); no task sorts a whole hot group.
     """
-    s = log(spark, data_dir, "score_events").where(F.col("score").isNotNull())
+    s = log(spark, data_dir, "score_events", where=F.col("score").isNotNull())
     keyed = s.select(bucket_start("ts", MICROS["h"]).alias("window_start"), "product_id", "score")
     counts = keyed.groupBy("window_start", "product_id", "score").agg(F.count(F.lit(1)).alias("c"))
     g = Window.partitionBy("window_start", "product_id")
@@ -218,7 +218,7 @@ def score_p99_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_p99_hourly_approx(spark: SparkSession, data_dir: str, accuracy: int = 10000) -> DataFrame:
     """Approximate 99th percentile per game and hour from a mergeable quantile sketch."""
-    s = log(spark, data_dir, "score_events").where(F.col("score").isNotNull())
+    s = log(spark, data_dir, "score_events", where=F.col("score").isNotNull())
     return s.groupBy(bucket_start("ts", MICROS["h"]).alias("window_start"), "product_id").agg(
         F.count(F.lit(1)).alias("n"), F.percentile_approx("score", 0.99, accuracy).alias("p99")
     )
