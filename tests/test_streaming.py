@@ -132,3 +132,23 @@ def test_dedupe_stream_keeps_one_per_event_id(spark, sf001, scratch):
     from keyline.plans import scores
 
     assert got.count() == scores.dedupe_scores(spark, sf001).count()
+
+
+def test_personal_bests_stream_equals_batch(spark, sf001, scratch):
+    from keyline.plans import scores
+    from keyline.streaming import stateful
+
+    land = os.path.join(scratch, "land")
+    folder = os.path.join(scratch, "pb")
+    for i, chunk in enumerate(_split(spark, sf001, land, "score_events")):
+        _land(spark, land, "score_events", chunk, i)
+        got = stateful.personal_bests_stream(spark, land, folder=folder)
+    assert sorted(got.collect()) == sorted(scores.personal_bests(spark, sf001).collect())
+
+
+def test_interval_join_stream_equals_batch(spark, sf001, scratch):
+    from keyline.plans import launches
+    from keyline.streaming import stateful
+
+    got = stateful.launch_score_join_stream(spark, sf001, folder=os.path.join(scratch, "ij"))
+    assert sorted(got.collect()) == sorted(launches.launch_score_join(spark, sf001).collect())
