@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from keyline.functions import json as J
 from keyline.functions.text import ascii_words, is_utf8, mentions, utf8
 from keyline.functions.time import MICROS, bucket
+from keyline.operators.records import branch
 from keyline.operators.scans import running
 from keyline.plans.common import ARRIVAL, log
 
@@ -97,8 +98,8 @@ def branch_and_translate(
     """Drop reposts, then split by language: English posts keep their log key,
     the others are re-keyed by user name and translated; the branches merge."""
     originals = posts.where(~F.col("retweet"))
-    english = originals.where(F.col("lang") == "en")
-    other = originals.where(F.col("lang") != "en").withColumn("key", F.encode(F.col("username"), "UTF-8")).withColumn(
+    english, other = branch(originals, [F.col("lang") == "en", F.lit(True)])
+    other = other.withColumn("key", F.encode(F.col("username"), "UTF-8")).withColumn(
         "text", translate(F.col("text"), F.col("lang"))
     )
     return english.unionByName(other)

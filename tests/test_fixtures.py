@@ -243,3 +243,21 @@ def test_dedupe_is_idempotent(spark, sf001, scratch):
     once = scores.dedupe_scores(spark, sf001)
     twice = scores.dedupe_by_id(once)
     assert sorted(once.collect()) == sorted(twice.collect())
+
+
+def test_branch_first_match_wins_and_drops_the_rest(spark):
+    from keyline.operators.records import branch
+
+    df = spark.createDataFrame([(1,), (5,), (12,), (None,)], "x int")
+    small, medium = branch(df, [F.col("x") < 3, F.col("x") < 10])
+    assert [r.x for r in small.collect()] == [1]
+    assert [r.x for r in medium.collect()] == [5]
+
+
+def test_generated_records_split_over_three_partitions(spark):
+    from keyline.functions.murmur import key_partition
+    from keyline.operators.records import generate_records
+
+    recs = generate_records(spark, 100)
+    counts = {r.p: r.n for r in recs.groupBy(key_partition("key", 3).alias("p")).agg(F.count("*").alias("n")).collect()}
+    assert counts == {0: 26, 1: 38, 2: 36}
