@@ -134,3 +134,22 @@ def test_partition_scan_defaults_to_two_smallest(spark, sf001):
     assert got.count() == sum(1 for r in rows if r["partition"] in parts)
     plan = got._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters" in plan and "In(partition" in plan
+
+
+def test_log_decode_replaces_like_a_standard_decoder(spark, sf001, odd):
+    from keyline.plans import posts
+
+    for folder in (sf001, odd):
+        want = {(r["partition"], r["offset"]): (_dec(r["key"]), _dec(r["value"])) for r in _rows(folder, "post_log")}
+        got = {(r.partition, r.offset): (r.key, r.value) for r in posts.log_decode(spark, folder).collect()}
+        assert got == want
+
+
+def test_decoder_on_malformed_sequences(spark):
+    from keyline.functions.text import utf8
+
+    # Made-up byte strings: truncated, overlong, surrogate and stray bytes.
+    samples = [b"ok", b"\xff", b"a\xc3", b"\xe2\x82", b"\xe2\x82\xac", b"\xc0\xaf", b"\xed\xa0\x80x", b"\xf0\x9f\x98", b"\x80\x80a", b""]
+    df = spark.createDataFrame([(s,) for s in samples], "b binary")
+    got = [r.s for r in df.select(utf8("b").alias("s")).collect()]
+    assert got == [s.decode("utf-8", "replace") for s in samples]
