@@ -6,7 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from keyline.functions.time import at, bucket, micros, utc_date
+from keyline.functions.time import at, micros, utc_date
+from keyline.functions.time import bucket as time_bucket
 from keyline.plans.common import log, raw_log
 
 
@@ -14,19 +15,27 @@ def _ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     return log(spark, data_dir, "price_ticks", where=F.col("price").isNotNull())
 
 
-def price_moving_average(spark: SparkSession, data_dir: str, span: str = "1h") -> DataFrame:
+def price_moving_average(
+    spark: SparkSession, data_dir: str, span: str = "1h", bucket: str | None = None
+) -> DataFrame:
     """Trailing average per symbol over [ts - span, ts] at every tick (equal times included).
 
-    Each tick is placed in its own span-wide time bucket and copied, as context
-    only, into the next bucket; one range window per (symbol, bucket) then sees
-    every tick a trailing span can reach.  A hot symbol is spread over its
-    buckets instead of being sorted in one task, and the result is exact.
+    Each tick is placed in its own time bucket (``bucket`` wide, the span by
+    default) and copied, as context only, into the following buckets its
+    trailing span can reach.  One range window per (symbol, bucket) then sees
+    every tick it needs, so a hot symbol is spread over its buckets instead of
+    being sorted in one task, and the result is exact.  A narrower bucket
+    splits a hot symbol further at the price of more context copies.
     """
-    w_us = micros(span)
-    t = _ticks(spark, data_dir).withColumn("_b", bucket("ts", w_us)).withColumn("_own", F.lit(True))
-    context = t.withColumn("_b", F.col("_b") + 1).withColumn("_own", F.lit(False))
-    both = t.unionByName(context).withColumn("_t", F.unix_micros("ts"))
-    frame = Window.partitionBy("symbol", "_b").orderBy("_t").rangeBetween(-w_us, 0)
+    span_us = micros(span)
+    width = micros(bucket) if bucket else span_us
+    copies = -(-span_us // width)
+    t = _ticks(spark, data_dir).withColumn("_home", time_bucket("ts", width))
+    spread = t.withColumn("_k", F.explode(F.sequence(F.lit(0), F.lit(copies)))).withColumn(
+        "_b", F.col("_home") + F.col("_k")
+    )
+    both = spread.withColumn("_own", F.col("_k") == 0).withColumn("_t", F.unix_micros("ts"))
+    frame = Window.partitionBy("symbol", "_b").orderBy("_t").rangeBetween(-span_us, 0)
     out = both.withColumn("avg_price", F.avg("price").over(frame)).withColumn("ticks", F.count("price").over(frame))
     return out.where("_own").select("partition", "offset", "symbol", "ts", "price", "avg_price", "ticks")
 

@@ -140,7 +140,7 @@ def score_sessions(spark: SparkSession, data_dir: str, gap: str = "30m", bucket_
     time buckets rather than sorted in one task; the sessions are then a plain
     (partially aggregated) group-by.
     """
-    g = micros_of(gap)
+    g = micros(gap)
     s = log(spark, data_dir, "score_events", where=F.col("player_id").isNotNull())
     order = [F.col("ts"), F.col("partition"), F.col("offset")]
     tsu = F.unix_micros("ts")
@@ -161,10 +161,6 @@ def score_sessions(spark: SparkSession, data_dir: str, gap: str = "30m", bucket_
     )
 
 
-def micros_of(spec: str) -> int:
-    return micros(spec)
-
-
 def late_score_labels(
     spark: SparkSession, data_dir: str, grace: str = "10m", offsets_per_bucket: int = 1 << 16
 ) -> DataFrame:
@@ -173,7 +169,7 @@ def late_score_labels(
     ``high`` is the largest event time among earlier records of the same log
     partition (by offset): a bucketed running maximum over offset ranges.
     """
-    gr = micros_of(grace)
+    gr = micros(grace)
     s = log(spark, data_dir, "score_events")
     r = running(
         s,

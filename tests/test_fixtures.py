@@ -261,3 +261,13 @@ def test_generated_records_split_over_three_partitions(spark):
     recs = generate_records(spark, 100)
     counts = {r.p: r.n for r in recs.groupBy(key_partition("key", 3).alias("p")).agg(F.count("*").alias("n")).collect()}
     assert counts == {0: 26, 1: 38, 2: 36}
+
+
+def test_moving_average_with_narrow_buckets(spark, sf001):
+    from keyline.plans import prices
+
+    wide = sorted(prices.price_moving_average(spark, sf001).collect())
+    narrow = sorted(prices.price_moving_average(spark, sf001, bucket="7m").collect())
+    assert len(wide) == len(narrow)
+    for a, b in zip(wide, narrow):
+        assert a.offset == b.offset and a.ticks == b.ticks and abs(a.avg_price - b.avg_price) < 1e-9
