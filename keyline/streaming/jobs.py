@@ -19,6 +19,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from keyline.plans.words import STOP_WORD, words_of
 from keyline.session import job_folder
@@ -82,21 +83,32 @@ def drain_available(
 # -- exactly-once store ------------------------------------------------------
 
 
-def stored_positions(spark: SparkSession, store: str) -> DataFrame:
-    """Next offset to read per topic and partition, from the store's committed batches."""
+def stored_positions(spark: SparkSession, store: str, before_batch: int | None = None) -> DataFrame:
+    """Next offset to read per topic and partition, from the store's committed batches
+    (only those before ``before_batch`` when given)."""
     rows = _store_rows(spark, store)
     if rows is None:
         return spark.createDataFrame([], "topic string, partition int, next_offset long")
-    return rows.where(F.col("kind") == "position").groupBy("topic", "partition").agg(
-        F.max("next_offset").alias("next_offset")
-    )
+    rows = rows.where(F.col("kind") == "position")
+    if before_batch is not None:
+        rows = rows.where(F.col("batch_id") < F.lit(before_batch))
+    return rows.groupBy("topic", "partition").agg(F.max("next_offset").alias("next_offset"))
+
 
+def _store_schema(table: str) -> T.StructType:
+    fields = list(SCHEMAS[table].fields) + [
+        T.StructField("next_offset", T.LongType()),
+        T.StructField("batch_id", T.LongType()),
+        T.StructField("kind", T.StringType()),
+    ]
+    return T.StructType(fields)
 
-def _store_rows(spark: SparkSession, store: str) -> DataFrame | None:
+
+def _store_rows(spark: SparkSession, store: str, table: str = "score_events") -> DataFrame | None:
     path = os.path.join(store, "batches")
     if not _exists(spark, path):
         return None
-    return spark.read.parquet(path)
+    return spark.read.schema(_store_schema(table)).parquet(path)
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -107,7 +119,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def stored_records(spark: SparkSession, store: str, table: str = "score_events") -> DataFrame:
-    rows = _store_rows(spark, store)
+    rows = _store_rows(spark, store, table)
     cols = [f.name for f in SCHEMAS[table].fields]
     if rows is None:
         return spark.createDataFrame([], SCHEMAS[table])
@@ -119,8 +131,10 @@ def _store_batch(spark: SparkSession, store: str, table: str):
 
     def write(batch: DataFrame, batch_id: int) -> None:
         records = once_per_position(batch)
-        done = stored_positions(spark, store)
-        # Resume from the stored positions: anything below them is already stored.
+        # Resume from the positions stored by earlier batches: anything below
+        # them is already stored.  A replayed batch is compared only with the
+        # batches before it, so it rewrites exactly what it wrote the first time.
+        done = stored_positions(spark, store, before_batch=batch_id)
         fresh = records.join(done, ["topic", "partition"], "left").where(
             F.col("next_offset").isNull() | (F.col("offset") >= F.col("next_offset"))
         ).select(*cols)
@@ -129,8 +143,9 @@ def _store_batch(spark: SparkSession, store: str, table: str):
             positions.withColumn("kind", F.lit("position")), allowMissingColumns=True
         )
         # One write per batch: records and positions commit together, and a
-        # replayed batch overwrites its own folder.
-        out.write.mode("overwrite").parquet(os.path.join(store, "batches", f"batch_id={batch_id}"))
+        # replayed batch overwrites its own folder.  Partitioning by kind lets
+        # the next batch read the positions without scanning stored records.
+        out.write.mode("overwrite").partitionBy("kind").parquet(os.path.join(store, "batches", f"batch_id={batch_id}"))
 
     return write
 

@@ -53,10 +53,13 @@ def test_replayed_store_batch_is_idempotent(spark, sf001, scratch):
     store = os.path.join(scratch, "store")
     batch = read_table(spark, sf001, "score_events").where(F.col("partition") == 0)
     writer = jobs._store_batch(spark, store, "score_events")
-    writer(batch, 0)
-    writer(batch, 0)  # the same batch again, as after a crash before the commit
-    writer(batch, 1)  # and redelivered under a new batch id
-    assert jobs.stored_records(spark, store).count() == once_per_position(batch).count()
+    first = batch.where(F.col("offset") < 100)
+    writer(first, 0)
+    writer(first, 0)  # the same batch again, as after a crash before the commit
+    assert sorted(jobs.stored_records(spark, store).collect()) == sorted(once_per_position(first).collect())
+    writer(batch, 1)  # later records, redelivering the first ones too
+    writer(batch, 1)
+    assert sorted(jobs.stored_records(spark, store).collect()) == sorted(once_per_position(batch).collect())
 
 
 def test_word_count_stream_resumes(spark, sf001, scratch):
