@@ -17,7 +17,7 @@ from keyline.functions.murmur import murmur2
 from keyline.functions.text import is_utf8, utf8
 from keyline.functions.time import MICROS, bucket
 from keyline.operators import routing
-from keyline.operators.scans import running
+from keyline.operators.scans import previous, running
 from keyline.operators.tables import join_tables, snapshot
 from keyline.plans.common import ARRIVAL, log, raw_log
 from keyline.sources.logs import read_table
@@ -152,6 +152,35 @@ def country_live_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return country_table(spark, data_dir).groupBy("country").agg(F.count(F.lit(1)).alias("customers"))
 
 
+def country_count_history(spark: SparkSession, data_dir: str, bucket_us: int = MICROS["h"]) -> DataFrame:
+    """Customers per country after every change of the customer-country changelog.
+
+    Each record retracts its customer's previous country (-1) and adds the new
+    one (+1; a tombstone adds nothing), the table-aggregate rule with an adder
+    and a subtractor; a running sum per country in arrival order gives the
+    count after each change.  Rows whose changes cancel out (a customer
+    re-written with the same country) are left out.  The last count of each
+    country equals ``country_live_counts``.
+    """
+    c = topic(spark, data_dir, COUNTRY).where(F.col("key").isNotNull()).withColumn("_country", utf8("value"))
+    order = [F.col(x) for x in ARRIVAL]
+    withprev = previous(c, ["key"], order, bucket("timestamp", MICROS["d"]), F.col("_country"), "_before")
+    moves = withprev.select(
+        "partition", "offset", "timestamp",
+        F.explode(
+            F.array(
+                F.struct(F.col("_before.v").alias("country"), F.lit(-1).alias("d")),
+                F.struct(F.col("_country").alias("country"), F.lit(1).alias("d")),
+            )
+        ).alias("m"),
+    ).where(F.col("m.country").isNotNull())
+    deltas = moves.groupBy("partition", "offset", "timestamp", F.col("m.country").alias("country")).agg(
+        F.sum("m.d").cast("long").alias("delta")
+    ).where(F.col("delta") != 0)
+    history = running(deltas, ["country"], order, bucket("timestamp", bucket_us), F.col("delta"), "sum", "customers")
+    return history.select("partition", "offset", "timestamp", "country", "delta", F.col("customers").cast("long").alias("customers"))
+
+
 def contact_tables_joined(spark: SparkSession, data_dir: str, how: str = "inner") -> DataFrame:
     """The current country and contact tables joined on customer key."""
     j = join_tables(country_table(spark, data_dir), contact_table(spark, data_dir), "key", how)
@@ -323,3 +352,19 @@ SELECT partition, "offset", schema_id, {_field('name')} AS name, {_field('ssn')}
        CASE WHEN schema_id = 2 THEN {_field('segment')} END AS segment
 FROM j WHERE v IS NOT NULL
 """
+
+COUNTRY_COUNT_HISTORY_SQL = """
+WITH c AS (SELECT DISTINCT * FROM contact_log WHERE topic = 'customer-country' AND key IS NOT NULL),
+p AS (SELECT *, decode(value) AS country,
+             lag(decode(value)) OVER (PARTITION BY key ORDER BY timestamp, partition, "offset") AS before FROM c),
+m AS (
+  SELECT partition, "offset", timestamp, before AS country, -1 AS d FROM p WHERE before IS NOT NULL
+  UNION ALL
+  SELECT partition, "offset", timestamp, country, 1 AS d FROM p WHERE country IS NOT NULL
+),
+g AS (SELECT partition, "offset", timestamp, country, sum(d) AS delta FROM m GROUP BY ALL HAVING sum(d) <> 0)
+SELECT partition, "offset", timestamp, country, CAST(delta AS BIGINT) AS delta,
+       CAST(sum(delta) OVER (PARTITION BY country ORDER BY timestamp, partition, "offset" ROWS UNBOUNDED PRECEDING)
+            AS BIGINT) AS customers
+FROM g
+"""

@@ -271,3 +271,12 @@ def test_moving_average_with_narrow_buckets(spark, sf001):
     assert len(wide) == len(narrow)
     for a, b in zip(wide, narrow):
         assert a.offset == b.offset and a.ticks == b.ticks and abs(a.avg_price - b.avg_price) < 1e-9
+
+
+def test_country_history_ends_at_live_counts(spark, sf001):
+    hist = contacts.country_count_history(spark, sf001).orderBy("timestamp", "partition", "offset").collect()
+    last = {}
+    for r in hist:
+        last[r.country] = r.customers
+    live = {r.country: r.customers for r in contacts.country_live_counts(spark, sf001).collect()}
+    assert {k: v for k, v in last.items() if v} == live
