@@ -18,8 +18,13 @@ def parse(text: Column) -> Column:
     return F.try_parse_json(text)
 
 
-def is_object(v: Column) -> Column:
-    return F.coalesce(F.substring(F.schema_of_variant(v), 1, 6) == F.lit("OBJECT"), F.lit(False))
+def is_object(v: Column, text: Column) -> Column:
+    """True when ``text`` parsed (``v`` not null) and is a JSON object.
+
+    Valid JSON whose first non-blank character is '{' is an object, so a
+    prefix test on the text decides it without walking the parsed value.
+    """
+    return F.coalesce(v.isNotNull() & text.rlike("^[ \\t\\n\\r]*[{]"), F.lit(False))
 
 
 def _field_type(v: Column, name: str) -> Column:

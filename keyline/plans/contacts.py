@@ -141,8 +141,9 @@ def contact_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current customer → contact table (key bytes, name, ssn, segment)."""
     c = raw_log(spark, data_dir, "contact_log", where=(F.col("topic") == CONTACTS) & F.col("key").isNotNull())
     snap = snapshot(c, "key", "value", ARRIVAL)
-    v = J.parse(F.when(is_utf8("value"), F.col("value").cast("string")))
-    obj = J.is_object(v)
+    text = F.when(is_utf8("value"), F.col("value").cast("string"))
+    v = J.parse(text)
+    obj = J.is_object(v, text)
     fields = [F.when(obj, J.string_field(v, f)).alias(f) for f in ["name", "ssn", "segment"]]
     return snap.select(F.col("_key").alias("key"), *fields)
 
@@ -200,8 +201,9 @@ def contact_table_outer_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _contact_value(col: str = "value") -> tuple[Column, Column]:
-    v = J.parse(F.when(is_utf8(col), F.col(col).cast("string")))
-    return v, J.is_object(v)
+    text = F.when(is_utf8(col), F.col(col).cast("string"))
+    v = J.parse(text)
+    return v, J.is_object(v, text)
 
 
 def checked_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
