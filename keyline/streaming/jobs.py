@@ -85,14 +85,24 @@ def drain_available(
 
 def stored_positions(spark: SparkSession, store: str, before_batch: int | None = None) -> DataFrame:
     """Next offset to read per topic and partition, from the store's committed batches
-    (only those before ``before_batch`` when given)."""
+    (only those before ``before_batch`` when given).
+
+    The newest positions snapshot taken before that batch is read together
+    with the batches after it, so the cost does not grow with the stream's age.
+    """
     rows = _store_rows(spark, store)
     if rows is None:
         return spark.createDataFrame([], "topic string, partition int, next_offset long")
     rows = rows.where(F.col("kind") == "position")
     if before_batch is not None:
         rows = rows.where(F.col("batch_id") < F.lit(before_batch))
-    return rows.groupBy("topic", "partition").agg(F.max("next_offset").alias("next_offset"))
+    upto = latest_snapshot(spark, store, before_batch)
+    parts = rows.select("topic", "partition", "next_offset")
+    if upto is not None:
+        parts = rows.where(F.col("batch_id") > F.lit(upto)).select("topic", "partition", "next_offset").unionByName(
+            spark.read.schema("topic string, partition int, next_offset long").parquet(snapshot_path(store, upto))
+        )
+    return parts.groupBy("topic", "partition").agg(F.max("next_offset").alias("next_offset"))
 
 
 def _store_schema(table: str) -> T.StructType:
@@ -111,6 +121,32 @@ def _store_rows(spark: SparkSession, store: str, table: str = "score_events") ->
     return spark.read.schema(_store_schema(table)).parquet(path)
 
 
+def latest_snapshot(spark: SparkSession, root: str, below: int | None = None) -> int | None:
+    """Batch id of the newest complete snapshot under ``root/snapshots`` (one
+    written through ``upto=<batch id>`` folders with a success marker), only
+    counting snapshots taken before batch ``below`` when given."""
+    jvm = spark.sparkContext._jvm
+    base = jvm.org.apache.hadoop.fs.Path(os.path.join(root, "snapshots"))
+    fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(base):
+        return None
+    best = None
+    for status in fs.listStatus(base):
+        name = status.getPath().getName()
+        if not (status.isDirectory() and name.startswith("upto=")):
+            continue
+        upto = int(name.split("=", 1)[1])
+        if below is not None and upto >= below:
+            continue
+        if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")) and (best is None or upto > best):
+            best = upto
+    return best
+
+
+def snapshot_path(root: str, upto: int) -> str:
+    return os.path.join(root, "snapshots", f"upto={upto}")
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -126,7 +162,7 @@ def stored_records(spark: SparkSession, store: str, table: str = "score_events")
     return rows.where(F.col("kind") == "record").select(*cols)
 
 
-def _store_batch(spark: SparkSession, store: str, table: str):
+def _store_batch(spark: SparkSession, store: str, table: str, consolidate_every: int = 50):
     cols = [f.name for f in SCHEMAS[table].fields]
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -146,6 +182,10 @@ def _store_batch(spark: SparkSession, store: str, table: str):
         # replayed batch overwrites its own folder.  Partitioning by kind lets
         # the next batch read the positions without scanning stored records.
         out.write.mode("overwrite").partitionBy("kind").parquet(os.path.join(store, "batches", f"batch_id={batch_id}"))
+        if consolidate_every and batch_id > 0 and batch_id % consolidate_every == 0:
+            stored_positions(spark, store, before_batch=batch_id + 1).write.mode("overwrite").parquet(
+                snapshot_path(store, batch_id)
+            )
 
     return write
 
@@ -157,12 +197,15 @@ def exactly_once_store(
     table: str = "score_events",
     max_files_per_trigger: int | None = None,
     trigger: str | None = "available_now",
+    consolidate_every: int = 50,
 ) -> DataFrame:
     """Store records together with the next positions, batch by batch, so that
-    stops, crashes and restarts neither lose nor repeat a record."""
+    stops, crashes and restarts neither lose nor repeat a record.  Every
+    ``consolidate_every`` batches the positions are snapshotted, so reading
+    them stays cheap however long the stream runs."""
     folder = _folder(spark, "exactly_once_store", folder)
     stream = read_stream(spark, data_dir, table, max_files_per_trigger)
-    writer = stream.writeStream.foreachBatch(_store_batch(spark, folder, table)).option(
+    writer = stream.writeStream.foreachBatch(_store_batch(spark, folder, table, consolidate_every)).option(
         "checkpointLocation", os.path.join(folder, "checkpoint")
     )
     _run(writer, trigger)

@@ -155,3 +155,27 @@ def test_interval_join_stream_equals_batch(spark, sf001, scratch):
 
     got = stateful.launch_score_join_stream(spark, sf001, folder=os.path.join(scratch, "ij"))
     assert sorted(got.collect()) == sorted(launches.launch_score_join(spark, sf001).collect())
+
+
+def test_store_snapshots_keep_results(spark, sf001, scratch):
+    from keyline.streaming import leaderboard as live
+    from keyline.plans import leaderboard
+
+    land = os.path.join(scratch, "land")
+    store = os.path.join(scratch, "store")
+    boards = os.path.join(scratch, "boards")
+    for name in ("player_changes", "games"):
+        rows = pq.read_table(os.path.join(sf001, f"{name}.parquet")).to_pylist()
+        cols = [f.name for f in SCHEMAS[name].fields]
+        write(spark, land, name, [tuple(r[c] for c in cols) for r in rows])
+    for i, chunk in enumerate(_split(spark, sf001, land, "score_events", parts=4)):
+        _land(spark, land, "score_events", chunk, i)
+    # One file per micro-batch and a snapshot every second batch.
+    got = jobs.exactly_once_store(spark, land, folder=store, max_files_per_trigger=1, consolidate_every=2)
+    assert jobs.latest_snapshot(spark, store) == 2
+    assert sorted(got.collect()) == sorted(once_per_position(read_table(spark, sf001, "score_events")).collect())
+    live.run_leaderboard_stream(spark, land, boards, max_files_per_trigger=1, consolidate_every=2)
+    assert jobs.latest_snapshot(spark, boards) == 2
+    got_boards = {r.key: [tuple(e) for e in r.high_scores] for r in live.board_store(spark, boards).collect()}
+    want = {r.key: [tuple(e) for e in r.high_scores] for r in leaderboard.leaderboard_all(spark, sf001).collect()}
+    assert got_boards == want
