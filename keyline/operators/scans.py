@@ -49,7 +49,7 @@ def running(
     cond = [rows[c].eqNullSafe(carry[f"_scan_k_{i}"]) for i, c in enumerate(by)]
     cond.append(rows["_scan_b"] == carry["_scan_cb"])
     joined = rows.join(carry, cond, "inner").drop(*[f"_scan_k_{i}" for i in range(len(by))], "_scan_cb")
-    ordered = [o.desc() if descending else o for o in order] if descending else order
+    ordered = [o.desc() for o in order] if descending else order
     frame = Window.partitionBy(*by, "_scan_b").orderBy(*ordered)
     frame = frame.rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
     within = agg("_scan_v").over(frame)
