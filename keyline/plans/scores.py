@@ -131,6 +131,24 @@ def hourly_scores_fetch(
     )
 
 
+def materialize_hourly_windows(spark: SparkSession, data_dir: str, out_dir: str) -> None:
+    """Write the hourly window store: one folder per game, windows sorted by
+    start, so a fetch of one game's time range reads only that game's files
+    and skips row groups outside the range."""
+    windows = hourly_game_scores(spark, data_dir)
+    windows.repartition("product_id").sortWithinPartitions("product_id", "window_start").write.mode(
+        "overwrite"
+    ).partitionBy("product_id").parquet(out_dir)
+
+
+def read_window_store(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The materialized hourly windows, with the job's column order."""
+    return spark.read.parquet(out_dir).select(
+        "window_start", "window_end", F.col("product_id").cast("long").alias("product_id"),
+        "records", "scored", "total", "best",
+    )
+
+
 def score_sessions(spark: SparkSession, data_dir: str, gap: str = "30m", bucket_us: int = MICROS["d"]) -> DataFrame:
     """Activity sessions per player: records no more than ``gap`` apart share a session.
 

@@ -280,3 +280,16 @@ def test_country_history_ends_at_live_counts(spark, sf001):
         last[r.country] = r.customers
     live = {r.country: r.customers for r in contacts.country_live_counts(spark, sf001).collect()}
     assert {k: v for k, v in last.items() if v} == live
+
+
+def test_window_store_fetch_equals_direct(spark, sf001, scratch):
+    import os
+
+    path = os.path.join(scratch, "windows")
+    scores.materialize_hourly_windows(spark, sf001, path)
+    store = scores.read_window_store(spark, path)
+    direct = scores.hourly_scores_fetch(spark, sf001)
+    fetched = scores.hourly_scores_fetch(spark, sf001, store=store)
+    assert sorted(fetched.collect()) == sorted(direct.collect())
+    plan = fetched._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters" in plan and "product_id" in plan.split("PartitionFilters")[1][:200]
