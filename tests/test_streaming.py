@@ -179,3 +179,21 @@ def test_store_snapshots_keep_results(spark, sf001, scratch):
     got_boards = {r.key: [tuple(e) for e in r.high_scores] for r in live.board_store(spark, boards).collect()}
     want = {r.key: [tuple(e) for e in r.high_scores] for r in leaderboard.leaderboard_all(spark, sf001).collect()}
     assert got_boards == want
+
+
+def test_left_interval_join_stream_settles_to_batch(spark, sf001, scratch):
+    from keyline.plans import launches
+    from keyline.streaming import stateful
+
+    land = os.path.join(scratch, "land")
+    for table in ("launch_events", "score_events"):
+        for i, chunk in enumerate(_split(spark, sf001, land, table, parts=4)):
+            _land(spark, land, table, chunk, i)
+    got = stateful.launch_score_join_stream(
+        spark, land, folder=os.path.join(scratch, "lj"), how="left", lateness="1 hour", max_files_per_trigger=1
+    )
+    # Launches whose window closed well before the last quarter of the input are final.
+    edge = read_table(spark, sf001, "launch_events").selectExpr("percentile_approx(ts, 0.5) AS t").first().t
+    settled = F.col("launch_ts") < F.lit(edge)
+    want = launches.launch_score_left_join(spark, sf001).where(settled)
+    assert sorted(got.where(settled).collect()) == sorted(want.collect())
