@@ -210,23 +210,56 @@ def late_score_labels(
     return r.select("partition", "offset", "ts", bucket_start("ts", hour).alias("window_start"), label.alias("label"))
 
 
-def score_p99_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+def _nearest_rank(n: F.Column, q: int) -> F.Column:
+    """ceil(q / 100 * n) in integer arithmetic."""
+    return F.floor((n * q + 99) / 100).cast("long")
+
+
+def _kth_by_counts(counts: DataFrame, keys: list[str], rank_col: str) -> DataFrame:
+    """The value at 1-based rank ``rank_col`` per group, from distinct values and counts."""
+    g = Window.partitionBy(*keys)
+    cum = counts.withColumn("_cum", F.sum("c").over(g.orderBy("score").rowsBetween(Window.unboundedPreceding, 0)))
+    return cum.where((F.col("_cum") >= F.col(rank_col)) & (F.col("_cum") - F.col("c") < F.col(rank_col)))
+
+
+def score_p99_hourly(
+    spark: SparkSession, data_dir: str, accuracy: int = 10000, margin: float | None = None
+) -> DataFrame:
     """Exact nearest-rank 99th percentile of scores per game and hour.
 
-    Scores are first counted per distinct value (a partial aggregate that
-    collapses ties), then a running count over each group's distinct values
-    finds the value at rank ceil(0.99 n); no task sorts a whole hot group.
+    No task sorts a whole group.  A mergeable quantile sketch (partial
+    aggregate) gives two pivots whose ranks bracket the target rank; exact
+    counts of the values below and between the pivots confirm the bracket, and
+    only the values inside it (a fixed small fraction of the group, set by
+    ``accuracy``) are sorted to read off the exact value.  A group whose
+    bracket does not hold is answered by sorting its distinct values, so the
+    result is exact either way.  ``margin`` widens the bracket around the
+    target quantile (3 / accuracy by default, beyond the sketch's error).
     """
-    s = log(spark, data_dir, "score_events", where=F.col("score").isNotNull())
-    keyed = s.select(bucket_start("ts", MICROS["h"]).alias("window_start"), "product_id", "score")
-    counts = keyed.groupBy("window_start", "product_id", "score").agg(F.count(F.lit(1)).alias("c"))
-    g = Window.partitionBy("window_start", "product_id")
-    ranked = counts.withColumn("n", F.sum("c").over(g)).withColumn(
-        "cum", F.sum("c").over(g.orderBy("score").rowsBetween(Window.unboundedPreceding, 0))
+    keys = ["window_start", "product_id"]
+    s = log(spark, data_dir, "score_events", where=F.col("score").isNotNull()).select(
+        bucket_start("ts", MICROS["h"]).alias("window_start"), "product_id", "score"
+    )
+    margin = 3.0 / accuracy if margin is None else margin
+    piv = s.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.percentile_approx("score", [max(0.0, 0.99 - margin), min(1.0, 0.99 + margin)], accuracy).alias("_p"),
+    ).select(*keys, "n", F.col("_p")[0].alias("_lo"), F.col("_p")[1].alias("_hi"))
+    piv = piv.withColumn("_k", _nearest_rank(F.col("n"), 99))
+    tagged = s.join(piv, keys)
+    inside = (F.col("score") >= F.col("_lo")) & (F.col("score") <= F.col("_hi"))
+    counts = tagged.groupBy(*keys, "n", "_k").agg(
+        F.count(F.when(F.col("score") < F.col("_lo"), 1)).alias("_below"),
+        F.count(F.when(inside, 1)).alias("_inside"),
+    )
+    held = (F.col("_below") < F.col("_k")) & (F.col("_k") <= F.col("_below") + F.col("_inside"))
+    good = counts.where(held).select(*keys, "n", (F.col("_k") - F.col("_below")).alias("_r"))
+    bad = counts.where(~held).select(*keys, "n", F.col("_k").alias("_r"))
+    near = tagged.where(inside).join(good, keys + ["n"]).groupBy(*keys, "n", "_r", "score").agg(
+        F.count(F.lit(1)).alias("c")
     )
-    # ceil(0.99 n) in integer arithmetic
-    k = F.floor((F.col("n") * 99 + 99) / 100).cast("long")
-    hit = ranked.where((F.col("cum") >= k) & (F.col("cum") - F.col("c") < k))
+    rest = s.join(bad, keys).groupBy(*keys, "n", "_r", "score").agg(F.count(F.lit(1)).alias("c"))
+    hit = _kth_by_counts(near.unionByName(rest), keys, "_r")
     return hit.select("window_start", "product_id", F.col("n").cast("long").alias("n"), F.col("score").alias("p99"))
 
 

@@ -293,3 +293,25 @@ def test_window_store_fetch_equals_direct(spark, sf001, scratch):
     assert sorted(fetched.collect()) == sorted(direct.collect())
     plan = fetched._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan and "product_id" in plan.split("PartitionFilters")[1][:200]
+
+
+def test_p99_exact_when_the_bracket_fails(spark, scratch):
+    import random
+
+    rnd = random.Random(3)
+    big = [round(rnd.uniform(0, 1000), 3) for _ in range(3000)]
+    rows = [_score(0, i, 60 + i % 3000 * 1.0, 1, 7, v) for i, v in enumerate(big)]
+    rows += [_score(1, i, 4000 + i, 1, 8, float(v)) for i, v in enumerate([5, 1, 9])]
+    write(spark, scratch, "score_events", rows)
+
+    def exact(vals):
+        vals = sorted(vals)
+        return vals[-(-99 * len(vals) // 100) - 1]
+
+    want = {7: (3000, exact(big)), 8: (3, 9.0)}
+    for kwargs in ({}, {"accuracy": 5, "margin": 0.0}):
+        got = {r.product_id: (r.n, r.p99) for r in scores.score_p99_hourly(spark, scratch, **kwargs).collect()}
+        assert got == want
+    # The coarse sketch really misses the bracket for the large group.
+    approx = scores.score_p99_hourly_approx(spark, scratch, accuracy=5).where("product_id = 7").first().p99
+    assert approx != want[7][1]
