@@ -223,43 +223,62 @@ def _kth_by_counts(counts: DataFrame, keys: list[str], rank_col: str) -> DataFra
 
 
 def score_p99_hourly(
-    spark: SparkSession, data_dir: str, accuracy: int = 10000, margin: float | None = None
+    spark: SparkSession,
+    data_dir: str,
+    accuracy: int = 10000,
+    margin: float | None = None,
+    sort_limit: int = 100_000,
 ) -> DataFrame:
     """Exact nearest-rank 99th percentile of scores per game and hour.
 
-    No task sorts a whole group.  A mergeable quantile sketch (partial
-    aggregate) gives two pivots whose ranks bracket the target rank; exact
-    counts of the values below and between the pivots confirm the bracket, and
-    only the values inside it (a fixed small fraction of the group, set by
-    ``accuracy``) are sorted to read off the exact value.  A group whose
-    bracket does not hold is answered by sorting its distinct values, so the
-    result is exact either way.  ``margin`` widens the bracket around the
-    target quantile (3 / accuracy by default, beyond the sketch's error).
+    Scores are first counted per distinct value (a partial aggregate that
+    collapses ties), and the largest group size (one number) picks the plan.
+    A group of at most ``sort_limit`` scores reads its value
+    off a running count over its distinct values, so its sort is bounded by
+    ``sort_limit``.  A larger group is never sorted whole: a mergeable
+    quantile sketch gives two pivots whose ranks bracket the target rank,
+    exact counts below and between the pivots confirm the bracket, and only
+    the values inside it (a small fraction set by ``accuracy``) are sorted.  A
+    group whose bracket does not hold falls back to its distinct values, so
+    the result is exact either way.  ``margin`` widens the bracket
+    (3 / accuracy by default, beyond the sketch's error).
     """
     keys = ["window_start", "product_id"]
     s = log(spark, data_dir, "score_events", where=F.col("score").isNotNull()).select(
         bucket_start("ts", MICROS["h"]).alias("window_start"), "product_id", "score"
     )
+    counts = s.groupBy(*keys, "score").agg(F.count(F.lit(1)).alias("c"))
+    sizes = counts.groupBy(*keys).agg(F.sum("c").alias("n")).withColumn("_k", _nearest_rank(F.col("n"), 99))
+    largest = sizes.agg(F.max("n")).first()[0]
+    if largest is None or largest <= sort_limit:
+        # Every group is small: one window over each group's distinct values.
+        g = Window.partitionBy(*keys)
+        whole = counts.withColumn("n", F.sum("c").over(g)).withColumn("_r", _nearest_rank(F.col("n"), 99))
+        hit = _kth_by_counts(whole, keys, "_r")
+        return hit.select("window_start", "product_id", F.col("n").cast("long").alias("n"), F.col("score").alias("p99"))
+    small = sizes.where(F.col("n") <= sort_limit)
+    large = sizes.where(F.col("n") > sort_limit)
+
+    direct = counts.join(small, keys).withColumnRenamed("_k", "_r")
+
     margin = 3.0 / accuracy if margin is None else margin
-    piv = s.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile_approx("score", [max(0.0, 0.99 - margin), min(1.0, 0.99 + margin)], accuracy).alias("_p"),
-    ).select(*keys, "n", F.col("_p")[0].alias("_lo"), F.col("_p")[1].alias("_hi"))
-    piv = piv.withColumn("_k", _nearest_rank(F.col("n"), 99))
-    tagged = s.join(piv, keys)
+    piv = s.join(large.select(*keys), keys).groupBy(*keys).agg(
+        F.percentile_approx("score", [max(0.0, 0.99 - margin), min(1.0, 0.99 + margin)], accuracy).alias("_p")
+    ).select(*keys, F.col("_p")[0].alias("_lo"), F.col("_p")[1].alias("_hi"))
+    big = counts.join(large, keys).join(piv, keys)
     inside = (F.col("score") >= F.col("_lo")) & (F.col("score") <= F.col("_hi"))
-    counts = tagged.groupBy(*keys, "n", "_k").agg(
-        F.count(F.when(F.col("score") < F.col("_lo"), 1)).alias("_below"),
-        F.count(F.when(inside, 1)).alias("_inside"),
+    checks = big.groupBy(*keys, "n", "_k").agg(
+        F.sum(F.when(F.col("score") < F.col("_lo"), F.col("c")).otherwise(0)).alias("_below"),
+        F.sum(F.when(inside, F.col("c")).otherwise(0)).alias("_inside"),
     )
     held = (F.col("_below") < F.col("_k")) & (F.col("_k") <= F.col("_below") + F.col("_inside"))
-    good = counts.where(held).select(*keys, "n", (F.col("_k") - F.col("_below")).alias("_r"))
-    bad = counts.where(~held).select(*keys, "n", F.col("_k").alias("_r"))
-    near = tagged.where(inside).join(good, keys + ["n"]).groupBy(*keys, "n", "_r", "score").agg(
-        F.count(F.lit(1)).alias("c")
-    )
-    rest = s.join(bad, keys).groupBy(*keys, "n", "_r", "score").agg(F.count(F.lit(1)).alias("c"))
-    hit = _kth_by_counts(near.unionByName(rest), keys, "_r")
+    good = checks.where(held).select(*keys, (F.col("_k") - F.col("_below")).alias("_r"))
+    bad = checks.where(~held).select(*keys, F.col("_k").alias("_r"))
+    bracketed = big.where(inside).join(good, keys).select(*keys, "score", "c", "n", "_r")
+    fallback = big.join(bad, keys).select(*keys, "score", "c", "n", "_r")
+
+    candidates = direct.select(*keys, "score", "c", "n", "_r").unionByName(bracketed).unionByName(fallback)
+    hit = _kth_by_counts(candidates, keys, "_r")
     return hit.select("window_start", "product_id", F.col("n").cast("long").alias("n"), F.col("score").alias("p99"))
 
 

@@ -309,7 +309,7 @@ def test_p99_exact_when_the_bracket_fails(spark, scratch):
         return vals[-(-99 * len(vals) // 100) - 1]
 
     want = {7: (3000, exact(big)), 8: (3, 9.0)}
-    for kwargs in ({}, {"accuracy": 5, "margin": 0.0}):
+    for kwargs in ({}, {"sort_limit": 10}, {"sort_limit": 10, "accuracy": 5, "margin": 0.0}):
         got = {r.product_id: (r.n, r.p99) for r in scores.score_p99_hourly(spark, scratch, **kwargs).collect()}
         assert got == want
     # The coarse sketch really misses the bracket for the large group.
