@@ -33,20 +33,21 @@ def build_local_session(app_name: str = "keyline", cores: str = "*", shuffle_par
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder named by ``spark.checkpoint.dir``.
+    """The shared folder for checkpoints and stores, named by ``spark.checkpoint.dir``.
 
-    On a cluster this must be set to a folder every executor can reach.  Only
-    when it is unset (a local session, as in tests) is a fresh local folder
-    created and registered.
+    On a cluster this must be set, to a folder that every executor can reach.  A
+    local session without it (as in tests) gets a new temporary folder, once.
     """
+    context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-        root = jdir.get() if jdir.isDefined() else None
+        chosen = context._jsc.sc().getCheckpointDir()
+        root = chosen.get() if chosen.isDefined() else None
     if not root:
-        root = tempfile.mkdtemp(prefix="keyline-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", root)
-        spark.sparkContext.setCheckpointDir(root)
+        if not context.master.startswith("local") or context.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="keyline-ckpt-"))
+        root = context._jsc.sc().getCheckpointDir().get()
     return root.rstrip("/")
 
 
