@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyline.llm import byte_bpe, decontamination, licenses, repetition, simhash, site_style, token_counts, toxicity
+from keyline.llm import byte_bpe, decontamination, licenses, repeats, repetition, simhash, site_style, token_counts, toxicity
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -81,3 +81,9 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main text of every page."""
     return site_style.extract_main_text(_table(spark, data_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the passages that earlier ones have too."""
+    cut = repeats.remove_repeats(_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept_bytes", 256).alias("kept_sha256"))
