@@ -112,6 +112,10 @@ class PrefixHashes:
         """Hashes of the stretches; equal stretches have equal hashes wherever they stand."""
         return (self.sums[ends] - self.sums[starts]) * _inverses[starts]
 
+    def scales(self, *starts: np.ndarray) -> list[np.ndarray]:
+        """What differences of ``sums`` from each start are multiplied by, to make them hashes."""
+        return [_inverses[start] for start in starts]
+
     def windows(self, length: int) -> np.ndarray:
         """Hashes of all stretches of one length."""
         count = max(0, len(self.sums) - length)

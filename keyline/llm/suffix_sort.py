@@ -3,8 +3,8 @@
 Prefix polynomial hashes tell in constant time whether two stretches are equal, so
 a binary search over lengths finds how far two suffixes agree, and the byte after
 that decides their order.  Merge sort then needs a logarithmic number of steps for
-each comparison, however long the common prefixes are.  All elements of a level are
-merged at once: each finds its rank among the elements of the neighbouring run.
+each comparison, however long the common prefixes are.  All runs of a level are
+merged at once: elements of a right run find their rank in the left one.
 """
 
 from __future__ import annotations
@@ -22,46 +22,51 @@ class SuffixSorter:
 
     def extension(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         """Number of bytes, up to ``length``, in which the suffixes at ``a`` and ``b`` agree."""
+        sums, (scale_a, scale_b) = self.hashes.sums, self.hashes.scales(a, b)
+        before_a, before_b = sums[a], sums[b]
         agreed = np.zeros(len(a), np.int64)
         step = 1 << (self.length.bit_length() - 1)
         while step:
             reach = np.minimum(agreed + step, self.length)
-            same = self.hashes.raw(a + agreed, a + reach) == self.hashes.raw(b + agreed, b + reach)
+            same = (sums[a + reach] - before_a) * scale_a == (sums[b + reach] - before_b) * scale_b
             agreed = np.where(same, reach, agreed)
             step >>= 1
         return agreed
 
-    def before(self, a: np.ndarray, b: np.ndarray, ties: np.ndarray) -> np.ndarray:
-        """Whether the suffix at ``a`` sorts before that at ``b``; ``ties`` says it for equal ones."""
-        agreed = self.extension(a, b)
-        at = np.minimum(agreed, self.length - 1)
-        return np.where(agreed == self.length, ties, self.data[a + at] < self.data[b + at])
+    def before(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """Whether the suffix at ``a`` sorts before a different one at ``b``."""
+        at = np.minimum(self.extension(a, b), self.length - 1)
+        return self.data[a + at] < self.data[b + at]
 
     def sort(self, starts: np.ndarray, groups: np.ndarray) -> np.ndarray:
         """Order of the suffixes at ``starts`` within each group; equal ``groups`` must stand together."""
-        order = np.arange(len(starts))
+        order, whole = np.arange(len(starts)), self.hashes.raw(starts, starts + self.length)
         heads = np.flatnonzero(np.concatenate(([True], groups[1:] != groups[:-1]))) if len(groups) else order
         sizes = np.diff(np.append(heads, len(starts)))
         head, size = np.repeat(heads, sizes), np.repeat(sizes, sizes)
         width = 1
         while True:
-            place = np.flatnonzero(size > width)
+            run = (np.arange(len(starts)) - head) // width
+            right = (size > width) & (run % 2 == 1)
+            place = np.flatnonzero(right)
             if not len(place):
                 return order
-            begin, within = head[place], place - head[place]
-            run = within // width
-            # Count the elements of the neighbouring run that go before each element.
-            low = np.minimum((run ^ 1) * width, size[place])
-            first, high = low.copy(), np.minimum(low + width, size[place])
-            own, right = starts[order[place]], run % 2 == 1
+            # Each element of a right run counts the elements of the left run that go before it.
+            begin = head[place] + (run[place] - 1) * width
+            low, high = np.zeros(len(place), np.int64), np.full(len(place), width)
             while len(active := np.flatnonzero(low < high)):
                 middle = (low[active] + high[active]) // 2
-                other = starts[order[begin[active] + middle]]
-                goes = self.before(other, own[active], right[active])
+                left, own = order[begin[active] + middle], order[place[active]]
+                goes = np.ones(len(active), bool)  # equal ones keep their order
+                differ = np.flatnonzero(whole[left] != whole[own])
+                goes[differ] = self.before(starts[left[differ]], starts[own[differ]])
                 low[active] = np.where(goes, middle + 1, low[active])
                 high[active] = np.where(goes, high[active], middle)
-            merged = order.copy()
-            merged[begin + (run // 2) * 2 * width + within % width + low - first] = order[place]
+            # Elements of left runs fill the places that are free, in their order.
+            merged, taken = np.empty_like(order), np.zeros(len(order), bool)
+            goal = place - width + low
+            merged[goal], taken[goal] = order[place], True
+            merged[~taken] = order[~right]
             order, width = merged, width * 2
 
     def repeats(self, starts: np.ndarray, groups: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
