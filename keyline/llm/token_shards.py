@@ -29,9 +29,11 @@ from keyline.llm.chunks import ChunkTable, library_tokenizer
 from keyline.session import job_folder
 
 #: Ids of a shard (one longer document makes a shard of its own), rounds of replacement, and places that a pair needs for a rule.
-SHARD_IDS, ROUNDS, LEAST_PLACES = 1 << 20, 8, 16
+SHARD_IDS, ROUNDS, LEAST_PLACES = 1 << 20, 5, 16
 #: Symbols stay within 16 bits as long as the vocabulary does.
 _NARROW = 1 << 16
+#: Pairs are counted by a hash of so many bits; tables of this size stay in the cache.
+_SLOT_BITS = 18
 
 _SHARD = "part int, number int, vocabulary int, width int, doc_ids binary, sizes binary, rounds binary, rules binary, symbols binary, n_ids long"
 
@@ -52,52 +54,44 @@ class RePair:
     @classmethod
     def compress(cls, ids: np.ndarray, vocabulary: int, border: int, rounds: int = ROUNDS, least: int = LEAST_PLACES) -> RePair:
         """Compress ids below ``vocabulary``; no rule holds ``border``, so it always stays a symbol."""
-        symbols, rules, ends = ids.astype(np.uint32), np.zeros((0, 2), np.uint32), []
+        symbols, rules, ends = ids.astype(np.uint32), [], []
         room = _NARROW - vocabulary if vocabulary < _NARROW - 1024 else 1 << 20
         for left in range(rounds, 0, -1):
-            pairs = cls._frequent(symbols, border, least, (room - len(rules)) // left)
-            if not len(pairs):
+            codes = (symbols[:-1].astype(np.uint64) << np.uint64(32)) | symbols[1:]
+            slots = ((codes * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - _SLOT_BITS)).astype(np.int64)
+            pairs = cls._frequent(codes, slots, border, least, (room - len(rules)) // left)
+            if not pairs:
                 break
-            symbols = cls._replace(symbols, pairs, vocabulary + len(rules))
-            rules = np.concatenate((rules, pairs))
+            rule_codes = np.array([a << 32 | b for a, b in pairs], np.uint64)
+            rule_of = np.full(1 << _SLOT_BITS, len(pairs), np.int64)
+            rule_of[((rule_codes * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - _SLOT_BITS)).astype(np.int64)] = np.arange(len(pairs))
+            rule = rule_of[slots]
+            places = np.flatnonzero(np.append(rule_codes, 0)[rule] == codes)
+            places = places[rule[places] < len(pairs)]
+            symbols[places] = vocabulary + len(rules) + rule[places]
+            keep = np.ones(len(symbols), bool)
+            keep[places + 1] = False
+            symbols = symbols[keep]
+            rules += pairs
             ends.append(len(rules))
-        return cls(vocabulary, np.array(ends, np.uint32), rules, symbols)
+        return cls(vocabulary, np.array(ends, np.uint32), np.array(rules, np.uint32).reshape(-1, 2), symbols)
 
     @staticmethod
-    def _frequent(symbols: np.ndarray, border: int, least: int, most: int) -> np.ndarray:
-        """The most frequent pairs of which no two can overlap."""
-        codes = (symbols[:-1].astype(np.uint64) << np.uint64(32)) | symbols[1:]
-        slots = (codes * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(44)
-        counts = np.bincount(slots.astype(np.int64), minlength=1 << 20)
-        shown = np.zeros(1 << 20, np.uint64)
+    def _frequent(codes: np.ndarray, slots: np.ndarray, border: int, least: int, most: int) -> list[tuple[int, int]]:
+        """The most frequent pairs of which no two can overlap, at most one for each slot that pairs are hashed to."""
+        counts = np.bincount(slots, minlength=1 << _SLOT_BITS)
+        shown = np.zeros(1 << _SLOT_BITS, np.uint64)
         shown[slots] = codes
         best = np.flatnonzero(counts >= least)
         best = best[np.argsort(-counts[best], kind="stable")][: 3 * most]
         lefts, rights, chosen = {border}, {border}, []
-        for a, b in zip((shown[best] >> np.uint64(32)).tolist(), (shown[best] & np.uint64(0xFFFFFFFF)).tolist(), strict=True):
-            if len(chosen) < most and a != b and a not in rights and b not in lefts and a != border and b != border:
+        for code in shown[best].tolist():
+            a, b = code >> 32, code & 0xFFFFFFFF
+            if len(chosen) < most and a != b and a not in rights and b not in lefts:
                 lefts.add(a)
                 rights.add(b)
                 chosen.append((a, b))
-        return np.array(chosen, np.uint32).reshape(-1, 2)
-
-    @staticmethod
-    def _replace(symbols: np.ndarray, pairs: np.ndarray, new: int) -> np.ndarray:
-        """Put symbol ``new + i`` for each place of pair ``i``."""
-        codes = (pairs[:, 0].astype(np.uint64) << np.uint64(32)) | pairs[:, 1]
-        order = np.argsort(codes)
-        leads, follows = np.zeros((2, int(max(symbols.max(), pairs.max())) + 1), bool)
-        leads[pairs[:, 0]], follows[pairs[:, 1]] = True, True
-        places = np.flatnonzero(leads[symbols[:-1]] & follows[symbols[1:]])
-        met = (symbols[places].astype(np.uint64) << np.uint64(32)) | symbols[places + 1]
-        rank = np.minimum(np.searchsorted(codes[order], met), len(codes) - 1)
-        found = codes[order][rank] == met
-        places, rank = places[found], rank[found]
-        symbols = symbols.copy()
-        symbols[places] = new + order[rank]
-        keep = np.ones(len(symbols), bool)
-        keep[places + 1] = False
-        return symbols[keep]
+        return chosen
 
     @property
     def lengths(self) -> np.ndarray:
