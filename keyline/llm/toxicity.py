@@ -99,7 +99,7 @@ def fit(terms: list[np.ndarray], labels: np.ndarray, most: int = TERMS, factors:
     state = {
         "bias": np.array([np.log(prior / (1 - prior))], np.float32),
         "weights": np.zeros(len(chosen) + 1, np.float32),
-        "factors": random.normal(0, 0.02, (len(chosen) + 1, factors)).astype(np.float32),
+        "factors": random.normal(0, 0.1, (len(chosen) + 1, factors)).astype(np.float32),
     }
     moments = {name: (np.zeros_like(value), np.zeros_like(value)) for name, value in state.items()}
     step = 0
@@ -112,8 +112,8 @@ def fit(terms: list[np.ndarray], labels: np.ndarray, most: int = TERMS, factors:
             error = ((1 / (1 + np.exp(-np.clip(margin, -30, 30))) - y) / len(y)).astype(np.float32)
             slopes = {
                 "bias": error.sum(keepdims=True),
-                "weights": error @ x + 1e-4 * state["weights"],
-                "factors": x.T @ (error[:, None] * sums) - (error @ x)[:, None] * state["factors"] + 1e-4 * state["factors"],
+                "weights": error @ x + 3e-4 * state["weights"],
+                "factors": x.T @ (error[:, None] * sums) - (error @ x)[:, None] * state["factors"] + 1e-2 * state["factors"],
             }
             step += 1
             for name, slope in slopes.items():
