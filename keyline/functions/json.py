@@ -14,8 +14,17 @@ _INTEGRAL = ["BIGINT", "INT", "SMALLINT", "TINYINT"]
 
 
 def parse(text: Column) -> Column:
-    """Parse JSON text into a VARIANT; null for null or malformed text."""
-    return F.try_parse_json(text)
+    """Parse JSON text into a VARIANT; null for null or malformed text.
+
+    Spark's parser stops after the first value and ignores what follows it.  So the
+    text is parsed as the first item of an array whose second is the text's own
+    hash: anything after the value would shift or break that item.  An object that
+    names a field twice counts as malformed.
+    """
+    seal = F.xxhash64(text).cast("string")
+    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
+    whole = F.try_variant_get(sealed, "$[1]", "string") == seal
+    return F.when(whole, F.try_variant_get(sealed, "$[0]", "variant"))
 
 
 def is_object(v: Column, text: Column) -> Column:

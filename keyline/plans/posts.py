@@ -242,22 +242,26 @@ def post_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     ).select("partition", "offset", F.col("position").cast("int").alias("position"), "mentioned", "id", "username")
 
 
-# Largest magnitude of epoch milliseconds a timestamp holds.
-_MAX_MILLIS = 9_000_000_000_000_000
+def creation_time() -> Column:
+    """``created_at`` as a timestamp; null beyond the years that a timestamp holds."""
+    return F.timestamp_micros(F.try_multiply(F.col("created_at"), F.lit(1000)))
 
 
 def post_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each usable post's clock: creation time when present, else log time, and the lag."""
+    """Each usable post's clock: creation time when present, else log time, and the lag.
+
+    A creation time that no timestamp can hold gives a null time and lag.
+    """
     p = typed_posts(log(spark, data_dir, "post_log"))
-    has = F.col("created_at").isNotNull() & (F.abs(F.col("created_at")) < F.lit(_MAX_MILLIS))
-    event_time = F.when(has, F.timestamp_millis("created_at")).otherwise(F.col("timestamp"))
+    has = F.col("created_at").isNotNull()
+    event_time = F.when(has, creation_time()).otherwise(F.col("timestamp"))
     return p.select(
         "partition",
         "offset",
         "id",
         event_time.alias("event_time"),
         F.when(has, F.lit("event")).otherwise(F.lit("log")).alias("time_source"),
-        ((F.unix_micros("timestamp") - F.unix_micros(event_time)) / F.lit(1_000_000.0)).alias("lag_seconds"),
+        (F.try_subtract(F.unix_micros("timestamp"), F.unix_micros(event_time)) / F.lit(1_000_000.0)).alias("lag_seconds"),
     )
 
 
@@ -265,7 +269,8 @@ def post_entity_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly post count and mean sentiment per allow-listed entity (by creation time)."""
     s = post_sentiment(spark, data_dir)
     hour_ms = MICROS["h"] // 1000
-    start = F.timestamp_millis(F.floor(F.col("created_at") / F.lit(hour_ms)) * F.lit(hour_ms))
+    hour = F.floor(F.col("created_at") / F.lit(hour_ms))
+    start = F.timestamp_micros(F.try_multiply(hour, F.lit(hour_ms * 1000)))  # null beyond the years of a timestamp
     return s.groupBy(start.alias("window_start"), "entity").agg(
         F.count(F.lit(1)).alias("posts"), F.avg("sentiment_score").alias("avg_score")
     )

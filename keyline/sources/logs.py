@@ -9,7 +9,6 @@ columns and later projections prune further.
 
 from __future__ import annotations
 
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -100,7 +99,12 @@ TOPICS = {
 
 
 def table_path(data_dir: str, name: str) -> str:
-    return os.path.join(data_dir, f"{name}.parquet")
+    """Pattern of all that belongs to a table.
+
+    That is ``<name>.parquet``, one file or a folder of part files, and whatever was
+    appended later as ``<name>-<anything>.parquet``.
+    """
+    return f"{data_dir.rstrip('/')}/{name}{{.parquet,-*.parquet}}"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -112,16 +116,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_stream(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming read of one table: the folder is the source, the file name the filter.
-
-    The table's file is ``<name>.parquet``; files appended later as
-    ``<name>-<anything>.parquet`` are picked up by later micro-batches, exactly
-    as new records of a topic would be.
-    """
-    reader = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", f"{name}{{.parquet,-*.parquet}}")
+    """Streaming read of one table: the same files as ``read_table``, and those that appear later."""
+    reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(data_dir)
+    return reader.parquet(table_path(data_dir, name))
 
 
 def once_per_position(df: DataFrame) -> DataFrame:

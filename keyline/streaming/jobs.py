@@ -4,8 +4,10 @@ Every job reads a table's folder as a file stream under its declared schema,
 keeps its progress in a checkpoint under the session's shared checkpoint root
 (``spark.checkpoint.dir``), and writes each micro-batch idempotently: a batch
 replayed after a crash overwrites its own output folder instead of adding to
-it.  Repeated log positions are dropped with a watermark on log-append time,
-so the de-duplication state stays bounded.
+it.  Repeated log positions are dropped however late they land: the positions read
+so far are kept, in the state store or beside the stored records.  For long logs
+set ``spark.sql.streaming.stateStore.providerClass`` to the RocksDB provider, which
+keeps that state on disk.
 
 Run with ``trigger="available_now"`` (the default here) a job processes what
 is in the folder when it starts and stops by itself; with a processing-time
@@ -21,27 +23,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from keyline.plans.scores import dedupe_by_id
 from keyline.plans.words import STOP_WORD, words_of
 from keyline.session import job_folder
 from keyline.sources.logs import LOG_POSITION, SCHEMAS, once_per_position, read_stream
 
-# How far (by log-append time) a record may trail the newest record already
-# read and still be taken: copies within it are recognised as copies, and
-# the de-duplication state holds one horizon of positions.
-COPY_HORIZON = "1 day"
+def distinct_positions(stream: DataFrame) -> DataFrame:
+    """Drop repeated log positions, whatever their order of arrival.
 
-
-def distinct_positions(stream: DataFrame, time_col: str = "timestamp", horizon: str = COPY_HORIZON) -> DataFrame:
-    """Drop repeated log positions with bounded state (a copy carries the same time).
-
-    The state keeps the positions of one ``horizon`` of log-append time.  A
-    record that lands more than ``horizon`` behind the newest record already
-    read counts as late and is dropped, so the horizon must cover the spread
-    of log-append times between partitions of one micro-batch stream.
+    The positions read so far stay in the state store, so neither a record nor a
+    copy that lands late, in a file of older records, is taken wrongly.
     """
-    if not stream.isStreaming:
-        return once_per_position(stream)
-    return stream.withWatermark(time_col, horizon).dropDuplicatesWithinWatermark(LOG_POSITION)
+    return stream.dropDuplicates(LOG_POSITION) if stream.isStreaming else once_per_position(stream)
 
 
 def _trigger(writer, trigger: str | None):
@@ -167,13 +160,15 @@ def _store_batch(spark: SparkSession, store: str, table: str, consolidate_every:
 
     def write(batch: DataFrame, batch_id: int) -> None:
         records = once_per_position(batch)
-        # Resume from the positions stored by earlier batches: anything below
-        # them is already stored.  A replayed batch is compared only with the
-        # batches before it, so it rewrites exactly what it wrote the first time.
-        done = stored_positions(spark, store, before_batch=batch_id)
-        fresh = records.join(done, ["topic", "partition"], "left").where(
-            F.col("next_offset").isNull() | (F.col("offset") >= F.col("next_offset"))
-        ).select(*cols)
+        # Leave out what earlier batches stored.  A replayed batch is compared only with the
+        # batches before it, so it rewrites exactly what it wrote the first time.  Only stored
+        # offsets within the range of this batch are read, which Parquet's statistics prune.
+        earlier = _store_rows(spark, store, table)
+        fresh = records.select(*cols)
+        if earlier is not None:
+            low, high = records.agg(F.min("offset"), F.max("offset")).first()
+            stored = earlier.where((F.col("batch_id") < batch_id) & (F.col("kind") == "record")).where(F.col("offset").between(low, high))
+            fresh = fresh.join(stored.select(*LOG_POSITION), LOG_POSITION, "left_anti").select(*cols)
         positions = fresh.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("next_offset"))
         out = fresh.withColumn("kind", F.lit("record")).withColumn("next_offset", F.lit(None).cast("long")).unionByName(
             positions.withColumn("kind", F.lit("position")), allowMissingColumns=True
@@ -362,30 +357,31 @@ def _new_run_id() -> str:
 # -- retry de-duplication ----------------------------------------------------
 
 
+def _first_sends(folder: str):
+    def write(batch: DataFrame, batch_id: int) -> None:
+        firsts = dedupe_by_id(once_per_position(batch))
+        firsts.write.mode("overwrite").parquet(os.path.join(folder, "out", f"batch_id={batch_id}"))
+
+    return write
+
+
 def dedupe_stream(
     spark: SparkSession,
     data_dir: str,
     folder: str | None = None,
-    horizon: str = COPY_HORIZON,
     trigger: str | None = "available_now",
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Drop producer-retry copies by event id as a stream.
 
-    Seen positions and ids are kept for ``horizon`` of log-append time (one
-    watermark serves both; a retry lands within minutes of the first send),
-    so the state is a bounded window of ids.  Within one micro-batch the copy kept is Spark's choice, so two copies
-    landing in the same batch may keep either; across batches the first to
-    arrive wins.  Records without an event id are all kept.
+    Each micro-batch stores the first record of every event id in it.  Reading the
+    store applies the same rule to what the batches kept, so the result does not
+    depend on how the log was cut into batches or on the order in which files
+    landed.  Records without an event id are all kept.
     """
     folder = _folder(spark, "dedupe_scores_stream", folder)
-    records = distinct_positions(read_stream(spark, data_dir, "score_events", max_files_per_trigger), horizon=horizon)
-    keyed = records.where(F.col("event_id").isNotNull()).dropDuplicatesWithinWatermark(["event_id"])
-    out = keyed.unionByName(records.where(F.col("event_id").isNull()))
-    writer = (
-        out.writeStream.format("parquet")
-        .option("path", os.path.join(folder, "out"))
-        .option("checkpointLocation", os.path.join(folder, "checkpoint"))
-    )
+    stream = read_stream(spark, data_dir, "score_events", max_files_per_trigger)
+    writer = stream.writeStream.foreachBatch(_first_sends(folder)).option("checkpointLocation", os.path.join(folder, "checkpoint"))
     _run(writer, trigger)
-    return spark.read.schema(SCHEMAS["score_events"]).parquet(os.path.join(folder, "out"))
+    kept = spark.read.schema(SCHEMAS["score_events"]).parquet(os.path.join(folder, "out"))
+    return dedupe_by_id(once_per_position(kept))

@@ -21,10 +21,6 @@ sys.path.insert(0, os.path.dirname(__file__))
 def spark():
     s = build_local_session(app_name="keyline-tests")
     s.sparkContext.setLogLevel("ERROR")
-    if not s.conf.get("spark.checkpoint.dir", None):
-        root = tempfile.mkdtemp(prefix="keyline-test-ckpt-")
-        s.conf.set("spark.checkpoint.dir", root)
-        s.sparkContext.setCheckpointDir(root)
     yield s
 
 

@@ -197,3 +197,35 @@ def test_left_interval_join_stream_settles_to_batch(spark, sf001, scratch):
     settled = F.col("launch_ts") < F.lit(edge)
     want = launches.launch_score_left_join(spark, sf001).where(settled)
     assert sorted(got.where(settled).collect()) == sorted(want.collect())
+
+
+def _folder_table(spark, src: str, dst: str, table: str) -> None:
+    """The table as a folder of part files, in no order of time, and one file appended later."""
+    rows = read_table(spark, src, table)
+    rows.where("offset % 5 != 0").repartition(3).write.parquet(os.path.join(dst, f"{table}.parquet"))
+    rows.where("offset % 5 = 0").coalesce(1).write.parquet(os.path.join(dst, f"{table}-0001.parquet"))
+
+
+def test_streams_read_folders_and_lose_nothing_out_of_order(spark, sf0001, scratch):
+    from keyline.plans import scores
+
+    for table in ("score_events", "launch_events", "text_lines"):
+        _folder_table(spark, sf0001, scratch, table)
+        assert read_table(spark, scratch, table).count() == read_table(spark, sf0001, table).count()
+    want = sorted(once_per_position(read_table(spark, sf0001, "score_events")).collect())
+    assert sorted(jobs.drain_available(spark, scratch).collect()) == want
+    assert sorted(jobs.exactly_once_store(spark, scratch, max_files_per_trigger=1).collect()) == want
+    assert sorted(jobs.streaming_word_count(spark, scratch).collect()) == sorted(words.word_count(spark, sf0001).collect())
+    progress = jobs.resume_after_restart(spark, scratch, max_files_per_trigger=1)
+    assert progress.agg(F.sum("records")).first()[0] == once_per_position(read_table(spark, sf0001, "launch_events")).count()
+    kept = jobs.dedupe_stream(spark, scratch, max_files_per_trigger=1)
+    assert sorted(map(str, kept.collect())) == sorted(map(str, scores.dedupe_scores(spark, sf0001).collect()))
+
+
+def test_older_files_that_land_last_are_taken(spark, scratch):
+    rows = [("score-events", 0, i, t(i * 40_000), i, 1, 7, 1.0, t(i * 40_000)) for i in range(15)]
+    store, drained = os.path.join(scratch, "store"), os.path.join(scratch, "drained")
+    for i, chunk in enumerate((rows[5:], rows[:6])):
+        _land(spark, scratch, "score_events", chunk, i)
+        assert jobs.exactly_once_store(spark, scratch, folder=store).count() == (10, 15)[i]
+        assert jobs.drain_available(spark, scratch, folder=drained).count() == (10, 15)[i]
