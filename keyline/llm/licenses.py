@@ -96,8 +96,11 @@ def scan_licenses(
 
     # Texts that hold a rare word, each once, word by word.
     rare = sorted({row[0] for row in postings if row[-1]})
-    texts = texts.withColumn("digest", F.when(F.arrays_overlap("known", F.array(*map(F.lit, rare))), F.sha2("text", 256)))
-    placed = texts.where("digest is not null").select("digest", "words").dropDuplicates(["digest"])
+    texts = texts.withColumn("candidate", F.arrays_overlap("known", F.array(*map(F.lit, rare))))
+    # The others match nothing, but need keys that spread them over the join's tasks.
+    spread = F.concat(F.lit("-"), F.xxhash64("doc_id", "text"))
+    texts = texts.withColumn("digest", F.when(F.col("candidate"), F.sha2("text", 256)).otherwise(spread))
+    placed = texts.where("candidate").select("digest", "words").dropDuplicates(["digest"])
     words = placed.select("digest", F.posexplode("words").alias("at", "word")).where(F.col("word").isin(vocabulary))
     starts = words.join(index.where("rare"), "word").select("digest", "template", (F.col("at") - F.col("position")).alias("start"))
     expected = starts.distinct().join(index, "template").withColumn("at", F.col("start") + F.col("position"))
