@@ -1,8 +1,9 @@
 """Log positions: per-partition bounds, start positions and replay filters.
 
 A position is always the next offset to read.  Bounds and start positions have
-one row per log partition, so they are tiny next to the log and are joined to
-it as a replicated table; the replay itself is then a filter on each record.
+one row per log partition, a number that the topic's layout fixes and its length
+does not change, so they are broadcast; the replay itself is then a filter on
+each record.
 """
 
 from __future__ import annotations
@@ -10,8 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyline.operators.joins import replicated
-
 POLICIES = ("earliest", "latest", "error")
 
 
@@ -42,6 +41,6 @@ def resolve_start(b: DataFrame, wanted: F.Column, on_invalid: str = "earliest")
 
 def read_from(log_df: DataFrame, starts: DataFrame) -> DataFrame:
     """Records at or after their partition's ``start``."""
-    s = replicated(starts.select(F.col("topic").alias("_st"), F.col("partition").alias("_sp"), "start"))
+    s = F.broadcast(starts.select(F.col("topic").alias("_st"), F.col("partition").alias("_sp"), "start"))
     j = log_df.join(s, (log_df.topic == s._st) & (log_df.partition == s._sp), "inner")
     return j.where(F.col("offset") >= F.col("start")).select(*log_df.columns)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from keyline.functions.time import at
 from keyline.operators.offsets import bounds, read_from, resolve_start
-from keyline.plans.common import log
+from keyline.plans.common import log, raw_log
 from keyline.sources.logs import TOPICS, read_table
 
 
@@ -15,6 +15,11 @@ def _scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return log(spark, data_dir, "score_events")
 
 
+def _score_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Earliest and end offset per partition; copies of a record cannot change them."""
+    return bounds(raw_log(spark, data_dir, "score_events")).drop("records")
+
+
 def partition_scan(spark: SparkSession, data_dir: str, partitions: list[int] | None = None) -> DataFrame:
     """Only the assigned partitions of the score log.
 
@@ -43,21 +48,20 @@ def offset_range(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def replay_from_offset(spark: SparkSession, data_dir: str, n: int = 10, on_invalid: str = "earliest") -> DataFrame:
     """Records from offset n of every partition; an invalid n follows the reset policy."""
-    s = _scores(spark, data_dir)
-    starts = resolve_start(bounds(s), F.lit(n).cast("long"), on_invalid)
-    return read_from(s, starts)
+    starts = resolve_start(_score_bounds(spark, data_dir), F.lit(n).cast("long"), on_invalid)
+    return read_from(_scores(spark, data_dir), starts)
 
 
 def beginning_positions(spark: SparkSession, data_dir: str, group_id: str = "replay-tool") -> DataFrame:
     """New committed positions after a reset to the beginning: each partition's earliest offset."""
-    b = bounds(_scores(spark, data_dir))
+    b = _score_bounds(spark, data_dir)
     return b.select(F.lit(group_id).alias("group_id"), "topic", "partition", F.col("earliest").alias("offset"))
 
 
 def replay_from_beginning(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every retained record, read again from each partition's earliest offset."""
-    s = _scores(spark, data_dir)
-    return read_from(s, bounds(s).withColumn("start", F.col("earliest")))
+    starts = _score_bounds(spark, data_dir).withColumn("start", F.col("earliest"))
+    return read_from(_scores(spark, data_dir), starts)
 
 
 def end_positions_at(s: DataFrame, seek_time: str) -> DataFrame:
@@ -71,8 +75,8 @@ def end_positions_at(s: DataFrame, seek_time: str) -> DataFrame:
 
 def replay_from_end(spark: SparkSession, data_dir: str, seek_time: str = "2026-02-16 00:00") -> DataFrame:
     """Only records appended after the seek: the end positions are fixed first, then read from."""
-    s = _scores(spark, data_dir)
-    return read_from(s, end_positions_at(s, seek_time))
+    starts = end_positions_at(raw_log(spark, data_dir, "score_events"), seek_time)
+    return read_from(_scores(spark, data_dir), starts)
 
 
 def committed(positions: DataFrame) -> DataFrame:
@@ -92,20 +96,19 @@ def replay_from_positions(
     spark: SparkSession, data_dir: str, group_id: str = "replay-tool", topic: str = "score-events"
 ) -> DataFrame:
     """Records from each partition's committed position; missing or invalid → earliest."""
-    s = _scores(spark, data_dir)
     pos = committed(read_table(spark, data_dir, "consumer_positions")).where(
         (F.col("group_id") == group_id) & (F.col("topic") == topic)
     ).select(F.col("partition").alias("_pp"), F.col("offset").alias("_pos"))
-    b = bounds(s)
+    b = _score_bounds(spark, data_dir)
     b = b.join(pos, b.partition == pos._pp, "left").drop("_pp")
-    return read_from(s, resolve_start(b, F.col("_pos"), "earliest"))
+    return read_from(_scores(spark, data_dir), resolve_start(b, F.col("_pos"), "earliest"))
 
 
 def log_end_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """End offset (largest + 1) of every partition of the platform's consumed logs."""
     ends = None
     for table in ["text_lines", "post_log", "score_events", "launch_events"]:
-        e = log(spark, data_dir, table).groupBy("topic", "partition").agg((F.max("offset") + 1).alias("log_end_offset"))
+        e = raw_log(spark, data_dir, table).groupBy("topic", "partition").agg((F.max("offset") + 1).alias("log_end_offset"))
         ends = e if ends is None else ends.unionByName(e)
     return ends
 

@@ -3,11 +3,10 @@ and time-based retention of the tick log."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from keyline.functions.time import at, micros, utc_date
-from keyline.functions.time import bucket as time_bucket
+from keyline.functions.time import micros, utc_date
 from keyline.plans.common import log, raw_log
 
 
@@ -16,28 +15,46 @@ def _ticks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def price_moving_average(
-    spark: SparkSession, data_dir: str, span: str = "1h", bucket: str | None = None
+    spark: SparkSession, data_dir: str, span: str = "1h", bucket: str = "5m"
 ) -> DataFrame:
     """Trailing average per symbol over [ts - span, ts] at every tick (equal times included).
 
-    Each tick is placed in its own time bucket (``bucket`` wide, the span by
-    default) and copied, as context only, into the following buckets its
-    trailing span can reach.  One range window per (symbol, bucket) then sees
-    every tick it needs, so a hot symbol is spread over its buckets instead of
-    being sorted in one task, and the result is exact.  A narrower bucket
-    splits a hot symbol further at the price of more context copies.
+    A tick enters the average at its time and leaves it just after ts + span.
+    Time is cut into buckets (``bucket`` wide, at most the span).  For a tick in
+    one of them, the average holds the ticks that entered in its bucket up to
+    its time, those that leave in its bucket from its time on, and all that
+    entered before and leave after the bucket, which are summed up beforehand.
+    So two running sums per (symbol, bucket) are enough: the work grows with
+    the ticks, and a hot symbol is spread over its buckets.
     """
     span_us = micros(span)
-    width = micros(bucket) if bucket else span_us
-    copies = -(-span_us // width)
-    t = _ticks(spark, data_dir).withColumn("_home", time_bucket("ts", width))
-    spread = t.withColumn("_k", F.explode(F.sequence(F.lit(0), F.lit(copies)))).withColumn(
-        "_b", F.col("_home") + F.col("_k")
-    )
-    both = spread.withColumn("_own", F.col("_k") == 0).withColumn("_t", F.unix_micros("ts"))
-    frame = Window.partitionBy("symbol", "_b").orderBy("_t").rangeBetween(-span_us, 0)
-    out = both.withColumn("avg_price", F.avg("price").over(frame)).withColumn("ticks", F.count("price").over(frame))
-    return out.where("_own").select("partition", "offset", "symbol", "ts", "price", "avg_price", "ticks")
+    width = min(micros(bucket), span_us)
+    t = _ticks(spark, data_dir).withColumn("_in", F.unix_micros("ts")).withColumn("_out", F.col("_in") + F.lit(span_us))
+    cell = {c: F.floor(F.col(c) / F.lit(width)).cast("long") for c in ("_in", "_out")}
+    moves = F.array(F.struct(F.lit(True).alias("own"), F.col("_in").alias("at")), F.struct(F.lit(False).alias("own"), F.col("_out").alias("at")))
+    rows = t.select(
+        "partition", "offset", "symbol", "ts", "price", F.lit(1).cast("long").alias("_n"), F.explode(moves).alias("_m")
+    ).select("*", F.col("_m.own").alias("_own"), F.col("_m.at").alias("_at")).drop("_m")
+    rows = rows.withColumn("_b", F.floor(F.col("_at") / F.lit(width)).cast("long"))
+    if width < span_us:
+        spans = t.groupBy("symbol", cell["_in"].alias("_first"), cell["_out"].alias("_last")).agg(
+            F.sum("price").alias("price"), F.count(F.lit(1)).alias("_n")
+        )
+        between = spans.where("_last - _first > 1").withColumn("_b", F.explode(F.expr("sequence(_first + 1, _last - 1)")))
+        whole = between.groupBy("symbol", "_b").agg(F.sum("price").alias("price"), F.sum("_n").alias("_n"))
+        # They leave after every tick of the bucket.
+        whole = whole.withColumn("_own", F.lit(False)).withColumn("_at", (F.col("_b") + 1) * F.lit(width))
+        rows = rows.unionByName(whole, allowMissingColumns=True)
+    part = Window.partitionBy("symbol", "_b")
+    entered = part.orderBy("_at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    leaving = part.orderBy(F.col("_at").desc()).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+
+    def total(column: str) -> Column:
+        own, other = F.when(F.col("_own"), F.col(column)), F.when(~F.col("_own"), F.col(column))
+        return F.sum(own).over(entered) + F.coalesce(F.sum(other).over(leaving), F.lit(0))
+
+    out = rows.withColumn("_sum", total("price")).withColumn("ticks", total("_n")).where("_own")
+    return out.select("partition", "offset", "symbol", "ts", "price", (F.col("_sum") / F.col("ticks")).alias("avg_price"), "ticks")
 
 
 def price_daily_min_max(spark: SparkSession, data_dir: str) -> DataFrame:

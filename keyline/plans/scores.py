@@ -34,7 +34,7 @@ def scores_with_players_left(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scores_with_games(spark: SparkSession, data_dir: str, keep_unmatched: bool = False) -> DataFrame:
-    """Scores looked up in the replicated game catalogue (broadcast, size checked)."""
+    """Scores looked up in the game catalogue."""
     s = log(spark, data_dir, "score_events")
     g = games(spark, data_dir).select(F.col("id").alias("_gid"), F.col("name").alias("game_name"))
     j = s.join(g, s.product_id == g._gid, "left" if keep_unmatched else "inner")
@@ -149,31 +149,30 @@ def read_window_store(spark: SparkSession, out_dir: str) -> DataFrame:
     )
 
 
-def score_sessions(spark: SparkSession, data_dir: str, gap: str = "30m", bucket_us: int = MICROS["d"]) -> DataFrame:
+def score_sessions(spark: SparkSession, data_dir: str, gap: str = "30m") -> DataFrame:
     """Activity sessions per player: records no more than ``gap`` apart share a session.
 
-    A record opens a session when the previous record of its player is more
-    than ``gap`` earlier; its session start is the latest opening at or before
-    it.  Both are bucketed running scans, so a hot player is spread over its
-    time buckets rather than sorted in one task; the sessions are then a plain
-    (partially aggregated) group-by.
+    Records of a player in the same ``gap``-wide stretch of time always share a
+    session, so they are first added up, on the map side too.  What is ordered
+    per player is one row for each such stretch, a number that the time span
+    bounds and not the player's records.
     """
     g = micros(gap)
     s = log(spark, data_dir, "score_events", where=F.col("player_id").isNotNull())
-    order = [F.col("ts"), F.col("partition"), F.col("offset")]
-    tsu = F.unix_micros("ts")
-    prev = running(s, ["player_id"], order, bucket("ts", bucket_us), tsu, "max", "_prev_ts", inclusive=False)
-    opens = prev.withColumn(
-        "_open", F.when(F.col("_prev_ts").isNull() | (tsu - F.col("_prev_ts") > F.lit(g)), tsu)
+    cells = s.groupBy("player_id", bucket("ts", g).alias("_cell")).agg(
+        F.unix_micros(F.min("ts")).alias("_first"), F.unix_micros(F.max("ts")).alias("_last"),
+        F.count(F.lit(1)).alias("_n"), F.max("score").alias("_best"),
     )
-    started = running(opens, ["player_id"], order, bucket("ts", bucket_us), F.col("_open"), "max", "_start")
-    out = started.groupBy("player_id", "_start").agg(
-        F.count(F.lit(1)).alias("records"), F.max("score").alias("best"), F.max("ts").alias("_last")
-    )
-    return out.select(
+    w = Window.partitionBy("player_id").orderBy("_cell")
+    before = F.lag("_last").over(w)
+    opens = cells.withColumn("_open", F.when(before.isNull() | (F.col("_first") - before > F.lit(g)), F.col("_first")))
+    started = opens.withColumn("_start", F.max("_open").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    return started.groupBy("player_id", "_start").agg(
+        F.max("_last").alias("_end"), F.sum("_n").alias("records"), F.max("_best").alias("best")
+    ).select(
         "player_id",
         F.timestamp_micros("_start").alias("session_start"),
-        F.timestamp_micros(F.unix_micros("_last") + F.lit(g)).alias("session_end"),
+        F.timestamp_micros(F.col("_end") + F.lit(g)).alias("session_end"),
         "records",
         "best",
     )
@@ -182,32 +181,35 @@ def score_sessions(spark: SparkSession, data_dir: str, gap: str = "30m", bucket_
 def late_score_labels(
     spark: SparkSession, data_dir: str, grace: str = "10m", offsets_per_bucket: int = 1 << 16
 ) -> DataFrame:
-    """Label each record in order, out of order, or too late for its hourly window.
+    """Label each record in order, out of order, or too late for its hourly window."""
+    s = with_high(log(spark, data_dir, "score_events"), offsets_per_bucket)
+    ended = window_end("ts", MICROS["h"])
+    label = (
+        F.when(F.col("high").isNull() | (F.unix_micros("ts") >= F.col("high")), F.lit("in_order"))
+        .when(F.col("high") < ended + F.lit(micros(grace)), F.lit("out_of_order"))
+        .otherwise(F.lit("too_late"))
+    )
+    return s.select("partition", "offset", "ts", bucket_start("ts", MICROS["h"]).alias("window_start"), label.alias("label"))
 
-    ``high`` is the largest event time among earlier records of the same log
-    partition (by offset): a bucketed running maximum over offset ranges.
-    """
-    gr = micros(grace)
-    s = log(spark, data_dir, "score_events")
-    r = running(
-        s,
+
+def with_high(records: DataFrame, offsets_per_bucket: int = 1 << 16) -> DataFrame:
+    """Add ``high``, the largest event time (in microseconds) among earlier records of
+    the same log partition: a bucketed running maximum over offset ranges."""
+    return running(
+        records,
         by=["topic", "partition"],
         order=[F.col("offset")],
         bucket=F.floor(F.col("offset") / F.lit(offsets_per_bucket)).cast("long"),
         value=F.unix_micros("ts"),
         how="max",
-        out="_high",
+        out="high",
         inclusive=False,
     )
-    tsu = F.unix_micros("ts")
-    hour = MICROS["h"]
-    window_end = (bucket("ts", hour) + 1) * F.lit(hour)
-    label = (
-        F.when(F.col("_high").isNull() | (tsu >= F.col("_high")), F.lit("in_order"))
-        .when(F.col("_high") < window_end + F.lit(gr), F.lit("out_of_order"))
-        .otherwise(F.lit("too_late"))
-    )
-    return r.select("partition", "offset", "ts", bucket_start("ts", hour).alias("window_start"), label.alias("label"))
+
+
+def window_end(ts: str, size_us: int) -> F.Column:
+    """End, in microseconds, of the window of ``size_us`` that holds ``ts``."""
+    return (bucket(ts, size_us) + 1) * F.lit(size_us)
 
 
 def _nearest_rank(n: F.Column, q: int) -> F.Column:
@@ -215,71 +217,35 @@ def _nearest_rank(n: F.Column, q: int) -> F.Column:
     return F.floor((n * q + 99) / 100).cast("long")
 
 
-def _kth_by_counts(counts: DataFrame, keys: list[str], rank_col: str) -> DataFrame:
-    """The value at 1-based rank ``rank_col`` per group, from distinct values and counts."""
-    g = Window.partitionBy(*keys)
-    cum = counts.withColumn("_cum", F.sum("c").over(g.orderBy("score").rowsBetween(Window.unboundedPreceding, 0)))
-    return cum.where((F.col("_cum") >= F.col(rank_col)) & (F.col("_cum") - F.col("c") < F.col(rank_col)))
-
-
-def score_p99_hourly(
-    spark: SparkSession,
-    data_dir: str,
-    accuracy: int = 10000,
-    margin: float | None = None,
-    sort_limit: int = 100_000,
-) -> DataFrame:
+def score_p99_hourly(spark: SparkSession, data_dir: str, bins: float = 256.0) -> DataFrame:
     """Exact nearest-rank 99th percentile of scores per game and hour.
 
-    Scores are first counted per distinct value (a partial aggregate that
-    collapses ties), and the largest group size (one number) picks the plan.
-    A group of at most ``sort_limit`` scores reads its value
-    off a running count over its distinct values, so its sort is bounded by
-    ``sort_limit``.  A larger group is never sorted whole: a mergeable
-    quantile sketch gives two pivots whose ranks bracket the target rank,
-    exact counts below and between the pivots confirm the bracket, and only
-    the values inside it (a small fraction set by ``accuracy``) are sorted.  A
-    group whose bracket does not hold falls back to its distinct values, so
-    the result is exact either way.  ``margin`` widens the bracket
-    (3 / accuracy by default, beyond the sketch's error).
+    Scores are counted per distinct value, which collapses ties on the map side,
+    and the values are put into bins by their logarithm.  The totals of a group's
+    bins tell which bin holds the wanted rank, and only the values of that bin are
+    ranked.  ``bins`` is their number for each e-fold of score; it changes how much
+    is sorted, not the result.
     """
     keys = ["window_start", "product_id"]
     s = log(spark, data_dir, "score_events", where=F.col("score").isNotNull()).select(
         bucket_start("ts", MICROS["h"]).alias("window_start"), "product_id", "score"
     )
-    counts = s.groupBy(*keys, "score").agg(F.count(F.lit(1)).alias("c"))
-    sizes = counts.groupBy(*keys).agg(F.sum("c").alias("n")).withColumn("_k", _nearest_rank(F.col("n"), 99))
-    largest = sizes.agg(F.max("n")).first()[0]
-    if largest is None or largest <= sort_limit:
-        # Every group is small: one window over each group's distinct values.
-        g = Window.partitionBy(*keys)
-        whole = counts.withColumn("n", F.sum("c").over(g)).withColumn("_r", _nearest_rank(F.col("n"), 99))
-        hit = _kth_by_counts(whole, keys, "_r")
-        return hit.select("window_start", "product_id", F.col("n").cast("long").alias("n"), F.col("score").alias("p99"))
-    small = sizes.where(F.col("n") <= sort_limit)
-    large = sizes.where(F.col("n") > sort_limit)
-
-    direct = counts.join(small, keys).withColumnRenamed("_k", "_r")
-
-    margin = 3.0 / accuracy if margin is None else margin
-    piv = s.join(large.select(*keys), keys).groupBy(*keys).agg(
-        F.percentile_approx("score", [max(0.0, 0.99 - margin), min(1.0, 0.99 + margin)], accuracy).alias("_p")
-    ).select(*keys, F.col("_p")[0].alias("_lo"), F.col("_p")[1].alias("_hi"))
-    big = counts.join(large, keys).join(piv, keys)
-    inside = (F.col("score") >= F.col("_lo")) & (F.col("score") <= F.col("_hi"))
-    checks = big.groupBy(*keys, "n", "_k").agg(
-        F.sum(F.when(F.col("score") < F.col("_lo"), F.col("c")).otherwise(0)).alias("_below"),
-        F.sum(F.when(inside, F.col("c")).otherwise(0)).alias("_inside"),
-    )
-    held = (F.col("_below") < F.col("_k")) & (F.col("_k") <= F.col("_below") + F.col("_inside"))
-    good = checks.where(held).select(*keys, (F.col("_k") - F.col("_below")).alias("_r"))
-    bad = checks.where(~held).select(*keys, F.col("_k").alias("_r"))
-    bracketed = big.where(inside).join(good, keys).select(*keys, "score", "c", "n", "_r")
-    fallback = big.join(bad, keys).select(*keys, "score", "c", "n", "_r")
-
-    candidates = direct.select(*keys, "score", "c", "n", "_r").unionByName(bracketed).unionByName(fallback)
-    hit = _kth_by_counts(candidates, keys, "_r")
-    return hit.select("window_start", "product_id", F.col("n").cast("long").alias("n"), F.col("score").alias("p99"))
+    # The bin rises with the score; adding zero makes -0.0 and 0.0 the same bin.
+    place = F.rint(F.signum("score") * F.log1p(F.abs("score")) * F.lit(bins)) + F.lit(0.0)
+    counts = s.groupBy(*keys, "score").agg(F.count(F.lit(1)).alias("c")).withColumn("_bin", place)
+    group = Window.partitionBy(*keys)
+    totals = counts.groupBy(*keys, "_bin").agg(F.sum("c").alias("_c"))
+    totals = totals.withColumn("n", F.sum("_c").over(group)).withColumn("_rank", _nearest_rank(F.col("n"), 99))
+    upto = F.sum("_c").over(group.orderBy("_bin").rowsBetween(Window.unboundedPreceding, 0))
+    totals = totals.withColumn("_before", upto - F.col("_c"))
+    wanted = totals.where((F.col("_before") < F.col("_rank")) & (F.col("_rank") <= F.col("_before") + F.col("_c")))
+    wanted = wanted.select(*[F.col(c).alias(f"_w{c}") for c in (*keys, "_bin")], "n", (F.col("_rank") - F.col("_before")).alias("_rank"))
+
+    same = [F.col(c).eqNullSafe(F.col(f"_w{c}")) for c in (*keys, "_bin")]
+    upto = F.sum("c").over(group.orderBy("score").rowsBetween(Window.unboundedPreceding, 0))
+    ranked = counts.join(wanted, same).withColumn("_upto", upto)
+    hit = ranked.where((F.col("_upto") >= F.col("_rank")) & (F.col("_upto") - F.col("c") < F.col("_rank")))
+    return hit.select("window_start", "product_id", "n", F.col("score").alias("p99"))
 
 
 def score_p99_hourly_approx(spark: SparkSession, data_dir: str, accuracy: int = 10000) -> DataFrame:

@@ -23,11 +23,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from keyline.plans.scores import dedupe_by_id
+from keyline.functions.time import bucket, micros
+from keyline.plans.scores import dedupe_by_id, window_end, with_high
 from keyline.plans.words import STOP_WORD, words_of
 from keyline.session import job_folder
 from keyline.sources.logs import LOG_POSITION, SCHEMAS, once_per_position, read_stream
 
+
 def distinct_positions(stream: DataFrame) -> DataFrame:
     """Drop repeated log positions, whatever their order of arrival.
 
@@ -255,34 +257,66 @@ def resume_after_restart(
 # -- windowed counts with grace ----------------------------------------------
 
 
+_LANDED = "topic string, partition int, offset long, ts timestamp, product_id long"
+_COUNTED = "topic string, partition int, window long, product_id long, records long, newest long"
+
+
+def _on_time_counts(folder: str, size_us: int, grace_us: int):
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        landed = os.path.join(folder, "landed", f"batch_id={batch_id}")
+        batch.select("topic", "partition", "offset", "ts", "product_id").write.mode("overwrite").parquet(landed)
+        rows = with_high(spark.read.schema(_LANDED).parquet(landed))
+        counts = os.path.join(folder, "counts")
+        if _exists(spark, counts):
+            # One row per log partition: the newest event time of the batches before this one.
+            earlier = spark.read.schema(f"{_COUNTED}, batch_id long").parquet(counts).where(F.col("batch_id") < batch_id)
+            newest = earlier.groupBy("topic", "partition").agg(F.max("newest").alias("_past"))
+            rows = rows.join(F.broadcast(newest), ["topic", "partition"], "left").withColumn("high", F.greatest("high", "_past"))
+        on_time = F.col("high").isNull() | (F.col("high") < window_end("ts", size_us) + F.lit(grace_us))
+        rows.groupBy("topic", "partition", bucket("ts", size_us).alias("window"), "product_id").agg(
+            F.count(F.when(on_time, 1)).alias("records"), F.unix_micros(F.max("ts")).alias("newest")
+        ).write.mode("overwrite").parquet(os.path.join(counts, f"batch_id={batch_id}"))
+
+    return write
+
+
 def windowed_counts_with_grace(
     spark: SparkSession,
     data_dir: str,
     folder: str | None = None,
-    size: str = "1 hour",
-    grace: str = "10 minutes",
+    size: str = "1h",
+    grace: str = "10m",
     trigger: str | None = "available_now",
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Hourly score counts per game that accept records up to ``grace`` late
-    (by event time) and then finalize: each window is emitted once, in append
-    mode, when the watermark passes its end; later records for it are dropped."""
+    """Hourly score counts per game that accept late records for ``grace``, then finalize.
+
+    A record counts unless an earlier one of its log partition has an event time at
+    or past the end of the record's window plus ``grace``.  The rule looks at each
+    record by itself, so the counts don't depend on how the log was cut into
+    micro-batches.  All windows are returned; ``final`` tells those that no later
+    record of the partitions seen so far can change.
+    """
     folder = _folder(spark, "windowed_counts_with_grace", folder)
-    stream = read_stream(spark, data_dir, "score_events", max_files_per_trigger).withWatermark("ts", grace)
-    once = stream.dropDuplicatesWithinWatermark(LOG_POSITION)
-    counts = once.groupBy(F.window("ts", size).alias("w"), "product_id").agg(F.count(F.lit(1)).alias("records"))
-    out = counts.select(
-        F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "product_id", "records"
-    )
-    writer = (
-        out.writeStream.outputMode("append")
-        .format("parquet")
-        .option("path", os.path.join(folder, "out"))
-        .option("checkpointLocation", os.path.join(folder, "checkpoint"))
+    size_us, grace_us = micros(size), micros(grace)
+    stream = distinct_positions(read_stream(spark, data_dir, "score_events", max_files_per_trigger))
+    writer = stream.writeStream.foreachBatch(_on_time_counts(folder, size_us, grace_us)).option(
+        "checkpointLocation", os.path.join(folder, "checkpoint")
     )
     _run(writer, trigger)
-    return spark.read.schema("window_start timestamp, window_end timestamp, product_id long, records long").parquet(
-        os.path.join(folder, "out")
+    counts = os.path.join(folder, "counts")
+    counted = spark.read.schema(_COUNTED).parquet(counts) if _exists(spark, counts) else spark.createDataFrame([], _COUNTED)
+    newest = counted.groupBy("topic", "partition").agg(F.max("newest").alias("newest"))
+    passed = newest.agg(F.min("newest")).first()[0]
+    windows = counted.groupBy("window", "product_id").agg(F.sum("records").alias("records")).where("records > 0")
+    end = (F.col("window") + 1) * F.lit(size_us)
+    return windows.select(
+        F.timestamp_micros(F.col("window") * F.lit(size_us)).alias("window_start"),
+        F.timestamp_micros(end).alias("window_end"),
+        "product_id",
+        "records",
+        (end + F.lit(grace_us) <= F.lit(passed).cast("long")).alias("final"),
     )
 
 

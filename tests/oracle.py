@@ -30,7 +30,8 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return round(v + 0.0, 6)
+        # Off the halves of the last digit, which the order of an addition would round either way.
+        return round(v + 1.3e-7, 6)
     if isinstance(v, pd.Timestamp):
         if v is pd.NaT:
             return None

@@ -295,23 +295,45 @@ def test_window_store_fetch_equals_direct(spark, sf001, scratch):
     assert "PartitionFilters" in plan and "product_id" in plan.split("PartitionFilters")[1][:200]
 
 
-def test_p99_exact_when_the_bracket_fails(spark, scratch):
+def test_p99_is_exact_for_any_number_of_bins(spark, scratch):
     import random
 
     rnd = random.Random(3)
     big = [round(rnd.uniform(0, 1000), 3) for _ in range(3000)]
+    low = [-v for v in big[:500]] + [0.0, -0.0, -1e-9]
     rows = [_score(0, i, 60 + i % 3000 * 1.0, 1, 7, v) for i, v in enumerate(big)]
     rows += [_score(1, i, 4000 + i, 1, 8, float(v)) for i, v in enumerate([5, 1, 9])]
+    rows += [_score(2, i, 60 + i, 1, 9, v) for i, v in enumerate(low)]
+    rows += [_score(3, i, 60 + i, 1, None, float("inf") if i else 2.0) for i in range(2)]
     write(spark, scratch, "score_events", rows)
 
     def exact(vals):
         vals = sorted(vals)
         return vals[-(-99 * len(vals) // 100) - 1]
 
-    want = {7: (3000, exact(big)), 8: (3, 9.0)}
-    for kwargs in ({}, {"sort_limit": 10}, {"sort_limit": 10, "accuracy": 5, "margin": 0.0}):
-        got = {r.product_id: (r.n, r.p99) for r in scores.score_p99_hourly(spark, scratch, **kwargs).collect()}
+    want = {7: (3000, exact(big)), 8: (3, 9.0), 9: (503, exact(low)), None: (2, float("inf"))}
+    for bins in (256.0, 0.001, 1e6):
+        got = {r.product_id: (r.n, r.p99) for r in scores.score_p99_hourly(spark, scratch, bins=bins).collect()}
         assert got == want
-    # The coarse sketch really misses the bracket for the large group.
-    approx = scores.score_p99_hourly_approx(spark, scratch, accuracy=5).where("product_id = 7").first().p99
-    assert approx != want[7][1]
+
+
+def test_moving_average_is_linear_in_the_ticks_of_a_symbol(spark, scratch):
+    import time
+
+    from keyline.plans import prices
+    from keyline.sources.logs import SCHEMAS
+
+    # Made-up ticks of one symbol within an hour, 30 milliseconds apart.
+    n = 100_000
+    at = F.timestamp_micros(F.lit(1_770_000_000_000_000) + F.col("id") * 30_000)
+    ticks = spark.range(n).select(
+        F.lit("stock-ticks").alias("topic"), F.lit(0).alias("partition"), F.col("id").alias("offset"), at.alias("timestamp"),
+        F.lit("HOT").alias("symbol"), (F.col("id") % 7).cast("double").alias("price"), at.alias("ts"),
+    )
+    spark.createDataFrame([], SCHEMAS["price_ticks"]).unionByName(ticks).write.parquet(f"{scratch}/price_ticks.parquet")
+    began = time.time()
+    out = prices.price_moving_average(spark, scratch)
+    last = out.orderBy(F.col("offset").desc()).first()
+    assert last.ticks == n and abs(last.avg_price - sum(i % 7 for i in range(n)) / n) < 1e-9
+    # A frame that is added up anew for every tick takes minutes here.
+    assert time.time() - began < 60

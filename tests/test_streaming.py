@@ -96,18 +96,24 @@ def test_drain_reads_everything_then_stops(spark, sf001, scratch):
     assert jobs.drain_available(spark, sf001, folder=folder).count() == got.count()
 
 
-def test_window_grace_finalizes_windows(spark, scratch):
-    land = os.path.join(scratch, "land")
-    folder = os.path.join(scratch, "grace")
-    for i, s in enumerate([1, 100, 2, 3, 200]):
+def test_window_grace_judges_each_record_by_those_before_it(spark, scratch):
+    # Event times in offset order; 2 and 14 come after 100, when their windows have closed.
+    for i, s in enumerate([1, 12, 3, 100, 2, 14, 98, 200]):
         row = ("score-events", 0, i, t(s), i, 1, 7, 1.0, t(s))
-        _land(spark, land, "score_events", [row], i)
-    got = jobs.windowed_counts_with_grace(
-        spark, land, folder=folder, size="10 seconds", grace="5 seconds", max_files_per_trigger=1
-    )
-    counts = {(r.window_start.replace(tzinfo=None) - t(0).replace(tzinfo=None)).total_seconds(): r.records
-              for r in got.collect()}
-    assert counts == {0: 2, 100: 1}
+        _land(spark, scratch, "score_events", [row], i)
+    for files in (1, 3, None):
+        got = jobs.windowed_counts_with_grace(spark, scratch, size="10s", grace="5s", max_files_per_trigger=files)
+        start = t(0).replace(tzinfo=None)
+        counts = {(r.window_start.replace(tzinfo=None) - start).total_seconds(): (r.records, r.final) for r in got.collect()}
+        assert counts == {0: (2, True), 10: (1, True), 90: (1, True), 100: (1, True), 200: (1, False)}
+
+
+def test_window_grace_agrees_with_lateness_labels(spark, sf001):
+    from keyline.plans import scores
+
+    labels = scores.late_score_labels(spark, sf001).where("label != 'too_late'").groupBy("window_start").count()
+    got = jobs.windowed_counts_with_grace(spark, sf001).groupBy("window_start").agg(F.sum("records"))
+    assert sorted(got.collect()) == sorted(labels.collect())
 
 
 def test_leaderboard_stream_store_equals_batch(spark, sf001, scratch):
