@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyline.functions.time import at
 from keyline.operators.offsets import bounds, read_from, resolve_start
 from keyline.plans.common import log, raw_log
+from keyline.session import job_folder
 from keyline.sources.logs import TOPICS, read_table
 
 
@@ -52,16 +55,30 @@ def replay_from_offset(spark: SparkSession, data_dir: str, n: int = 10, on_inval
     return read_from(_scores(spark, data_dir), starts)
 
 
-def beginning_positions(spark: SparkSession, data_dir: str, group_id: str = "replay-tool") -> DataFrame:
-    """New committed positions after a reset to the beginning: each partition's earliest offset."""
-    b = _score_bounds(spark, data_dir)
-    return b.select(F.lit(group_id).alias("group_id"), "topic", "partition", F.col("earliest").alias("offset"))
+def save_positions(starts: DataFrame, store: str, group_id: str) -> None:
+    """Append each partition's ``start`` to the committed positions kept in the folder ``store``."""
+    rows = starts.select(
+        F.lit(group_id).alias("group_id"), "topic", "partition", F.col("start").alias("offset"), F.current_timestamp().alias("committed_at")
+    )
+    rows.write.parquet(f"{store}/consumer_positions-{uuid.uuid4().hex}.parquet")
+
+
+def _seek(spark: SparkSession, data_dir: str, starts: DataFrame, store: str | None, group_id: str) -> DataFrame:
+    """Save ``starts`` as the group's positions, then read from what is saved."""
+    store = store or job_folder(spark, "positions")
+    save_positions(starts, store, group_id)
+    return replay_from_positions(spark, data_dir, group_id, store=store)
+
 
+def replay_from_beginning(
+    spark: SparkSession, data_dir: str, store: str | None = None, group_id: str = "replay-tool"
+) -> DataFrame:
+    """Every retained record, read again from each partition's earliest offset.
 
-def replay_from_beginning(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every retained record, read again from each partition's earliest offset."""
+    The new positions are saved in ``store``, or a new folder, before reading.
+    """
     starts = _score_bounds(spark, data_dir).withColumn("start", F.col("earliest"))
-    return read_from(_scores(spark, data_dir), starts)
+    return _seek(spark, data_dir, starts, store, group_id)
 
 
 def end_positions_at(s: DataFrame, seek_time: str) -> DataFrame:
@@ -73,10 +90,16 @@ def end_positions_at(s: DataFrame, seek_time: str) -> DataFrame:
     )
 
 
-def replay_from_end(spark: SparkSession, data_dir: str, seek_time: str = "2026-02-16 00:00") -> DataFrame:
-    """Only records appended after the seek: the end positions are fixed first, then read from."""
+def replay_from_end(
+    spark: SparkSession,
+    data_dir: str,
+    seek_time: str = "2026-02-16 00:00",
+    store: str | None = None,
+    group_id: str = "replay-tool",
+) -> DataFrame:
+    """Only records appended after the seek: the end positions are saved first, then read from."""
     starts = end_positions_at(raw_log(spark, data_dir, "score_events"), seek_time)
-    return read_from(_scores(spark, data_dir), starts)
+    return _seek(spark, data_dir, starts, store, group_id)
 
 
 def committed(positions: DataFrame) -> DataFrame:
@@ -93,15 +116,16 @@ def committed_positions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def replay_from_positions(
-    spark: SparkSession, data_dir: str, group_id: str = "replay-tool", topic: str = "score-events"
+    spark: SparkSession, data_dir: str, group_id: str = "replay-tool", store: str | None = None
 ) -> DataFrame:
-    """Records from each partition's committed position; missing or invalid → earliest."""
-    pos = committed(read_table(spark, data_dir, "consumer_positions")).where(
-        (F.col("group_id") == group_id) & (F.col("topic") == topic)
-    ).select(F.col("partition").alias("_pp"), F.col("offset").alias("_pos"))
-    b = _score_bounds(spark, data_dir)
-    b = b.join(pos, b.partition == pos._pp, "left").drop("_pp")
-    return read_from(_scores(spark, data_dir), resolve_start(b, F.col("_pos"), "earliest"))
+    """Records from each partition's committed position; missing or invalid → earliest.
+
+    Positions are those in ``store``, by default the data folder itself.
+    """
+    pos = committed(read_table(spark, store or data_dir, "consumer_positions")).where(F.col("group_id") == group_id)
+    pos = pos.select("topic", "partition", F.col("offset").alias("_pos"))
+    starts = _score_bounds(spark, data_dir).join(pos, ["topic", "partition"], "left")
+    return read_from(_scores(spark, data_dir), resolve_start(starts, F.col("_pos"), "earliest"))
 
 
 def log_end_offsets(spark: SparkSession, data_dir: str) -> DataFrame:

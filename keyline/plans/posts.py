@@ -9,6 +9,7 @@ CreatedAt and Id.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,6 +21,7 @@ from keyline.functions.time import MICROS, bucket
 from keyline.operators.records import branch
 from keyline.operators.scans import running
 from keyline.plans.common import ARRIVAL, log
+from keyline.session import job_folder
 
 # Entities the sentiment job reports on, case-sensitive.
 DEFAULT_ENTITIES = ["crypt", "ethereum"]
@@ -108,22 +110,26 @@ def branch_and_translate(
 
 def score_entities(
     posts: DataFrame,
-    entities: Iterable[str] = DEFAULT_ENTITIES,
+    entities: Iterable[str] | Column = DEFAULT_ENTITIES,
     positive: Iterable[str] = POSITIVE_WORDS,
     negative: Iterable[str] = NEGATIVE_WORDS,
 ) -> DataFrame:
-    """One row per post and mentioned allow-listed entity with score, magnitude, salience.
+    """One row per post and mentioned entity with score, magnitude, salience.
 
+    ``entities`` is a list of allowed words, or a column with each post's mentions.
     Written with array functions over each post's words, so it stays a
     stateless projection plus one explode: no shuffle, no Python.
     """
-    ents = F.array(*[F.lit(e) for e in entities])
     pos = F.array(*[F.lit(w) for w in positive])
     neg = F.array(*[F.lit(w) for w in negative])
     words = ascii_words("text")
     p = F.size(F.filter(words, lambda w: F.array_contains(pos, F.lower(w))))
     n = F.size(F.filter(words, lambda w: F.array_contains(neg, F.lower(w))))
-    hits = F.filter(words, lambda w: F.array_contains(ents, w))
+    if isinstance(entities, Column):
+        hits = entities
+    else:
+        allowed = F.array(*[F.lit(e) for e in entities])
+        hits = F.filter(words, lambda w: F.array_contains(allowed, w))
     scored = posts.select(
         "*",
         hits.alias("_hits"),
@@ -159,16 +165,31 @@ def sentiment_records(
 ) -> DataFrame:
     """Entity-sentiment records with a ``refused`` flag for rows missing a required field."""
     merged = branch_and_translate(valid_posts(spark, data_dir), translate)
-    scored = score_entities(merged, entities, positive, negative).select(*SENTIMENT_COLUMNS)
+    scored = score_entities(merged, entities, positive, negative).select(*SENTIMENT_COLUMNS, "value")
     refused = F.lit(False)
     for c in REQUIRED:
         refused = refused | F.col(c).isNull()
     return scored.withColumn("refused", refused)
 
 
-def post_sentiment(spark: SparkSession, data_dir: str, **params) -> DataFrame:
-    """Entity-sentiment records of original posts (refused rows excluded)."""
-    return sentiment_records(spark, data_dir, **params).where(~F.col("refused")).drop("refused")
+def publish_sentiment(spark: SparkSession, data_dir: str, folder: str, **params) -> None:
+    """Write entity-sentiment records to ``crypto-sentiment`` under ``folder``.
+
+    What cannot be published goes to ``quarantine`` with its reason: the dead
+    letters, and posts whose records lack a required field ('refused').
+    """
+    records = sentiment_records(spark, data_dir, **params)
+    records.where(~F.col("refused")).select(*SENTIMENT_COLUMNS).write.parquet(f"{folder}/crypto-sentiment")
+    refused = records.where("refused").select("partition", "offset", F.lit("refused").alias("reason"), F.col("value").alias("raw"))
+    refused = refused.dropDuplicates(["partition", "offset"])
+    post_dead_letters(spark, data_dir).unionByName(refused).write.parquet(f"{folder}/quarantine")
+
+
+def post_sentiment(spark: SparkSession, data_dir: str, folder: str | None = None, **params) -> DataFrame:
+    """Publish the sentiment of original posts and return the published records."""
+    folder = folder or job_folder(spark, "post-sentiment")
+    publish_sentiment(spark, data_dir, folder, **params)
+    return spark.read.parquet(f"{folder}/crypto-sentiment")
 
 
 def translate_posts(
@@ -203,8 +224,9 @@ def entity_sentiment_service(
     ``analyze`` stands for a language-analysis service: it takes the posts
     (partition, offset, id, lang, text) and returns one row per post and
     entity with those scores, for instance through ``mapInPandas`` calling a
-    client in batches.  The default analyzer finds the listed entities
-    case-insensitively (reported in lower case) and scores them with the
+    client in batches.  The default analyzer takes as entities the listed words in
+    any case, tags and user names (``#up``, ``$coin``, ``@user``), and runs of
+    capitalised words; they are reported in lower case and scored with the
     sentiment lexicon.
     """
     posts = valid_posts(spark, data_dir).where(F.col("text").isNotNull()).select(
@@ -212,11 +234,12 @@ def entity_sentiment_service(
     )
     if analyze is not None:
         return analyze(posts)
-    lowered = posts.withColumn("_orig", F.col("text")).withColumn("text", F.lower("text"))
-    scored = score_entities(lowered, [e.lower() for e in entities])
-    return scored.select(
-        "partition", "offset", "id", "entity",
-        F.col("_orig").alias("text"), "sentiment_score", "sentiment_magnitude", "salience",
+    listed = "|".join(re.escape(e) for e in entities)
+    pattern = rf"(?i:\b(?:{listed})\b)|[#$@]\w+|\b[A-Z]\w+(?: [A-Z]\w+)*"
+    found = F.regexp_extract_all("text", F.lit(pattern), F.lit(0))
+    named = F.transform(found, lambda name: F.ltrim(F.lower(name), F.lit("#$@")))
+    return score_entities(posts, named).select(
+        "partition", "offset", "id", "entity", "text", "sentiment_score", "sentiment_magnitude", "salience"
     )
 
 
@@ -267,7 +290,7 @@ def post_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def post_entity_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly post count and mean sentiment per allow-listed entity (by creation time)."""
-    s = post_sentiment(spark, data_dir)
+    s = sentiment_records(spark, data_dir).where(~F.col("refused"))
     hour_ms = MICROS["h"] // 1000
     hour = F.floor(F.col("created_at") / F.lit(hour_ms))
     start = F.timestamp_micros(F.try_multiply(hour, F.lit(hour_ms * 1000)))  # null beyond the years of a timestamp

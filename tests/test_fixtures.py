@@ -337,3 +337,11 @@ def test_moving_average_is_linear_in_the_ticks_of_a_symbol(spark, scratch):
     assert last.ticks == n and abs(last.avg_price - sum(i % 7 for i in range(n)) / n) < 1e-9
     # A frame that is added up anew for every tick takes minutes here.
     assert time.time() - began < 60
+
+
+def test_a_seek_is_saved_and_later_runs_start_from_it(spark, sf0001, scratch):
+    end = sorted(map(str, offsets.replay_from_end(spark, sf0001, store=scratch).collect()))
+    again = offsets.replay_from_positions(spark, sf0001, store=scratch)
+    assert sorted(map(str, again.collect())) == end
+    everything = offsets.replay_from_beginning(spark, sf0001, store=scratch).count()
+    assert len(end) < everything == offsets.replay_from_positions(spark, sf0001, store=scratch).count()
