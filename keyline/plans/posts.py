@@ -178,7 +178,9 @@ def publish_sentiment(spark: SparkSession, data_dir: str, folder: str, **params)
     What cannot be published goes to ``quarantine`` with its reason: the dead
     letters, and posts whose records lack a required field ('refused').
     """
-    records = sentiment_records(spark, data_dir, **params)
+    # Scored once, as both outputs are cut from it.
+    sentiment_records(spark, data_dir, **params).write.parquet(f"{folder}/scored")
+    records = spark.read.parquet(f"{folder}/scored")
     records.where(~F.col("refused")).select(*SENTIMENT_COLUMNS).write.parquet(f"{folder}/crypto-sentiment")
     refused = records.where("refused").select("partition", "offset", F.lit("refused").alias("reason"), F.col("value").alias("raw"))
     refused = refused.dropDuplicates(["partition", "offset"])
