@@ -9,7 +9,8 @@ with few pages use the tree of all hosts together.
 
 Mark-up that states its purpose outweighs the statistics: navigation, footers,
 forms, adverts, notices and comments always go, and the text of an ``article`` or
-``main`` element stays, so pages copied within a host keep their text.
+``main`` element stays, so pages copied within a host keep their text.  A class, id
+or role removes no branch that holds the ``main`` element or all articles of its page.
 
 Null and empty pages, and pages without text, give an empty text.  A url without a
 host belongs to the host ''.  Equal pages of a host count once in its tree, and
@@ -38,7 +39,7 @@ _TOKEN = re.compile(
     r"""|<(/?)([a-zA-Z][a-zA-Z0-9]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[/!?][^>]*>""",
     re.DOTALL | re.IGNORECASE,
 )
-_NAMES = re.compile(r"""\b(class|id|role|hidden)\b(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""", re.IGNORECASE)
+_ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
 _BLOCKS = frozenset(
     "address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 head header"
     " hr html li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
@@ -46,9 +47,12 @@ _BLOCKS = frozenset(
 #: Elements that a new one of the same kind, or for ``p`` any block, closes.
 _CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _NOISE_TAGS = frozenset(("aside", "dialog", "fieldset", "footer", "form", "head", "menu", "nav"))
-_NOISE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|dialog|disqus|footer|hidden|menu|modal"
-    r"|nav|navbar|navigation|newsletter|notice|popup|promo\w*|related|respond|search|share|sharing|sidebar|social|sponsor\w*|subscribe|widget)(?:$|[\s_-])",
+#: Whole names of noise, also with a word for the part of the page before or after them: ``site-footer``, but not ``has-sidebar``.
+_NOISE_NAME = re.compile(
+    r"(?:(?:site|page|main|post|entry|article|global|primary|secondary|top|bottom)[_-])?"
+    r"(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|dialog|disqus|footer|hidden|menu|modal"
+    r"|nav|navbar|navigation|newsletter|notice|popup|promo\w*|related|respond|search|share|sharing|sidebar|social|sponsor\w*|subscribe|widget)"
+    r"(?:[_-](?:area|banner|bar|body|box|buttons?|container|form|icons?|links?|list|menu|notice|posts?|section|slot|widget|wrap|wrapper))*",
     re.IGNORECASE,
 )
 
@@ -58,18 +62,32 @@ _HOST = r"^[a-zA-Z][a-zA-Z0-9+.-]*://(?:[^/@]*@)?([^/:?#]*)"
 Block = tuple[str, int, str]
 
 
+def _names(attributes: str) -> list[str]:
+    """Classes, id and role of an element, and ``hidden`` if it has that attribute."""
+    names: list[str] = []
+    for name, *values in _ATTRIBUTE.findall(attributes):
+        name = name.lower()
+        if name in ("class", "id", "role"):
+            names += "".join(values).split()
+        elif name == "hidden":
+            names.append(name)
+    return names
+
+
 def page_blocks(html: str) -> list[Block]:
     """Blocks of text in page order."""
-    blocks: list[Block] = []
-    # Open elements: tag, path and what the mark-up says.
-    stack: list[tuple[str, str, int]] = [("", "", 1)]
+    blocks: list[tuple[str, int, str, tuple[int, ...]]] = []
+    # Open elements: tag, path, what the mark-up says, and the branches around them that only a name makes noise.
+    stack: list[tuple[str, str, int, tuple[int, ...]]] = [("", "", 1, ())]
     text: list[str] = []
+    # Such branches are numbered; some hold the main element or an article that is in no other article.
+    branches, with_main, with_article, free_article = 0, set(), set(), False
 
     def close() -> None:
         words = " ".join(unescape("".join(text)).split())
         text.clear()
         if words:
-            blocks.append((stack[-1][1], stack[-1][2], words))
+            blocks.append((stack[-1][1], stack[-1][2], words, stack[-1][3]))
 
     end = 0
     for token in _TOKEN.finditer(html):
@@ -95,17 +113,28 @@ def page_blocks(html: str) -> list[Block]:
             stack.pop()
         if tag == "hr":
             continue
-        _, path, role = stack[-1]
-        names = " ".join(a or b or c or name for name, a, b, c in _NAMES.findall(token[4])) if token[4] else ""
+        _, path, role, within = stack[-1]
+        names = _names(token[4]) if token[4] else ()
         if role:
-            if tag in _NOISE_TAGS or (tag == "header" and role == 1) or (names and tag not in ("html", "body") and _NOISE_NAMES.search(names)):
+            if tag not in ("html", "body") and any(map(_NOISE_NAME.fullmatch, names)):
+                branches += 1
+                within = (*within, branches)
+            if tag in _NOISE_TAGS or (tag == "header" and role == 1):
                 role = 0
-            elif tag in ("article", "main"):
+            elif tag == "main":
+                role = 2
+                with_main.update(within)
+            elif tag == "article":
                 role = 2
-        stack.append((tag, f"{path}/{tag}.{names}" if names else f"{path}/{tag}", role))
+                if all(opened[0] != "article" for opened in stack):
+                    with_article.update(within)
+                    free_article |= not within
+        stack.append((tag, f"{path}/{tag}.{' '.join(names)}" if names else f"{path}/{tag}", role, within))
     text.append(html[end:])
     close()
-    return blocks
+    # Comments and teasers are often articles too, so those in named branches count only if no article stands outside.
+    kept = with_main if free_article else with_main | with_article
+    return [(path, role if kept.issuperset(within) else 0, words) for path, role, words, within in blocks]
 
 
 def _importance(shown: DataFrame, keys: list[str]) -> DataFrame:

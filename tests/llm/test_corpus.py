@@ -6,6 +6,7 @@ import os
 import re
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -129,6 +130,24 @@ def test_main_text_of_articles(spark):
     assert ordered((row.page_id, row.text) for row in found) == ordered([(1, text), (1, text), (2, ""), (3, ""), (None, "open < text")])
 
 
+@pytest.mark.parametrize(
+    ("page", "text"),
+    [
+        ("<div class='content has-sidebar'><p>Text</div>", "Text"),
+        ("<div class=no-sidebar><article><p>Text</article></div>", "Text"),
+        ("<article class='post hidden-print'>Text</article>", "Text"),
+        ("<div style='overflow:hidden' data-role='menu' title='class=ad'>Text</div>", "Text"),
+        ("<div class='widget'><h1>Head</h1><article>Text<div class=share>Send</div></article><nav>Home</nav></div><div class=widget>Links</div>", "Head\nText"),
+        ("<main><h1>Head</h1><div class=promo><article>Text<div class=comments><article>First!</article></div></article></div></main>", "Head\nText"),
+        ("<article class=notice>Text</article>", "Text"),
+        ("<article>Text</article><div id=comments class='comments-area'><article class=comment-body>First!</article></div>", "Text"),
+        ("<p>Text</p><div hidden>No</div><div class='site-footer'>No</div><div CLASS='box ad'>No</div><div role=navigation>No</div>", "Text"),
+    ],
+)
+def test_names_of_wrappers_keep_the_main_text(page, text):
+    assert "\n".join(words for _, role, words in site_style.page_blocks(page) if role) == text
+
+
 def test_style_tree_finds_presentation_without_markup(spark):
     page = "<div class=a><span>{}</span></div><div class=b>text number {}</div><div class=c>All rights</div>"
     pages = [(i, f"https://Site.example:80/{i}", page.format("Menu" if i % 2 else "Links", i)) for i in range(40)]
