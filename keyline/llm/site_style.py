@@ -4,8 +4,9 @@ The pages of a host are merged into one tree whose nodes are the paths of block
 elements, with tag and class.  A node that shows the same few texts on page after
 page is presentation, one whose texts differ is content.  Its importance is one
 minus the mean entropy of its texts over the pages: 0 if all pages share them, 1 if
-each text stands on one page alone.  Branches of low importance are removed.  Hosts
-with few pages use the tree of all hosts together.
+each text stands on one page alone.  Branches of low importance are removed, from two
+different pages of a host on.  The tree of all hosts together adds the texts that many
+hosts share in a branch of low importance, so they also go from a host's only page.
 
 Mark-up that states its purpose outweighs the statistics: navigation, footers,
 forms, adverts, notices and comments always go, and the text of an ``article`` or
@@ -25,14 +26,16 @@ from html import unescape
 from itertools import accumulate
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyline.llm.arrow_text import slices
 from keyline.session import job_folder
 
-#: Branches of less importance are removed; hosts with fewer pages use the tree of all hosts.
-LEAST_IMPORTANCE, LEAST_PAGES = 0.5, 30
+#: Branches of less importance are removed.
+LEAST_IMPORTANCE = 0.5
+#: A page without article whose own texts are a smaller part of it is a copy, and tells nothing about what its host repeats.
+OWN_PART = 0.1
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|$)|<(script|style|noscript|template|textarea|select|svg|iframe|object|title)\b.*?(?:</\1\s*>|$)"
@@ -137,24 +140,47 @@ def page_blocks(html: str) -> list[Block]:
     return [(path, role if kept.issuperset(within) else 0, words) for path, role, words, within in blocks]
 
 
-def _importance(shown: DataFrame, keys: list[str]) -> DataFrame:
-    """Number of pages and importance of each node, from a row for each text that a page shows in it."""
+def _key(block: Column) -> Column:
+    """Stands for a text and its node; numbers in names are left out, as they often count the pages."""
+    return F.xxhash64(F.translate(block["node"], "0123456789", ""), block["text"])
+
+
+def _different_pages(blocks: DataFrame) -> DataFrame:
+    """Hosts and blocks of pages, equal pages once; only blocks that mark-up leaves open have their ``node``."""
+    seen = F.transform(
+        "blocks",
+        lambda block: F.struct(F.when(block["role"] == 1, block["node"]).alias("node"), _key(block).alias("text"), F.length(block["text"]).alias("size")),
+    )
+    return blocks.select("host", seen.alias("blocks")).where("size(blocks) > 0").distinct()
+
+
+def _unimportant_nodes(shown: DataFrame, keys: list[str], least_importance: float) -> DataFrame:
+    """Nodes of low importance, from a row for each text that a page shows in a node."""
     texts = shown.groupBy(*keys, "node", "text").count()
     nodes = texts.groupBy(*keys, "node").agg(F.sum("count").alias("total"), F.sum(F.col("count") * F.log("count")).alias("common"))
     entropy = F.when(F.col("total") > 1, F.col("common") / F.col("total") / F.log("total")).otherwise(0.0)
-    return nodes.select(*keys, "node", "total", (1 - entropy).alias("importance"))
+    return nodes.where(1 - entropy < least_importance).select(*keys, "node")
 
 
-def _unimportant(blocks: DataFrame, least_importance: float, least_pages: int) -> DataFrame:
-    """Hosts with the list ``low`` of their nodes of low importance, among those that mark-up leaves open."""
-    undecided = F.filter("blocks", lambda block: block["role"] == 1)
-    pages = blocks.select("host", undecided.alias("blocks")).where("size(blocks) > 0").distinct()
-    shown = pages.select("host", F.explode(F.array_distinct("blocks")).alias("block")).select("host", "block.node", F.sha2("block.text", 256).alias("text"))
-    own = _importance(shown, ["host"])
-    everywhere = _importance(shown, []).select("node", F.col("importance").alias("common_importance"))
-    judged = own.join(everywhere, "node")
-    importance = F.when(F.col("total") >= least_pages, F.col("importance")).otherwise(F.col("common_importance"))
-    return judged.where(importance < least_importance).groupBy("host").agg(F.collect_set("node").alias("low"))
+def _presentation(pages: DataFrame, least_importance: float) -> DataFrame:
+    """Hosts with the list ``low`` of their nodes of low importance, and the list ``shared`` of texts that many hosts show in such nodes."""
+    is_open = F.filter("blocks", lambda block: block["node"].isNotNull())
+    has_article = F.exists("blocks", lambda block: block["node"].isNull())
+    shown = pages.select("host", F.xxhash64("blocks").alias("page"), has_article.alias("has_article"), F.explode(F.array_distinct(is_open)).alias("block"))
+    shown = shown.select("host", "page", "has_article", "block.*")
+
+    counted = shown.join(shown.groupBy("host", "node", "text").agg(F.count("*").alias("pages")), ["host", "node", "text"])
+    own = F.sum(F.when(F.col("pages") == 1, F.col("size")).otherwise(0))
+    telling = counted.groupBy("host", "page").agg((F.max("has_article") | (own >= OWN_PART * F.sum("size"))).alias("telling")).where("telling")
+    low = _unimportant_nodes(shown.join(telling, ["host", "page"]), ["host"], least_importance)
+
+    on_hosts = shown.select("host", "node", "text").distinct()
+    hosts = on_hosts.select("host", "node").distinct().groupBy("node").agg(F.count("*").alias("hosts"))
+    sharing = on_hosts.groupBy("node", "text").agg(F.count("*").alias("sharing")).where("sharing > 1")
+    many = 1 - F.log("sharing") / F.log("hosts") < least_importance
+    shared = sharing.join(hosts, "node").where(many).join(_unimportant_nodes(shown, [], least_importance), "node").select("node", "text")
+    shared = on_hosts.join(shared, ["node", "text"]).groupBy("host").agg(F.collect_set("text").alias("shared"))
+    return low.groupBy("host").agg(F.collect_set("node").alias("low")).join(shared, "host", "full")
 
 
 def extract_main_text(
@@ -163,7 +189,6 @@ def extract_main_text(
     url_column: str = "url",
     html_column: str = "html",
     least_importance: float = LEAST_IMPORTANCE,
-    least_pages: int = LEAST_PAGES,
     trust_markup: bool = True,
 ) -> DataFrame:
     """One row per page: ``page_id``, ``url`` and ``text``, its blocks joined by line feeds.
@@ -195,9 +220,13 @@ def extract_main_text(
     host = F.coalesce(F.lower(F.regexp_extract("url", _HOST, 1)), F.lit(""))
     picked.mapInArrow(parse, schema).withColumn("host", host).write.parquet(f"{folder}/blocks")
     blocks = spark.read.parquet(f"{folder}/blocks")
-    _unimportant(blocks, least_importance, least_pages).write.parquet(f"{folder}/unimportant")
-
-    judged = blocks.join(spark.read.parquet(f"{folder}/unimportant"), "host", "left")
-    low = F.coalesce("low", F.array().cast("array<string>"))
-    kept = F.filter("blocks", lambda block: (block["role"] == 2) | ~F.array_contains(low, block["node"]))
+    _different_pages(blocks).write.parquet(f"{folder}/pages")
+    _presentation(spark.read.parquet(f"{folder}/pages"), least_importance).write.parquet(f"{folder}/presentation")
+
+    judged = blocks.join(spark.read.parquet(f"{folder}/presentation"), "host", "left")
+    low, shared = F.coalesce("low", F.array().cast("array<string>")), F.coalesce("shared", F.array().cast("array<long>"))
+    kept = F.filter(
+        "blocks",
+        lambda block: (block["role"] == 2) | (~F.array_contains(low, block["node"]) & ((F.size(shared) == 0) | ~F.array_contains(shared, _key(block)))),
+    )
     return judged.select("page_id", "url", F.array_join(kept["text"], "\n").alias("text"))

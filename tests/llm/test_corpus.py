@@ -156,6 +156,17 @@ def test_style_tree_finds_presentation_without_markup(spark):
     assert {row.page_id: row.text for row in site_style.extract_main_text(frame).collect()} == {i: f"text number {i}" for i, *_ in pages}
 
 
+def test_footers_of_small_sites_go_however_many_sites_there_are(spark):
+    page = "<div class=text>text number {} of site {}</div><div class=end>Made by {}</div>"
+    pages = [(10 * site + i, f"http://{site}.example/{i}", page.format(i, site, site)) for site in range(30) for i in range(2)]
+    copy = "<div class=date>{}</div><div class=text>A text that two addresses of a site show with another date</div>"
+    pages += [(1000 + i, f"http://copies.example/{i}", copy.format(i)) for i in range(2)]
+    frame = spark.createDataFrame(pages, "page_id long, url string, html string")
+    found = {row.page_id: row.text for row in site_style.extract_main_text(frame).collect()}
+    assert all(found[10 * site + i] == f"text number {i} of site {site}" for site in range(30) for i in range(2))
+    assert all(found[1000 + i].endswith("with another date") for i in range(2))
+
+
 def test_pipeline_keeps_clean_documents(spark, sf0001):
     if not os.environ.get("TOKENIZER_DIR"):
         return
