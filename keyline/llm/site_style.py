@@ -9,9 +9,10 @@ different pages of a host on.  The tree of all hosts together adds the texts tha
 hosts share in a branch of low importance, so they also go from a host's only page.
 
 Mark-up that states its purpose outweighs the statistics: navigation, footers,
-forms, adverts, notices and comments always go, and the text of an ``article`` or
-``main`` element stays, so pages copied within a host keep their text.  A class, id
-or role removes no branch that holds the ``main`` element or all articles of its page.
+forms, adverts, notices and comments always go.  A class, id or role removes no branch
+that holds the ``main`` element or all articles of its page.  In an ``article`` or
+``main`` element a text only goes if it recurs on more than half of the host's articles,
+not counting those that mostly consist of such texts: they are copies, which keep theirs.
 
 Null and empty pages, and pages without text, give an empty text.  A url without a
 host belongs to the host ''.  Equal pages of a host count once in its tree, and
@@ -162,8 +163,28 @@ def _unimportant_nodes(shown: DataFrame, keys: list[str], least_importance: floa
     return nodes.where(1 - entropy < least_importance).select(*keys, "node")
 
 
+def _on_most(articles: DataFrame) -> DataFrame:
+    """Hosts and texts that stand in more than half of the host's articles, and one more, as two articles may share a text by chance."""
+    totals = articles.groupBy("host").agg(F.count("*").alias("articles"))
+    texts = articles.select("host", F.explode(F.array_distinct("blocks.text")).alias("text")).groupBy("host", "text").agg(F.count("*").alias("shown"))
+    return texts.join(totals, "host").where("2 * shown > articles + 2").select("host", "text")
+
+
+def _repeated_in_articles(pages: DataFrame) -> DataFrame:
+    """Hosts and texts that recur in articles which otherwise differ."""
+    in_article = F.transform(F.filter("blocks", lambda block: block["node"].isNull()), lambda block: F.struct(block["text"].alias("text"), block["size"].alias("size")))
+    articles = pages.select("host", in_article.alias("blocks")).where("size(blocks) > 0").distinct()
+    frequent = _on_most(articles)
+    met = articles.join(frequent.groupBy("host").agg(F.collect_set("text").alias("frequent")), "host")
+    own = F.aggregate("blocks", F.lit(0), lambda size, block: size + F.when(F.array_contains("frequent", block["text"]), -block["size"]).otherwise(block["size"]))
+    return _on_most(met.where(own > 0)).join(frequent, ["host", "text"])
+
+
 def _presentation(pages: DataFrame, least_importance: float) -> DataFrame:
-    """Hosts with the list ``low`` of their nodes of low importance, and the list ``shared`` of texts that many hosts show in such nodes."""
+    """Hosts with the list ``low`` of their nodes of low importance, and the list ``shared`` of texts that go wherever the host shows them.
+
+    These are texts that many hosts show in nodes of low importance, and those that recur in articles.
+    """
     is_open = F.filter("blocks", lambda block: block["node"].isNotNull())
     has_article = F.exists("blocks", lambda block: block["node"].isNull())
     shown = pages.select("host", F.xxhash64("blocks").alias("page"), has_article.alias("has_article"), F.explode(F.array_distinct(is_open)).alias("block"))
@@ -179,7 +200,7 @@ def _presentation(pages: DataFrame, least_importance: float) -> DataFrame:
     sharing = on_hosts.groupBy("node", "text").agg(F.count("*").alias("sharing")).where("sharing > 1")
     many = 1 - F.log("sharing") / F.log("hosts") < least_importance
     shared = sharing.join(hosts, "node").where(many).join(_unimportant_nodes(shown, [], least_importance), "node").select("node", "text")
-    shared = on_hosts.join(shared, ["node", "text"]).groupBy("host").agg(F.collect_set("text").alias("shared"))
+    shared = on_hosts.join(shared, ["node", "text"]).select("host", "text").union(_repeated_in_articles(pages)).groupBy("host").agg(F.collect_set("text").alias("shared"))
     return low.groupBy("host").agg(F.collect_set("node").alias("low")).join(shared, "host", "full")
 
 
@@ -227,6 +248,6 @@ def extract_main_text(
     low, shared = F.coalesce("low", F.array().cast("array<string>")), F.coalesce("shared", F.array().cast("array<long>"))
     kept = F.filter(
         "blocks",
-        lambda block: (block["role"] == 2) | (~F.array_contains(low, block["node"]) & ((F.size(shared) == 0) | ~F.array_contains(shared, _key(block)))),
+        lambda block: ((block["role"] == 2) | ~F.array_contains(low, block["node"])) & ((F.size(shared) == 0) | ~F.array_contains(shared, _key(block))),
     )
     return judged.select("page_id", "url", F.array_join(kept["text"], "\n").alias("text"))

@@ -156,6 +156,21 @@ def test_style_tree_finds_presentation_without_markup(spark):
     assert {row.page_id: row.text for row in site_style.extract_main_text(frame).collect()} == {i: f"text number {i}" for i, *_ in pages}
 
 
+def test_notices_repeated_in_articles_go_and_copied_articles_stay(spark):
+    page = "<article id=post-{0}><p>The text of article {0}, which is longer than the notice.</p>{1}<p>Follow us for more</p></article>"
+    quote = "<p>A quotation</p>"
+    pages = [(i, page.format(i, quote if i % 3 == 0 else "")) for i in range(12)]
+    paragraphs = [f"Paragraph {i} of a text that stands at many addresses." for i in range(8)]
+    # Each copy has another word in one paragraph.
+    for i in range(16):
+        edited = [text.replace("many", f"{i} other") if j == i % 8 else text for j, text in enumerate(paragraphs)]
+        pages.append((100 + i, f"<article id=post-{100 + i}><p>{'<p>'.join(edited)}<p>Follow us for more</article>"))
+    frame = spark.createDataFrame([(i, "http://a.example/", html) for i, html in pages], "page_id long, url string, html string")
+    found = {row.page_id: row.text.split("\n") for row in site_style.extract_main_text(frame).collect()}
+    assert all(found[i] == [f"The text of article {i}, which is longer than the notice.", *["A quotation"] * (i % 3 == 0)] for i in range(12))
+    assert all(len(found[100 + i]) == 8 for i in range(16))
+
+
 def test_footers_of_small_sites_go_however_many_sites_there_are(spark):
     page = "<div class=text>text number {} of site {}</div><div class=end>Made by {}</div>"
     pages = [(10 * site + i, f"http://{site}.example/{i}", page.format(i, site, site)) for site in range(30) for i in range(2)]
