@@ -155,6 +155,20 @@ def test_personal_bests_stream_equals_batch(spark, sf001, scratch):
     assert sorted(got.collect()) == sorted(scores.personal_bests(spark, sf001).collect())
 
 
+def test_personal_bests_of_one_player_over_batches(spark, scratch):
+    from keyline.plans import scores
+    from keyline.streaming import stateful
+
+    # Made-up scores; one is not a number, which sorts above all numbers.
+    values = [5.0, 3.0, 7.0, 7.0, None, 9.0, 8.0, 10.0, float("nan"), 11.0]
+    rows = [("score-events", 0, i, t(i * 40_000), i, 1, 7 if i % 4 else None, value, t(i * 40_000)) for i, value in enumerate(values)]
+    folder = os.path.join(scratch, "pb")
+    for i, chunk in enumerate((rows[:4], rows[4:7], rows[7:])):
+        _land(spark, scratch, "score_events", chunk, i)
+        got = stateful.personal_bests_stream(spark, scratch, folder=folder)
+    assert sorted(map(str, got.collect())) == sorted(map(str, scores.personal_bests(spark, scratch).collect()))
+
+
 def test_interval_join_stream_equals_batch(spark, sf001, scratch):
     from keyline.plans import launches
     from keyline.streaming import stateful
