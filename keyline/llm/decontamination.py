@@ -7,7 +7,8 @@ documents against it, and hits are verified by comparing the words themselves.
 
 A benchmark too large to broadcast is joined by shuffling windows instead, with
 the same result.  Null and empty texts have no words and no hits.  Items with
-equal ids count once.  Repeated document rows get equal results, and other
+equal ids count once.  Items without an id are searched too, but add nothing to the
+lists of ids.  Repeated document rows get equal results, and other
 columns play no part.
 """
 
@@ -58,8 +59,8 @@ class Words:
 class WindowSet:
     """Benchmark windows by hash, for scanning words."""
 
-    def __init__(self, items: list[tuple[str, str]], length: int):
-        self.items: dict[tuple[int, bytes], list[str]] = defaultdict(list)
+    def __init__(self, items: list[tuple[str | None, str]], length: int):
+        self.items: dict[tuple[int, bytes], list[str | None]] = defaultdict(list)
         words = Words(pa.array([text for _, text in items], pa.string()))
         hashes, keys = words.hashes(), defaultdict(set)
         for (name, _), begin, end in zip(items, words.first, words.first[1:], strict=False):
@@ -71,7 +72,7 @@ class WindowSet:
                 keys[int(size)].add(int(hashes.raw(np.array([at]), np.array([at + size]))[0]))
         self.keys = {size: np.array(sorted(found), np.uint64) for size, found in keys.items()}
 
-    def hits(self, words: Words) -> Iterator[tuple[int, int, list[str]]]:
+    def hits(self, words: Words) -> Iterator[tuple[int, int, list[str | None]]]:
         """First word, number of words and items of every window that the benchmark has too."""
         hashes = words.hashes()
         for size, keys in self.keys.items():
@@ -84,22 +85,22 @@ class WindowSet:
                     yield place, size, items
 
 
-def _summary(words: Words, hits: Iterator[tuple[int, int, list[str]]]) -> list[pa.Array]:
+def _summary(words: Words, hits: Iterator[tuple[int, int, list[str | None]]]) -> list[pa.Array]:
     """Numbers of words and of hit words, and the items, of each text."""
     covered, items = np.zeros(len(words.starts), bool), [set() for _ in words.counts]
     for at, size, names in hits:
         covered[at : at + size] = True
         items[np.searchsorted(words.first, at, side="right") - 1].update(names)
-    columns = words.counts, per_text(covered, words.first), [sorted(names) for names in items]
+    columns = words.counts, per_text(covered, words.first), [sorted(names - {None}) for names in items]
     return [pa.array(values, field.type) for values, field in zip(columns, _FIELDS, strict=True)]
 
 
 def _searched(docs: DataFrame, benchmark: DataFrame, text: str, length: int, most: int, finish: Callable, schema) -> DataFrame:
     """Apply ``finish(batch, found)`` to slices of ``docs`` with the three found columns of each text."""
     spark = docs.sparkSession
-    items = benchmark.select(F.col("item_id").cast("string"), F.coalesce("text", F.lit(""))).where("item_id is not null")
+    items = benchmark.select(F.col("item_id").cast("string"), F.coalesce("text", F.lit("")))
     items = items.toDF("item_id", "text")
-    size = items.agg(F.sum(F.octet_length("text") + F.length("item_id"))).first()[0] or 0
+    size = items.agg(F.sum(F.octet_length("text") + F.coalesce(F.length("item_id"), F.lit(0)))).first()[0] or 0
     if size <= most:
         windows = spark.sparkContext.broadcast(WindowSet([tuple(row) for row in items.collect()], length))
 

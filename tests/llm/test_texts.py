@@ -110,13 +110,13 @@ def contamination_of(texts, items):
     for name, text in items:
         words = split(text or "")
         size = min(10, len(words))
-        for i in range(len(words) - size + 1) if size and name is not None else ():
-            windows.setdefault(tuple(words[i : i + size]), set()).add(str(name))
+        for i in range(len(words) - size + 1) if size else ():
+            windows.setdefault(tuple(words[i : i + size]), set()).update([] if name is None else [str(name)])
     for key, text in texts:
         words, hit, names = split(text), set(), set()
         for size in {len(window) for window in windows}:
             for i in range(len(words) - size + 1):
-                if found := windows.get(tuple(words[i : i + size])):
+                if (found := windows.get(tuple(words[i : i + size]))) is not None:
                     names |= found
                     hit |= set(range(i, i + size))
         yield key, len(words), len(hit), sorted(names)
