@@ -28,11 +28,11 @@ from keyline.llm.arrow_text import slices
 from keyline.llm.chunks import ChunkTable, library_tokenizer
 from keyline.session import job_folder
 
-#: Ids of a shard (one longer document makes a shard of its own), rounds of replacement, and places that a pair needs for a rule.
-SHARD_IDS, ROUNDS, LEAST_PLACES = 1 << 20, 5, 16
+#: Ids of a shard (one longer document makes a shard of its own), and places that a pair needs for a rule.
+SHARD_IDS, LEAST_PLACES = 1 << 20, 16
 #: Symbols stay within 16 bits as long as the vocabulary does.
 _NARROW = 1 << 16
-#: Pairs are counted by a hash of so many bits; tables of this size stay in the cache.
+#: Rules are found by a hash of so many bits; tables of this size stay in the cache.
 _SLOT_BITS = 18
 
 _SHARD = "part int, number int, vocabulary int, width int, doc_ids binary, sizes binary, rounds binary, rules binary, symbols binary, n_ids long"
@@ -52,19 +52,23 @@ class RePair:
     symbols: np.ndarray
 
     @classmethod
-    def compress(cls, ids: np.ndarray, vocabulary: int, border: int, rounds: int = ROUNDS, least: int = LEAST_PLACES) -> RePair:
-        """Compress ids below ``vocabulary``; no rule holds ``border``, so it always stays a symbol."""
+    def compress(cls, ids: np.ndarray, vocabulary: int, border: int, least: int = LEAST_PLACES) -> RePair:
+        """Compress ids below ``vocabulary``; no rule holds ``border``, so it always stays a symbol.
+
+        Ends when no pair has ``least`` places or no symbols are left.
+        """
         symbols, rules, ends = ids.astype(np.uint32), [], []
         room = _NARROW - vocabulary if vocabulary < _NARROW - 1024 else 1 << 20
-        for left in range(rounds, 0, -1):
+        while len(rules) < room:
             codes = (symbols[:-1].astype(np.uint64) << np.uint64(32)) | symbols[1:]
-            slots = ((codes * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - _SLOT_BITS)).astype(np.int64)
-            pairs = cls._frequent(codes, slots, border, least, (room - len(rules)) // left)
+            slots = cls._slots(codes)
+            # Half of the free symbols at most, so that later rounds can join what this one makes.
+            pairs = cls._frequent(codes, border, least, (room - len(rules) + 1) // 2)
             if not pairs:
                 break
             rule_codes = np.array([a << 32 | b for a, b in pairs], np.uint64)
             rule_of = np.full(1 << _SLOT_BITS, len(pairs), np.int64)
-            rule_of[((rule_codes * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - _SLOT_BITS)).astype(np.int64)] = np.arange(len(pairs))
+            rule_of[cls._slots(rule_codes)] = np.arange(len(pairs))
             rule = rule_of[slots]
             places = np.flatnonzero(np.append(rule_codes, 0)[rule] == codes)
             places = places[rule[places] < len(pairs)]
@@ -77,19 +81,26 @@ class RePair:
         return cls(vocabulary, np.array(ends, np.uint32), np.array(rules, np.uint32).reshape(-1, 2), symbols)
 
     @staticmethod
-    def _frequent(codes: np.ndarray, slots: np.ndarray, border: int, least: int, most: int) -> list[tuple[int, int]]:
-        """The most frequent pairs of which no two can overlap, at most one for each slot that pairs are hashed to."""
-        counts = np.bincount(slots, minlength=1 << _SLOT_BITS)
-        shown = np.zeros(1 << _SLOT_BITS, np.uint64)
-        shown[slots] = codes
-        best = np.flatnonzero(counts >= least)
-        best = best[np.argsort(-counts[best], kind="stable")][: 3 * most]
-        lefts, rights, chosen = {border}, {border}, []
-        for code in shown[best].tolist():
+    def _slots(codes: np.ndarray) -> np.ndarray:
+        return ((codes * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - _SLOT_BITS)).astype(np.int64)
+
+    @classmethod
+    def _frequent(cls, codes: np.ndarray, border: int, least: int, most: int) -> list[tuple[int, int]]:
+        """The most frequent pairs of which no two can overlap or share a slot; the others' turn comes in later rounds."""
+        ordered = np.sort(codes)
+        starts = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1])) if len(ordered) else np.zeros(0, np.int64)
+        counts = np.diff(np.append(starts, len(ordered)))
+        found, counts = ordered[starts[counts >= least]], counts[counts >= least]
+        lefts, rights = found >> np.uint64(32), found & np.uint64(0xFFFFFFFF)
+        usable = (lefts != rights) & (lefts != border) & (rights != border)
+        found = found[usable][np.argsort(-counts[usable], kind="stable")][: 3 * most]
+        lefts, rights, taken, chosen = set(), set(), set(), []
+        for code, slot in zip(found.tolist(), cls._slots(found).tolist(), strict=True):
             a, b = code >> 32, code & 0xFFFFFFFF
-            if len(chosen) < most and a != b and a not in rights and b not in lefts:
+            if len(chosen) < most and a not in rights and b not in lefts and slot not in taken:
                 lefts.add(a)
                 rights.add(b)
+                taken.add(slot)
                 chosen.append((a, b))
         return chosen
 

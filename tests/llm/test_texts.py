@@ -104,6 +104,15 @@ def test_re_pair_decodes_any_range():
         assert (packed.ids(start, stop) == ids[start:stop]).all()
 
 
+def test_re_pair_joins_long_copied_passages():
+    rng = np.random.default_rng(2)
+    passage = rng.permutation(np.arange(1, 1001))
+    ids = np.concatenate([np.append(passage, rng.integers(1, 5000, 20)) for _ in range(200)]).astype(np.uint32)
+    packed = token_shards.RePair.compress(ids, 5000, 0)
+    assert packed.lengths.max() >= 500
+    assert (packed.expand(packed.symbols) == ids).all()
+
+
 def contamination_of(texts, items):
     split = lambda text: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lower(text))
     windows: dict[tuple, set[str]] = {}
