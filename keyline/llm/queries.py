@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyline.llm import byte_bpe, decontamination, licenses, repeats, repetition, simhash, site_style, token_counts, token_shards, toxicity
+from keyline.llm import byte_bpe, common_lines, decontamination, licenses, repeats, repetition, simhash, site_style, token_counts, token_shards, toxicity
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -94,3 +94,9 @@ def token_shard_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = token_shards.write_shards(_table(spark, data_dir, "documents"), _tokenizer("byte_bpe_50k.json"))
     ids = token_shards.read_shards(spark, folder)
     return ids.select("doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def common_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the lines that ten or more documents have."""
+    cut = common_lines.drop_common_lines(_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return cut.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
