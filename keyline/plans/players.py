@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from keyline.functions.time import MICROS, at, bucket
 from keyline.operators.tables import change_feed, compact, snapshot
-from keyline.plans.common import ARRIVAL, log, raw_log
+from keyline.plans.common import ARRIVAL, arrival, log, raw_log
 
 
 def player_snapshot(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
@@ -18,6 +18,23 @@ def player_snapshot(spark: SparkSession, data_dir: str, as_of: str | None = None
     return snap.select(F.col("_key").alias("id"), "name", F.col("timestamp").alias("updated_at"))
 
 
+def table_changes_between(
+    spark: SparkSession, data_dir: str, start: str = "2026-02-09 00:00", end: str = "2026-02-23 00:00"
+) -> DataFrame:
+    """What turns the player table of time ``start`` into that of ``end``: op, old and new name per id that differs.
+
+    The log is read once: each id's latest name up to either time is a partial aggregate.
+    """
+    times = {"old": at(start), "new": at(end)}
+    rows = raw_log(spark, data_dir, "player_changes", where=F.col("timestamp") <= F.greatest(*times.values()))
+    latest = rows.groupBy("id").agg(
+        *[F.max_by("name", F.when(F.col("timestamp") <= time, arrival())).alias(f"{side}_name") for side, time in times.items()]
+    )
+    old, new = F.col("old_name"), F.col("new_name")
+    op = F.when(old.isNull(), "insert").when(new.isNull(), "delete").otherwise("update")
+    return latest.where(~old.eqNullSafe(new)).select("id", op.alias("op"), "old_name", "new_name")
+
+
 def player_changes_feed(spark: SparkSession, data_dir: str, bucket_us: int = MICROS["d"]) -> DataFrame:
     """The player changelog as insert / update / delete events with old and new names."""
     changes = log(spark, data_dir, "player_changes")
@@ -67,6 +84,17 @@ l AS (SELECT id, arg_max_null({'name': name, 't': timestamp}, (timestamp, partit
 SELECT id, r.name AS name, r.t AS updated_at FROM l WHERE r.name IS NOT NULL
 """
 
+TABLE_CHANGES_BETWEEN_SQL = """
+WITH p AS (SELECT DISTINCT * FROM player_changes),
+a AS (SELECT id, arg_max_null(name, (timestamp, partition, "offset")) AS name
+      FROM p WHERE timestamp <= TIMESTAMPTZ '2026-02-09 00:00:00+00' GROUP BY id),
+b AS (SELECT id, arg_max_null(name, (timestamp, partition, "offset")) AS name
+      FROM p WHERE timestamp <= TIMESTAMPTZ '2026-02-23 00:00:00+00' GROUP BY id)
+SELECT id, CASE WHEN a.name IS NULL THEN 'insert' WHEN b.name IS NULL THEN 'delete' ELSE 'update' END AS op,
+       a.name AS old_name, b.name AS new_name
+FROM a FULL JOIN b USING (id) WHERE a.name IS DISTINCT FROM b.name
+"""
+
 PLAYER_CHANGES_FEED_SQL = """
 WITH p AS (SELECT DISTINCT * FROM player_changes),
 r AS (SELECT *, lag(name) OVER (PARTITION BY id ORDER BY timestamp, partition, "offset") AS old_name FROM p)
