@@ -10,6 +10,8 @@ from keyline.functions.time import MICROS, at, bucket, bucket_start, micros
 from keyline.operators.scans import running
 from keyline.plans.common import ARRIVAL, arrival, log
 from keyline.plans.leaderboard import games, scores_with_player_versions
+from keyline.session import job_folder
+from keyline.streaming.store import Keyed, TableStore
 
 SCORE_COLUMNS = ["topic", "partition", "offset", "timestamp", "event_id", "player_id", "product_id", "score", "ts"]
 
@@ -122,8 +124,12 @@ def hourly_scores_fetch(
     end: str = "2026-02-10 00:00",
     store: DataFrame | None = None,
 ) -> DataFrame:
-    """One game's hourly windows with start <= window_start <= end, from the window store."""
-    windows = store if store is not None else hourly_game_scores(spark, data_dir)
+    """One game's hourly windows with start <= window_start <= end, from the window store, which is written first if none is given."""
+    if store is None:
+        folder = job_folder(spark, "hourly-windows")
+        materialize_hourly_windows(spark, data_dir, folder)
+        store = read_window_store(spark, folder)
+    windows = store
     return windows.where(
         (F.col("product_id") == F.lit(product_id))
         & (F.col("window_start") >= at(start))
@@ -178,6 +184,35 @@ def score_sessions(spark: SparkSession, data_dir: str, gap: str = "30m") -> Data
     )
 
 
+SESSIONS = Keyed(
+    "player_id long, session_start timestamp, session_end timestamp, records long, best double", ["player_id"], ["session_start"]
+)
+
+
+def session_store(spark: SparkSession, folder: str) -> TableStore:
+    """The stored sessions, in buckets of players and sorted by player and start."""
+    return TableStore(spark, folder, {"sessions": SESSIONS})
+
+
+def score_sessions_fetch(
+    spark: SparkSession,
+    data_dir: str,
+    player_id: int = 46,
+    start: str = "2026-02-09 00:00",
+    end: str = "2026-02-23 00:00",
+    store: TableStore | None = None,
+) -> DataFrame:
+    """One player's sessions that touch [start, end], whole, from the session store.
+
+    The store is written first if none is given.  A fetch opens the files of the player's bucket alone.
+    """
+    if store is None:
+        store = session_store(spark, job_folder(spark, "score-sessions"))
+        store.commit(replace={"sessions": score_sessions(spark, data_dir)})
+    touching = (F.col("session_start") <= at(end)) & (F.col("session_end") >= at(start))
+    return store.read("sessions", (player_id,)).where(touching)
+
+
 def late_score_labels(
     spark: SparkSession, data_dir: str, grace: str = "10m", offsets_per_bucket: int = 1 << 16
 ) -> DataFrame:
@@ -340,6 +375,11 @@ SELECT player_id, min(ts) AS session_start, max(ts) + INTERVAL 30 MINUTE AS sess
 FROM h GROUP BY player_id, sid
 """
 
+SCORE_SESSIONS_FETCH_SQL = f"""
+SELECT * FROM ({SCORE_SESSIONS_SQL}) s
+WHERE player_id = 46 AND session_start <= TIMESTAMP '2026-02-23 00:00:00' AND session_end >= TIMESTAMP '2026-02-09 00:00:00'
+"""
+
 LATE_SCORE_LABELS_SQL = f"""
 WITH s AS (SELECT DISTINCT * FROM score_events),
 r AS (

@@ -14,7 +14,7 @@ from keyline.functions.time import MICROS
 from keyline.operators.scans import previous
 from keyline.session import job_folder
 from keyline.sources.logs import once_per_position, read_stream
-from keyline.streaming.jobs import _run
+from keyline.streaming.run import each_batch
 from keyline.streaming.store import Keyed, TableStore
 
 # Deletions are kept with a null name: they tell versions that land later where to end.
@@ -54,8 +54,7 @@ def player_history(
     folder = folder or job_folder(spark, "player_history")
     store = history_store(spark, folder)
     changes = read_stream(spark, data_dir, "player_changes", max_files_per_trigger)
-    writer = changes.writeStream.foreachBatch(lambda batch, _: extend_history(store, batch))
-    _run(writer.option("checkpointLocation", f"{folder}/checkpoint"), trigger)
+    each_batch(changes, folder, lambda batch: extend_history(store, batch), trigger)
     return store.read("versions").where("name is not null").select("partition", "offset", "id", "name", "valid_from", "valid_to")
 
 

@@ -1,13 +1,9 @@
 """Streaming jobs over the log folders.
 
-Every job reads a table's folder as a file stream under its declared schema,
-keeps its progress in a checkpoint under the session's shared checkpoint root
-(``spark.checkpoint.dir``), and writes each micro-batch idempotently: a batch
-replayed after a crash overwrites its own output folder instead of adding to
-it.  Repeated log positions are dropped however late they land: the positions read
-so far are kept, in the state store or beside the stored records.  For long logs
-set ``spark.sql.streaming.stateStore.providerClass`` to the RocksDB provider, which
-keeps that state on disk.
+Every job reads a table's folder as a file stream under its declared schema and keeps
+what it has made in a table store (see ``store``), together with the log positions that it has
+read, as ranges of offsets.  A record or a copy of one may land at any time, in any file.  A
+batch replayed after a crash, or read again with a new checkpoint, changes nothing.
 
 Run with ``trigger="available_now"`` (the default here) a job processes what
 is in the folder when it starts and stops by itself; with a processing-time
@@ -21,170 +17,41 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from keyline.functions.time import bucket, micros
 from keyline.plans.scores import dedupe_by_id, window_end, with_high
 from keyline.plans.words import STOP_WORD, words_of
 from keyline.session import job_folder
 from keyline.sources.logs import LOG_POSITION, SCHEMAS, once_per_position, read_stream
-
-
-def distinct_positions(stream: DataFrame) -> DataFrame:
-    """Drop repeated log positions, whatever their order of arrival.
-
-    The positions read so far stay in the state store, so neither a record nor a
-    copy that lands late, in a file of older records, is taken wrongly.
-    """
-    return stream.dropDuplicates(LOG_POSITION) if stream.isStreaming else once_per_position(stream)
-
-
-def _trigger(writer, trigger: str | None):
-    if trigger in (None, "available_now"):
-        return writer.trigger(availableNow=True)
-    return writer.trigger(processingTime=trigger)
-
-
-def _run(writer, trigger: str | None, wait: bool = True):
-    q = _trigger(writer, trigger).start()
-    if wait:
-        q.awaitTermination()
-    return q
+from keyline.streaming.run import each_batch, start
+from keyline.streaming.store import POSITIONS, Keyed, TableStore
 
 
 def _folder(spark: SparkSession, job: str, folder: str | None) -> str:
     return folder or job_folder(spark, job)
 
 
-# -- drain -------------------------------------------------------------------
+# -- storing a log exactly once -------------------------------------------------
 
 
-def drain_available(
-    spark: SparkSession, data_dir: str, folder: str | None = None, table: str = "score_events"
-) -> DataFrame:
-    """Read everything the log holds at start, then stop; the checkpoint keeps
-    the reading position at the end for a later run."""
-    folder = _folder(spark, "drain_available", folder)
-    stream = distinct_positions(read_stream(spark, data_dir, table))
-    writer = (
-        stream.writeStream.format("parquet")
-        .option("path", os.path.join(folder, "out"))
-        .option("checkpointLocation", os.path.join(folder, "checkpoint"))
-    )
-    _run(writer, "available_now")
-    return spark.read.schema(SCHEMAS[table]).parquet(os.path.join(folder, "out"))
-
+def record_store(spark: SparkSession, folder: str, table: str = "score_events") -> TableStore:
+    """The store of ``exactly_once_store`` and ``drain_available``."""
+    return TableStore(spark, folder, outputs={"records": ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in SCHEMAS[table])})
 
-# -- exactly-once store ------------------------------------------------------
 
+def store_batch(store: TableStore, batch: DataFrame) -> None:
+    """Store the records that the store hasn't read yet, together with their positions."""
+    store.commit(read=store.unread(batch, into="records"))
 
-def stored_positions(spark: SparkSession, store: str, before_batch: int | None = None) -> DataFrame:
-    """Next offset to read per topic and partition, from the store's committed batches
-    (only those before ``before_batch`` when given).
 
-    The newest positions snapshot taken before that batch is read together
-    with the batches after it, so the cost does not grow with the stream's age.
-    """
-    rows = _store_rows(spark, store)
-    if rows is None:
-        return spark.createDataFrame([], "topic string, partition int, next_offset long")
-    rows = rows.where(F.col("kind") == "position")
-    if before_batch is not None:
-        rows = rows.where(F.col("batch_id") < F.lit(before_batch))
-    upto = latest_snapshot(spark, store, before_batch)
-    parts = rows.select("topic", "partition", "next_offset")
-    if upto is not None:
-        parts = rows.where(F.col("batch_id") > F.lit(upto)).select("topic", "partition", "next_offset").unionByName(
-            spark.read.schema("topic string, partition int, next_offset long").parquet(snapshot_path(store, upto))
-        )
-    return parts.groupBy("topic", "partition").agg(F.max("next_offset").alias("next_offset"))
-
-
-def _store_schema(table: str) -> T.StructType:
-    fields = list(SCHEMAS[table].fields) + [
-        T.StructField("next_offset", T.LongType()),
-        T.StructField("batch_id", T.LongType()),
-        T.StructField("kind", T.StringType()),
-    ]
-    return T.StructType(fields)
-
-
-def _store_rows(spark: SparkSession, store: str, table: str = "score_events") -> DataFrame | None:
-    path = os.path.join(store, "batches")
-    if not _exists(spark, path):
-        return None
-    return spark.read.schema(_store_schema(table)).parquet(path)
-
-
-def latest_snapshot(spark: SparkSession, root: str, below: int | None = None) -> int | None:
-    """Batch id of the newest complete snapshot under ``root/snapshots`` (one
-    written through ``upto=<batch id>`` folders with a success marker), only
-    counting snapshots taken before batch ``below`` when given."""
-    jvm = spark.sparkContext._jvm
-    base = jvm.org.apache.hadoop.fs.Path(os.path.join(root, "snapshots"))
-    fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(base):
-        return None
-    best = None
-    for status in fs.listStatus(base):
-        name = status.getPath().getName()
-        if not (status.isDirectory() and name.startswith("upto=")):
-            continue
-        upto = int(name.split("=", 1)[1])
-        if below is not None and upto >= below:
-            continue
-        if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")) and (best is None or upto > best):
-            best = upto
-    return best
-
-
-def snapshot_path(root: str, upto: int) -> str:
-    return os.path.join(root, "snapshots", f"upto={upto}")
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(p)
-
-
-def stored_records(spark: SparkSession, store: str, table: str = "score_events") -> DataFrame:
-    rows = _store_rows(spark, store, table)
-    cols = [f.name for f in SCHEMAS[table].fields]
-    if rows is None:
-        return spark.createDataFrame([], SCHEMAS[table])
-    return rows.where(F.col("kind") == "record").select(*cols)
-
-
-def _store_batch(spark: SparkSession, store: str, table: str, consolidate_every: int = 50):
-    cols = [f.name for f in SCHEMAS[table].fields]
+def stored_records(spark: SparkSession, folder: str, table: str = "score_events") -> DataFrame:
+    return record_store(spark, folder, table).read("records")
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        records = once_per_position(batch)
-        # Leave out what earlier batches stored.  A replayed batch is compared only with the
-        # batches before it, so it rewrites exactly what it wrote the first time.  Only stored
-        # offsets within the range of this batch are read, which Parquet's statistics prune.
-        earlier = _store_rows(spark, store, table)
-        fresh = records.select(*cols)
-        if earlier is not None:
-            low, high = records.agg(F.min("offset"), F.max("offset")).first()
-            stored = earlier.where((F.col("batch_id") < batch_id) & (F.col("kind") == "record")).where(F.col("offset").between(low, high))
-            fresh = fresh.join(stored.select(*LOG_POSITION), LOG_POSITION, "left_anti").select(*cols)
-        positions = fresh.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("next_offset"))
-        out = fresh.withColumn("kind", F.lit("record")).withColumn("next_offset", F.lit(None).cast("long")).unionByName(
-            positions.withColumn("kind", F.lit("position")), allowMissingColumns=True
-        )
-        # One write per batch: records and positions commit together, and a
-        # replayed batch overwrites its own folder.  Partitioning by kind lets
-        # the next batch read the positions without scanning stored records.
-        out.write.mode("overwrite").partitionBy("kind").parquet(os.path.join(store, "batches", f"batch_id={batch_id}"))
-        if consolidate_every and batch_id > 0 and batch_id % consolidate_every == 0:
-            stored_positions(spark, store, before_batch=batch_id + 1).write.mode("overwrite").parquet(
-                snapshot_path(store, batch_id)
-            )
 
-    return write
+def stored_positions(spark: SparkSession, folder: str) -> DataFrame:
+    """Next offset to read per topic and partition."""
+    read = TableStore(spark, folder).read(POSITIONS)
+    return read.groupBy("topic", "partition").agg((F.max("last") + 1).alias("next_offset"))
 
 
 def exactly_once_store(
@@ -194,46 +61,26 @@ def exactly_once_store(
     table: str = "score_events",
     max_files_per_trigger: int | None = None,
     trigger: str | None = "available_now",
-    consolidate_every: int = 50,
 ) -> DataFrame:
-    """Store records together with the next positions, batch by batch, so that
-    stops, crashes and restarts neither lose nor repeat a record.  Every
-    ``consolidate_every`` batches the positions are snapshotted, so reading
-    them stays cheap however long the stream runs."""
-    folder = _folder(spark, "exactly_once_store", folder)
-    stream = read_stream(spark, data_dir, table, max_files_per_trigger)
-    writer = stream.writeStream.foreachBatch(_store_batch(spark, folder, table, consolidate_every)).option(
-        "checkpointLocation", os.path.join(folder, "checkpoint")
-    )
-    _run(writer, trigger)
-    return stored_records(spark, folder, table)
-
-
-# -- resume after restart ----------------------------------------------------
+    """Store records together with the positions read, in one commit per batch.
 
+    What a run has still to read follows from the stored positions alone.  The stream's checkpoint
+    only spares it from opening old files again; without one, nothing is lost or repeated.
+    """
+    folder = _folder(spark, "exactly_once_store", folder)
+    store = record_store(spark, folder, table)
+    each_batch(read_stream(spark, data_dir, table, max_files_per_trigger), folder, lambda batch: store_batch(store, batch), trigger)
+    return store.read("records")
 
-def _progress_batch(folder: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        once = once_per_position(batch)
-        summary = once.groupBy("partition").agg(
-            F.count(F.lit(1)).alias("records"),
-            F.min("offset").alias("first_offset"),
-            F.max("offset").alias("last_offset"),
-        )
-        summary.write.mode("overwrite").parquet(os.path.join(folder, "progress", f"batch_id={batch_id}"))
 
-    return write
+def drain_available(
+    spark: SparkSession, data_dir: str, folder: str | None = None, table: str = "score_events"
+) -> DataFrame:
+    """Read everything the log holds at start, then stop; a later run reads on from there."""
+    return exactly_once_store(spark, data_dir, _folder(spark, "drain_available", folder), table)
 
 
-def progress_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Per partition: records processed, first and last offset, committed position."""
-    p = spark.read.parquet(os.path.join(folder, "progress"))
-    return p.groupBy("partition").agg(
-        F.sum("records").cast("long").alias("records"),
-        F.min("first_offset").alias("first_offset"),
-        F.max("last_offset").alias("last_offset"),
-        (F.max("last_offset") + 1).alias("committed"),
-    )
+# -- resume after restart ----------------------------------------------------
 
 
 def resume_after_restart(
@@ -244,41 +91,41 @@ def resume_after_restart(
     max_files_per_trigger: int | None = None,
     trigger: str | None = "available_now",
 ) -> DataFrame:
-    """Consume a log with committed progress; each run starts after the last commit."""
+    """Consume a log with committed progress; each run starts after the last commit.
+
+    Returns, per partition, the records processed, their first and last offset, and the committed position.
+    """
     folder = _folder(spark, "resume_after_restart", folder)
-    stream = distinct_positions(read_stream(spark, data_dir, table, max_files_per_trigger))
-    writer = stream.writeStream.foreachBatch(_progress_batch(folder)).option(
-        "checkpointLocation", os.path.join(folder, "checkpoint")
+    store = TableStore(spark, folder)
+
+    def step(batch: DataFrame) -> None:
+        store.commit(read=store.unread(batch.select(*LOG_POSITION)))
+
+    each_batch(read_stream(spark, data_dir, table, max_files_per_trigger), folder, step, trigger)
+    return store.read(POSITIONS).groupBy("partition").agg(
+        F.sum(F.col("last") - F.col("first") + 1).alias("records"),
+        F.min("first").alias("first_offset"),
+        F.max("last").alias("last_offset"),
+        (F.max("last") + 1).alias("committed"),
     )
-    _run(writer, trigger)
-    return progress_report(spark, folder)
 
 
 # -- windowed counts with grace ----------------------------------------------
 
 
-_LANDED = "topic string, partition int, offset long, ts timestamp, product_id long"
 _COUNTED = "topic string, partition int, window long, product_id long, records long, newest long"
 
 
-def _on_time_counts(folder: str, size_us: int, grace_us: int):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        landed = os.path.join(folder, "landed", f"batch_id={batch_id}")
-        batch.select("topic", "partition", "offset", "ts", "product_id").write.mode("overwrite").parquet(landed)
-        rows = with_high(spark.read.schema(_LANDED).parquet(landed))
-        counts = os.path.join(folder, "counts")
-        if _exists(spark, counts):
-            # One row per log partition: the newest event time of the batches before this one.
-            earlier = spark.read.schema(f"{_COUNTED}, batch_id long").parquet(counts).where(F.col("batch_id") < batch_id)
-            newest = earlier.groupBy("topic", "partition").agg(F.max("newest").alias("_past"))
-            rows = rows.join(F.broadcast(newest), ["topic", "partition"], "left").withColumn("high", F.greatest("high", "_past"))
-        on_time = F.col("high").isNull() | (F.col("high") < window_end("ts", size_us) + F.lit(grace_us))
-        rows.groupBy("topic", "partition", bucket("ts", size_us).alias("window"), "product_id").agg(
-            F.count(F.when(on_time, 1)).alias("records"), F.unix_micros(F.max("ts")).alias("newest")
-        ).write.mode("overwrite").parquet(os.path.join(counts, f"batch_id={batch_id}"))
-
-    return write
+def _count_on_time(store: TableStore, batch: DataFrame, size_us: int, grace_us: int) -> None:
+    fresh = store.unread(batch.select("topic", "partition", "offset", "ts", "product_id"))
+    # One row per log partition: the newest event time of the batches before this one.
+    newest = store.read("counts").groupBy("topic", "partition").agg(F.max("newest").alias("_past"))
+    rows = with_high(fresh).join(F.broadcast(newest), ["topic", "partition"], "left").withColumn("high", F.greatest("high", "_past"))
+    on_time = F.col("high").isNull() | (F.col("high") < window_end("ts", size_us) + F.lit(grace_us))
+    counted = rows.groupBy("topic", "partition", bucket("ts", size_us).alias("window"), "product_id").agg(
+        F.count(F.when(on_time, 1)).alias("records"), F.unix_micros(F.max("ts")).alias("newest")
+    )
+    store.commit(add={"counts": counted}, read=fresh)
 
 
 def windowed_counts_with_grace(
@@ -300,13 +147,10 @@ def windowed_counts_with_grace(
     """
     folder = _folder(spark, "windowed_counts_with_grace", folder)
     size_us, grace_us = micros(size), micros(grace)
-    stream = distinct_positions(read_stream(spark, data_dir, "score_events", max_files_per_trigger))
-    writer = stream.writeStream.foreachBatch(_on_time_counts(folder, size_us, grace_us)).option(
-        "checkpointLocation", os.path.join(folder, "checkpoint")
-    )
-    _run(writer, trigger)
-    counts = os.path.join(folder, "counts")
-    counted = spark.read.schema(_COUNTED).parquet(counts) if _exists(spark, counts) else spark.createDataFrame([], _COUNTED)
+    store = TableStore(spark, folder, outputs={"counts": _COUNTED})
+    scores = read_stream(spark, data_dir, "score_events", max_files_per_trigger)
+    each_batch(scores, folder, lambda batch: _count_on_time(store, batch, size_us, grace_us), trigger)
+    counted = store.read("counts")
     newest = counted.groupBy("topic", "partition").agg(F.max("newest").alias("newest"))
     passed = newest.agg(F.min("newest")).first()[0]
     windows = counted.groupBy("window", "product_id").agg(F.sum("records").alias("records")).where("records > 0")
@@ -323,20 +167,27 @@ def windowed_counts_with_grace(
 # -- word count --------------------------------------------------------------
 
 
-def _publish_counts(folder: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.select("key", "value", F.lit(batch_id).cast("long").alias("batch_id")).write.mode("overwrite").parquet(
-            os.path.join(folder, "wordcount-output", f"batch_id={batch_id}")
-        )
+def word_store(spark: SparkSession, folder: str) -> TableStore:
+    """``counts`` of all words so far, and what was published to ``wordcount-output``."""
+    return TableStore(spark, folder, {"counts": Keyed("word string, n long", ["word"])}, {"wordcount-output": "key string, value string"})
 
-    return write
+
+def _sum_counts(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("word").agg(F.sum("n").alias("n"))
+
+
+def _count_words(store: TableStore, batch: DataFrame) -> None:
+    lines = store.unread(batch)
+    words = words_of(lines).where(F.col("word") != STOP_WORD)
+    fresh = store.land(words.groupBy("word").agg(F.count(F.lit(1)).alias("n")))
+    total = fresh.join(store.read("counts").withColumnRenamed("n", "before"), "word", "left")
+    total = total.select(F.col("word").alias("key"), (F.col("n") + F.coalesce("before", F.lit(0))).cast("string").alias("value"))
+    store.commit(merge={"counts": (fresh, _sum_counts)}, add={"wordcount-output": total}, read=lines)
 
 
 def published_counts(spark: SparkSession, folder: str) -> DataFrame:
     """The latest published count of every word."""
-    updates = spark.read.parquet(os.path.join(folder, "wordcount-output"))
-    latest = updates.groupBy("key").agg(F.max_by("value", "batch_id").alias("value"))
-    return latest.select("key", "value")
+    return word_store(spark, folder).read("counts").select(F.col("word").alias("key"), F.col("n").cast("string").alias("value"))
 
 
 def run_word_count(
@@ -345,25 +196,14 @@ def run_word_count(
     folder: str,
     max_files_per_trigger: int | None = None,
     trigger: str | None = "available_now",
-    wait: bool = True,
 ):
     """The running word count: text lines in, each word's latest count out as text.
 
-    Counting state lives in the checkpoint, so a stop and restart neither
-    loses a line nor counts one twice; every micro-batch publishes the counts
-    it changed (update mode).
+    Every micro-batch publishes the counts that it changed.  A stop and restart neither
+    loses a line nor counts one twice.
     """
-    lines = distinct_positions(read_stream(spark, data_dir, "text_lines", max_files_per_trigger))
-    words = words_of(lines).where(F.col("word") != STOP_WORD)
-    counts = words.groupBy("word").agg(F.count(F.lit(1)).alias("n")).select(
-        F.col("word").alias("key"), F.col("n").cast("string").alias("value")
-    )
-    writer = (
-        counts.writeStream.outputMode("update")
-        .foreachBatch(_publish_counts(folder))
-        .option("checkpointLocation", os.path.join(folder, "checkpoint"))
-    )
-    return _run(writer, trigger, wait)
+    store = word_store(spark, folder)
+    return each_batch(read_stream(spark, data_dir, "text_lines", max_files_per_trigger), folder, lambda batch: _count_words(store, batch), trigger)
 
 
 def streaming_word_count(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
@@ -372,20 +212,57 @@ def streaming_word_count(spark: SparkSession, data_dir: str, folder: str | None
     return published_counts(spark, folder)
 
 
-def reprocess_word_count(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def reprocess_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Re-run the word count over all retained input from the earliest offsets,
-    with empty state: a new checkpoint and a new output folder each time, so an
-    earlier run's output is never read or touched."""
-    base = root or job_folder(spark, "reprocess_word_count", run_id="runs")
-    folder = job_folder(spark, "reprocess_word_count") if root is None else os.path.join(base, _new_run_id())
-    run_word_count(spark, data_dir, folder)
-    return published_counts(spark, folder)
+    with empty state: a new store each time, so an earlier run's output is never read or touched."""
+    return streaming_word_count(spark, data_dir, job_folder(spark, "reprocess_word_count"))
 
 
-def _new_run_id() -> str:
-    import uuid
+# -- per-player folds --------------------------------------------------------
 
-    return uuid.uuid4().hex[:12]
+STATS = Keyed(
+    "player_id long, product_id long, plays long, scored long, total double, best double, "
+    "last struct<timestamp: timestamp, partition: int, offset: bigint, score: double>",
+    ["player_id", "product_id"],
+)
+
+
+def _merge_stats(rows: DataFrame) -> DataFrame:
+    sums = [F.sum(name).alias(name) for name in ("plays", "scored", "total")]
+    return rows.groupBy("player_id", "product_id").agg(*sums, F.max("best").alias("best"), F.max("last").alias("last"))
+
+
+def _fold_scores(store: TableStore, batch: DataFrame) -> None:
+    fresh = store.unread(batch.select(*LOG_POSITION, "timestamp", "player_id", "product_id", "score"))
+    scored = F.col("score").isNotNull()
+    one = fresh.where("player_id is not null").select(
+        "player_id",
+        "product_id",
+        F.lit(1).cast("long").alias("plays"),
+        scored.cast("long").alias("scored"),
+        F.col("score").alias("total"),
+        F.col("score").alias("best"),
+        F.when(scored, F.struct("timestamp", "partition", "offset", "score")).alias("last"),
+    )
+    store.commit(merge={"stats": (_merge_stats(one), _merge_stats)}, read=fresh)
+
+
+def player_game_stats_stream(
+    spark: SparkSession,
+    data_dir: str,
+    folder: str | None = None,
+    max_files_per_trigger: int | None = None,
+    trigger: str | None = "available_now",
+) -> DataFrame:
+    """Plays, total, best and latest score per player and game, kept up to date as scores land.
+
+    A batch is folded first and its folds are merged with the stored ones, so the result is
+    that of the batch job in whatever order the files land.
+    """
+    folder = _folder(spark, "player_game_stats_stream", folder)
+    store = TableStore(spark, folder, {"stats": STATS})
+    each_batch(read_stream(spark, data_dir, "score_events", max_files_per_trigger), folder, lambda batch: _fold_scores(store, batch), trigger)
+    return store.read("stats").select("player_id", "product_id", "plays", "scored", "total", "best", F.col("last.score").alias("last_score"))
 
 
 # -- retry de-duplication ----------------------------------------------------
@@ -416,6 +293,6 @@ def dedupe_stream(
     folder = _folder(spark, "dedupe_scores_stream", folder)
     stream = read_stream(spark, data_dir, "score_events", max_files_per_trigger)
     writer = stream.writeStream.foreachBatch(_first_sends(folder)).option("checkpointLocation", os.path.join(folder, "checkpoint"))
-    _run(writer, trigger)
+    start(writer, trigger)
     kept = spark.read.schema(SCHEMAS["score_events"]).parquet(os.path.join(folder, "out"))
     return dedupe_by_id(once_per_position(kept))

@@ -22,7 +22,7 @@ from keyline.functions.time import micros
 from keyline.session import job_folder
 from keyline.sources.logs import read_stream
 from keyline.streaming.endings import before_end, finish, with_end
-from keyline.streaming.jobs import _run
+from keyline.streaming.run import start
 
 _STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -141,7 +141,7 @@ def price_move_alerts(
         spark.conf.set(_STORE_SETTING, _ROCKSDB)  # the one store that has timers
         try:
             writer = alerts.writeStream.outputMode("append").format("parquet").option("path", os.path.join(folder, "alerts"))
-            return _run(writer.option("checkpointLocation", os.path.join(folder, "checkpoint")), trigger)
+            return start(writer.option("checkpointLocation", os.path.join(folder, "checkpoint")), trigger)
         finally:
             spark.conf.set(_STORE_SETTING, before)
 

@@ -52,6 +52,7 @@ class TableStore:
         self.keyed, self.outputs = {**(keyed or {}), POSITIONS: _POSITIONS}, outputs or {}
         self.manifests = f"{self.folder}/manifests"
         self.buckets = self._latest().get("buckets", buckets)
+        self._drafts: dict[str, list[str]] = {}
 
     def _committed(self) -> list[str]:
         return [name for name in files.names(self.spark, self.manifests) if name.endswith(".json")]
@@ -72,8 +73,8 @@ class TableStore:
         if name in self.outputs:
             folders = []
             if self._committed():
-                log = self.spark.read.schema(f"added map<string, string>").json(f"{self.manifests}/*.json")
-                folders = [row[0] for row in log.select(F.col("added")[name]).where(F.col("added")[name].isNotNull()).collect()]
+                log = self.spark.read.schema("added map<string, array<string>>").json(f"{self.manifests}/*.json")
+                folders = [row[0] for row in log.select(F.explode(F.col("added")[name])).collect()]
             return self._rows(self.outputs[name], folders)
         table, places = self.keyed[name], self._latest().get("tables", {}).get(name, {})
         if key is None:
@@ -90,15 +91,21 @@ class TableStore:
         paths = [f"{self.folder}/{folder}" for folder in folders]
         return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
 
-    def land(self, rows: DataFrame) -> DataFrame:
-        """Write rows that a batch needs more than once, and read them back."""
-        path = f"{self.folder}/landed/{uuid.uuid4().hex}"
-        rows.write.parquet(path)
-        return self.spark.read.schema(rows.schema).parquet(path)
+    def land(self, rows: DataFrame, into: str | None = None) -> DataFrame:
+        """Write rows that a batch needs more than once, and read them back.
 
-    def unread(self, batch: DataFrame) -> DataFrame:
-        """Records of a batch, once each, whose positions no earlier commit has read."""
-        return self.land(outside_ranges(once_per_position(batch), self.read(POSITIONS)))
+        With ``into`` the written files become part of that output in the next commit.
+        """
+        folder = f"{into or 'landed'}/{uuid.uuid4().hex}"
+        rows.write.parquet(f"{self.folder}/{folder}")
+        if into:
+            self._drafts.setdefault(into, []).append(folder)
+        return self.spark.read.schema(rows.schema).parquet(f"{self.folder}/{folder}")
+
+    def unread(self, batch: DataFrame, into: str | None = None) -> DataFrame:
+        """Records of a batch, once each, whose positions no earlier commit has read; ``into`` as for ``land``."""
+        self._drafts.clear()  # of a batch that failed before its commit
+        return self.land(outside_ranges(once_per_position(batch), self.read(POSITIONS)), into)
 
     def _write_buckets(self, name: str, rows: DataFrame) -> dict[str, str]:
         table, folder = self.keyed[name], f"{name}/{uuid.uuid4().hex}"
@@ -134,9 +141,8 @@ class TableStore:
             tables[name] = {**kept, **self._write_buckets(name, combine(stored.unionByName(fresh)))}
         for name, rows in (replace or {}).items():
             tables[name] = self._write_buckets(name, rows)
-        added = {}
         for name, rows in (add or {}).items():
-            added[name] = f"{name}/{uuid.uuid4().hex}"
-            rows.select(*self._rows(self.outputs[name], []).columns).write.parquet(f"{self.folder}/{added[name]}")
-        manifest = {"buckets": self.buckets, "tables": tables, "added": added}
+            self.land(rows.select(*self._rows(self.outputs[name], []).columns), name)
+        manifest = {"buckets": self.buckets, "tables": tables, "added": self._drafts}
         files.write_new_text(self.spark, f"{self.manifests}/{self.commits():012d}.json", json.dumps(manifest))
+        self._drafts = {}

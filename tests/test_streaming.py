@@ -50,16 +50,26 @@ def test_exactly_once_store_across_restarts(spark, sf001, scratch):
 
 
 def test_replayed_store_batch_is_idempotent(spark, sf001, scratch):
-    store = os.path.join(scratch, "store")
+    store = jobs.record_store(spark, scratch)
     batch = read_table(spark, sf001, "score_events").where(F.col("partition") == 0)
-    writer = jobs._store_batch(spark, store, "score_events")
     first = batch.where(F.col("offset") < 100)
-    writer(first, 0)
-    writer(first, 0)  # the same batch again, as after a crash before the commit
-    assert sorted(jobs.stored_records(spark, store).collect()) == sorted(once_per_position(first).collect())
-    writer(batch, 1)  # later records, redelivering the first ones too
-    writer(batch, 1)
-    assert sorted(jobs.stored_records(spark, store).collect()) == sorted(once_per_position(batch).collect())
+    jobs.store_batch(store, first)
+    jobs.store_batch(store, first)  # the same batch again, as after a crash before the stream's own commit
+    assert sorted(jobs.stored_records(spark, scratch).collect()) == sorted(once_per_position(first).collect())
+    store.unread(batch, into="records")  # a batch that fails before its commit
+    store = jobs.record_store(spark, scratch)
+    assert sorted(jobs.stored_records(spark, scratch).collect()) == sorted(once_per_position(first).collect())
+    jobs.store_batch(store, batch)  # later records, redelivering the first ones too
+    jobs.store_batch(store, batch)
+    assert sorted(jobs.stored_records(spark, scratch).collect()) == sorted(once_per_position(batch).collect())
+
+
+def test_store_resumes_from_its_positions_without_a_checkpoint(spark, sf0001, scratch):
+    store = os.path.join(scratch, "store")
+    want = sorted(jobs.exactly_once_store(spark, sf0001, folder=store).collect())
+    os.rename(os.path.join(store, "checkpoint"), os.path.join(scratch, "lost"))
+    assert sorted(jobs.exactly_once_store(spark, sf0001, folder=store).collect()) == want
+    assert jobs.record_store(spark, store).commits() == 2
 
 
 def test_word_count_stream_resumes(spark, sf001, scratch):
@@ -70,6 +80,8 @@ def test_word_count_stream_resumes(spark, sf001, scratch):
         jobs.run_word_count(spark, land, out)
     got = sorted(jobs.published_counts(spark, out).collect())
     assert got == sorted(words.word_count(spark, sf001).collect())
+    texts = jobs.word_store(spark, out).read("wordcount-output").groupBy("key").agg(F.max(F.col("value").cast("long")).cast("string").alias("value"))
+    assert sorted(texts.collect()) == got
     again = jobs.reprocess_word_count(spark, land)
     assert sorted(again.collect()) == got
     assert sorted(jobs.published_counts(spark, out).collect()) == got
@@ -134,6 +146,38 @@ def test_leaderboard_stream_store_equals_batch(spark, sf001, scratch):
     assert got == want
 
 
+def test_leaderboard_stream_takes_player_rows_that_land_last(spark, sf0001, scratch):
+    from keyline.plans import leaderboard
+    from keyline.streaming import leaderboard as live
+
+    rows = {}
+    for name in ("player_changes", "games", "score_events"):
+        cols = [f.name for f in SCHEMAS[name].fields]
+        rows[name] = [tuple(r[c] for c in cols) for r in pq.read_table(os.path.join(sf0001, f"{name}.parquet")).to_pylist()]
+    folder, changes = os.path.join(scratch, "boards"), rows["player_changes"]
+    write(spark, scratch, "games", rows["games"])
+    _land(spark, scratch, "player_changes", changes[::3], 0)
+    _land(spark, scratch, "score_events", rows["score_events"], 0)
+    live.run_leaderboard_stream(spark, scratch, folder)
+    # Names, renames and deletions (null names) of players who have scored already.
+    for i, chunk in enumerate((changes[1::3], changes[2::3]), 1):
+        _land(spark, scratch, "player_changes", chunk, i)
+        live.run_leaderboard_stream(spark, scratch, folder)
+    got = {r.key: [tuple(e) for e in r.high_scores] for r in live.board_store(spark, folder).collect()}
+    assert got == {r.key: [tuple(e) for e in r.high_scores] for r in leaderboard.leaderboard_all(spark, sf0001).collect()}
+
+
+def test_player_stats_stream_equals_batch_in_any_order_of_files(spark, sf0001, scratch):
+    from keyline.plans import scores
+    from oracle import rows_of_spark
+
+    folder, chunks = os.path.join(scratch, "stats"), _split(spark, sf0001, scratch, "score_events")
+    for i, chunk in enumerate(reversed(chunks)):
+        _land(spark, scratch, "score_events", chunk, i)
+        got = jobs.player_game_stats_stream(spark, scratch, folder=folder)
+    assert rows_of_spark(got) == rows_of_spark(scores.player_game_stats(spark, sf0001))
+
+
 def test_dedupe_stream_keeps_one_per_event_id(spark, sf001, scratch):
     got = jobs.dedupe_stream(spark, sf001, folder=os.path.join(scratch, "dd"))
     ids = [r.event_id for r in got.select("event_id").collect() if r.event_id is not None]
@@ -177,7 +221,7 @@ def test_interval_join_stream_equals_batch(spark, sf001, scratch):
     assert sorted(got.collect()) == sorted(launches.launch_score_join(spark, sf001).collect())
 
 
-def test_store_snapshots_keep_results(spark, sf001, scratch):
+def test_many_small_batches_keep_results(spark, sf001, scratch):
     from keyline.streaming import leaderboard as live
     from keyline.plans import leaderboard
 
@@ -190,17 +234,51 @@ def test_store_snapshots_keep_results(spark, sf001, scratch):
         write(spark, land, name, [tuple(r[c] for c in cols) for r in rows])
     for i, chunk in enumerate(_split(spark, sf001, land, "score_events", parts=4)):
         _land(spark, land, "score_events", chunk, i)
-    # One file per micro-batch and a snapshot every second batch.
-    got = jobs.exactly_once_store(spark, land, folder=store, max_files_per_trigger=1, consolidate_every=2)
-    assert jobs.latest_snapshot(spark, store) == 2
+    # One file per micro-batch.
+    got = jobs.exactly_once_store(spark, land, folder=store, max_files_per_trigger=1)
+    assert jobs.record_store(spark, store).commits() == 4
     assert sorted(got.collect()) == sorted(once_per_position(read_table(spark, sf001, "score_events")).collect())
-    live.run_leaderboard_stream(spark, land, boards, max_files_per_trigger=1, consolidate_every=2)
-    assert jobs.latest_snapshot(spark, boards) == 2
+    live.run_leaderboard_stream(spark, land, boards, max_files_per_trigger=1)
     got_boards = {r.key: [tuple(e) for e in r.high_scores] for r in live.board_store(spark, boards).collect()}
     want = {r.key: [tuple(e) for e in r.high_scores] for r in leaderboard.leaderboard_all(spark, sf001).collect()}
     assert got_boards == want
 
 
+def test_left_join_stream_emits_every_launch_once_over_restarts(spark, sf001, scratch):
+    from keyline.plans import launches
+    from keyline.streaming import stateful
+
+    folder = os.path.join(scratch, "left")
+    chunks = {table: _split(spark, sf001, scratch, table, parts=2) for table in ("launch_events", "score_events")}
+    for i in range(2):
+        for table, parts in chunks.items():
+            _land(spark, scratch, table, parts[i], i)
+        got = stateful.launch_score_left_join_stream(spark, scratch, folder=folder, input_ends=i == 1)
+        if i == 0:
+            assert got.where("score_offset is null").count() == 0  # the watermark is 30 days behind
+    assert sorted(map(str, got.collect())) == sorted(map(str, launches.launch_score_left_join(spark, sf001).collect()))
+
+
+def test_price_alerts_over_restarts_and_files_out_of_order(spark, sf0001, scratch):
+    from keyline.streaming import keyed
+
+    folder, parts = os.path.join(scratch, "alerts"), _split(spark, sf0001, scratch, "price_ticks", parts=3)
+    for i, part in enumerate((parts[1], parts[0], parts[2])):
+        _land(spark, scratch, "price_ticks", part, i)
+        got = keyed.price_move_alerts(spark, scratch, folder=folder, share=1 / 64, input_ends=i == 2)
+    ticks = once_per_position(read_table(spark, sf0001, "price_ticks")).where("price > 0").orderBy("ts", "partition", "offset")
+    kept, want = {}, []
+    for tick in ticks.collect():
+        reference, newest = kept.get(tick.symbol, (None, tick.ts))
+        if reference is None or (tick.ts - newest).total_seconds() > 86400:
+            reference = tick.price
+        elif abs(tick.price - reference) >= reference / 64:
+            want.append((tick.partition, tick.offset, tick.symbol, tick.ts, tick.price, reference))
+            reference = tick.price
+        kept[tick.symbol] = reference, tick.ts
+    assert want and sorted(map(tuple, got.collect())) == sorted(want)
+
+
 def test_left_interval_join_stream_settles_to_batch(spark, sf001, scratch):
     from keyline.plans import launches
     from keyline.streaming import stateful
