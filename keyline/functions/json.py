@@ -16,15 +16,32 @@ _INTEGRAL = ["BIGINT", "INT", "SMALLINT", "TINYINT"]
 def parse(text: Column) -> Column:
     """Parse JSON text into a VARIANT; null for null or malformed text.
 
-    Spark's parser stops after the first value and ignores what follows it.  So the
-    text is parsed as the first item of an array whose second is the text's own
-    hash: anything after the value would shift or break that item.  An object that
-    names a field twice counts as malformed.
+    Where an object names a field twice, the last one counts.  Spark's parser stops after the
+    first value and ignores what follows it.  So the text is parsed as the first item of an
+    array whose second is the text's own hash: anything after the value would shift or break that item.
     """
     seal = F.xxhash64(text).cast("string")
     sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
     whole = F.try_variant_get(sealed, "$[1]", "string") == seal
-    return F.when(whole, F.try_variant_get(sealed, "$[0]", "variant"))
+    return F.coalesce(F.when(whole, F.try_variant_get(sealed, "$[0]", "variant")), F.try_parse_json(_without_repeats(text, seal)))
+
+
+#: Strict JSON, as ``try_parse_json`` reads it.
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def _without_repeats(text: Column, seal: Column) -> Column:
+    """An object's text with the last field of each name only; null for other text.
+
+    ``try_parse_json`` refuses repeated names, so the text is read as a map here, which takes them.
+    """
+    sealed = F.concat(F.lit("["), text, F.lit(',{"'), seal, F.lit('":0}]'))
+    items = F.from_json(sealed, "array<map<string, variant>>", _STRICT)
+    whole = (F.size(items) == 2) & (F.get(F.map_keys(F.get(items, F.lit(1))), F.lit(0)) == seal)
+    fields = F.map_entries(F.get(items, F.lit(0)))
+    names = F.transform(fields, lambda field: field["key"])
+    last = F.filter(fields, lambda field, i: ~F.array_contains(F.slice(names, i + 2, F.size(names)), field["key"]))
+    return F.when(whole, F.to_json(F.map_from_entries(last)))
 
 
 def is_object(v: Column, text: Column) -> Column:
@@ -63,5 +80,5 @@ def long_field(v: Column, name: str, quoted: bool = False) -> Column:
     out = F.when(t.isin(_INTEGRAL), F.try_variant_get(v, _path(name), "bigint"))
     if quoted:
         s = F.try_variant_get(v, _path(name), "string")
-        out = out.when((t == "STRING") & s.rlike("^-?[0-9]+$"), F.try_variant_get(v, _path(name), "bigint"))
+        out = out.when((t == "STRING") & s.rlike("^-?[0-9]+\\z"), F.try_variant_get(v, _path(name), "bigint"))
     return out

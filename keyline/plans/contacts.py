@@ -38,7 +38,7 @@ def topics_scan(
 ) -> DataFrame:
     """Several topics at once, by exact list or by a pattern matching the whole name."""
     c = log(spark, data_dir, "contact_log")
-    cond = F.col("topic").isin(topics) if topics is not None else F.col("topic").rlike(f"^(?:{pattern})$")
+    cond = F.col("topic").isin(topics) if topics is not None else F.col("topic").rlike(f"^(?:{pattern})\\z")
     return c.where(cond).select(
         "topic", "partition", "offset", "timestamp", "schema_id", utf8("key").alias("key"), utf8("value").alias("value")
     )

@@ -89,7 +89,10 @@ class TableStore:
 
     def _rows(self, schema: str, folders: Iterable[str]) -> DataFrame:
         paths = [f"{self.folder}/{folder}" for folder in folders]
-        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
+        if paths:
+            return self.spark.read.schema(schema).parquet(*paths)
+        # An empty table that the optimizer knows to be empty, so that joins with it cost nothing.
+        return self.spark.range(0).select(F.from_json(F.lit("{}"), schema).alias("row")).where(F.lit(False)).select("row.*")
 
     def land(self, rows: DataFrame, into: str | None = None) -> DataFrame:
         """Write rows that a batch needs more than once, and read them back.
