@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyline.functions.time import at
+from keyline.functions.time import MICROS, at, bucket_start
 from keyline.operators.offsets import bounds, read_from, resolve_start
 from keyline.plans.common import log, raw_log
 from keyline.session import job_folder
@@ -57,10 +57,11 @@ def replay_from_offset(spark: SparkSession, data_dir: str, n: int = 10, on_inval
 
 def save_positions(starts: DataFrame, store: str, group_id: str) -> None:
     """Append each partition's ``start`` to the committed positions kept in the folder ``store``."""
-    rows = starts.select(
-        F.lit(group_id).alias("group_id"), "topic", "partition", F.col("start").alias("offset"), F.current_timestamp().alias("committed_at")
-    )
-    rows.write.parquet(f"{store}/consumer_positions-{uuid.uuid4().hex}.parquet")
+    _commit_positions(starts.select(F.lit(group_id).alias("group_id"), "topic", "partition", F.col("start").alias("offset")), store)
+
+
+def _commit_positions(rows: DataFrame, store: str) -> None:
+    rows.withColumn("committed_at", F.current_timestamp()).write.parquet(f"{store}/consumer_positions-{uuid.uuid4().hex}.parquet")
 
 
 def _seek(spark: SparkSession, data_dir: str, starts: DataFrame, store: str | None, group_id: str) -> DataFrame:
@@ -128,10 +129,77 @@ def replay_from_positions(
     return read_from(_scores(spark, data_dir), resolve_start(starts, F.col("_pos"), "earliest"))
 
 
+CONSUMED = ["text_lines", "post_log", "score_events", "launch_events"]
+
+
+def target_offsets(spark: SparkSession, data_dir: str, target: str | int) -> DataFrame:
+    """Where ``target`` lies in every partition of the consumed logs: ``topic``, ``partition`` and ``new_offset``.
+
+    A UTC time stands for the smallest offset of all records appended then or later, in whatever order
+    their times are, or for the end when there is none.  An offset outside the log stands for its earliest record.
+    """
+    found = None
+    for table in CONSUMED:
+        records = raw_log(spark, data_dir, table)
+        since = F.lit(None).cast("long")
+        if isinstance(target, str) and target not in ("earliest", "latest"):
+            since = F.when(F.col("timestamp") >= at(target), F.col("offset"))
+        ends = records.groupBy("topic", "partition").agg(F.min("offset").alias("earliest"), (F.max("offset") + 1).alias("end"), F.min(since).alias("since"))
+        found = ends if found is None else found.unionByName(ends)
+    earliest, end = F.col("earliest"), F.col("end")
+    if isinstance(target, int):
+        new = F.when(F.lit(target).between(earliest, end), F.lit(target).cast("long")).otherwise(earliest)
+    else:
+        new = {"earliest": earliest, "latest": end}.get(target, F.coalesce("since", "end"))
+    return found.select("topic", "partition", new.alias("new_offset"))
+
+
+def reset_group_positions(
+    spark: SparkSession, data_dir: str, target: str | int = "2026-02-16 00:00", store: str | None = None
+) -> DataFrame:
+    """Move every reader group to ``target`` (a UTC time, 'earliest', 'latest' or an offset) in all topics that it reads.
+
+    The new positions are committed in ``store``, by default a new folder, where the groups' next readers start from them.
+    """
+    store = store or job_folder(spark, "positions")
+    before = read_table(spark, data_dir, "consumer_positions")
+    readers = before.select("group_id", "topic").distinct()
+    old = committed(before).select("group_id", "topic", "partition", F.col("offset").alias("old_offset"))
+    moved = readers.join(target_offsets(spark, data_dir, target), "topic").join(old, ["group_id", "topic", "partition"], "left")
+    path = f"{store}/reset-{uuid.uuid4().hex}.parquet"
+    moved.select("group_id", "topic", "partition", "old_offset", "new_offset").write.parquet(path)
+    moved = spark.read.parquet(path)
+    _commit_positions(moved.select("group_id", "topic", "partition", F.col("new_offset").alias("offset")), store)
+    return moved
+
+
+def producer_health_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sends, errors, timeouts and retries of the score producer per hour, and how many of the events sent have landed."""
+    hour = bucket_start("sent_at", MICROS["h"]).alias("window_start")
+    counts = {
+        "sends": F.count("*"),
+        "errors": F.count_if(F.col("outcome") == "error"),
+        "timeouts": F.count_if(F.col("outcome") == "timeout"),
+        "retries": F.count_if(F.col("attempt") > 1),
+    }
+    # One row per hour and event: an event may be sent in two hours, and sends without an id share a row.
+    sends = read_table(spark, data_dir, "send_receipts").dropDuplicates()
+    events = sends.groupBy(hour, "event_id").agg(*[count.alias(name) for name, count in counts.items()])
+    landed = raw_log(spark, data_dir, "score_events", where=F.col("event_id").isNotNull()).select(F.col("event_id").alias("_landed")).distinct()
+    # Sends without an id match nothing, so they stay out of the join's shuffle.
+    known = events.where("event_id is not null").join(landed, F.col("event_id") == F.col("_landed"), "left")
+    every = known.unionByName(events.where("event_id is null"), allowMissingColumns=True)
+    hours = every.groupBy("window_start").agg(
+        *[F.sum(name).alias(name) for name in counts], F.count("event_id").alias("events"), F.count("_landed").alias("landed")
+    )
+    rates = (F.col("errors") / F.col("sends")).alias("error_rate"), (F.col("retries") / F.col("sends")).alias("retry_rate")
+    return hours.select("window_start", *counts, *rates, "events", "landed")
+
+
 def log_end_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """End offset (largest + 1) of every partition of the platform's consumed logs."""
     ends = None
-    for table in ["text_lines", "post_log", "score_events", "launch_events"]:
+    for table in CONSUMED:
         e = raw_log(spark, data_dir, table).groupBy("topic", "partition").agg((F.max("offset") + 1).alias("log_end_offset"))
         ends = e if ends is None else ends.unionByName(e)
     return ends
@@ -141,7 +209,7 @@ def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current offset, log-end offset and lag per reader group and partition."""
     c = committed(read_table(spark, data_dir, "consumer_positions"))
     ends = log_end_offsets(spark, data_dir)
-    known = F.col("topic").isin(list(TOPICS[t] for t in ["text_lines", "post_log", "score_events", "launch_events"]))
+    known = F.col("topic").isin(list(TOPICS[t] for t in CONSUMED))
     j = c.join(ends, ["topic", "partition"], "left")
     end = F.when(known, F.coalesce(F.col("log_end_offset"), F.lit(0))).otherwise(F.col("log_end_offset"))
     return j.select(
@@ -242,3 +310,34 @@ SELECT event_id, acked, landed,
             ELSE 'never_sent' END AS status
 FROM j
 """
+
+RESET_GROUP_POSITIONS_SQL = """
+WITH l AS (
+  SELECT topic, partition, "offset", timestamp FROM text_lines UNION ALL SELECT topic, partition, "offset", timestamp FROM post_log
+  UNION ALL SELECT topic, partition, "offset", timestamp FROM score_events
+  UNION ALL SELECT topic, partition, "offset", timestamp FROM launch_events
+),
+b AS (
+  SELECT topic, partition,
+         coalesce(min("offset") FILTER (WHERE timestamp >= TIMESTAMPTZ '2026-02-16 00:00:00+00'), max("offset") + 1) AS new_offset
+  FROM l GROUP BY 1, 2
+),
+c AS (
+  SELECT group_id, topic, partition, arg_max("offset", (committed_at, "offset")) AS old_offset
+  FROM consumer_positions GROUP BY 1, 2, 3
+)
+SELECT g.group_id, b.topic, b.partition, c.old_offset, b.new_offset
+FROM (SELECT DISTINCT group_id, topic FROM consumer_positions) g JOIN b USING (topic)
+LEFT JOIN c ON c.group_id = g.group_id AND c.topic = b.topic AND c.partition = b.partition
+"""
+
+PRODUCER_HEALTH_HOURLY_SQL = """
+WITH r AS (SELECT DISTINCT * FROM send_receipts),
+h AS (SELECT *, make_timestamp(CAST(floor(epoch_us(sent_at) / 3600000000) AS BIGINT) * 3600000000) AS window_start FROM r)
+SELECT window_start, count(*) AS sends, count(*) FILTER (WHERE outcome = 'error') AS errors,
+       count(*) FILTER (WHERE outcome = 'timeout') AS timeouts, count(*) FILTER (WHERE attempt > 1) AS retries,
+       count(*) FILTER (WHERE outcome = 'error') / count(*) AS error_rate,
+       count(*) FILTER (WHERE attempt > 1) / count(*) AS retry_rate, count(DISTINCT event_id) AS events,
+       count(DISTINCT event_id) FILTER (WHERE event_id IN (SELECT event_id FROM score_events WHERE event_id IS NOT NULL)) AS landed
+FROM h GROUP BY 1
+"""

@@ -45,14 +45,20 @@ def parsed(posts_log: DataFrame) -> DataFrame:
     return withtext.withColumn("_obj", J.is_object(F.col("_v"), F.col("_t"))).drop("_t")
 
 
-def typed_fields(v: Column) -> list[Column]:
+_FIELD_NAMES = ["CreatedAt", "Id", "Lang", "Retweet", "Text", "Username"]
+#: The names under which ``post_export`` writes the same fields.
+_EXPORT_NAMES = ["createdAt", "id", "lang", "retweet", "text", "username"]
+
+
+def typed_fields(v: Column, names: list[str] = _FIELD_NAMES) -> list[Column]:
+    created, number, lang, retweet, text, username = names
     return [
-        J.long_field(v, "CreatedAt", quoted=True).alias("created_at"),
-        J.long_field(v, "Id", quoted=True).alias("id"),
-        J.string_field(v, "Lang").alias("lang"),
-        J.boolean_field(v, "Retweet").alias("retweet"),
-        J.string_field(v, "Text").alias("text"),
-        J.string_field(v, "Username").alias("username"),
+        J.long_field(v, created, quoted=True).alias("created_at"),
+        J.long_field(v, number, quoted=True).alias("id"),
+        J.string_field(v, lang).alias("lang"),
+        J.boolean_field(v, retweet).alias("retweet"),
+        J.string_field(v, text).alias("text"),
+        J.string_field(v, username).alias("username"),
     ]
 
 
@@ -85,6 +91,29 @@ def post_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def post_dead_letter_retry(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Read the dead letters again, each field under the name that ``post_ingest`` reads or else the one that ``post_export`` writes.
+
+    Letters with a language and a repost flag are 'recovered' and written as a post log of their own
+    under ``folder``, from which the sentiment job can run.  The others stay 'dead' and go to ``quarantine`` there.
+    """
+    folder = folder or job_folder(spark, "post-retry")
+    dead = classify(log(spark, data_dir, "post_log")).where("reason is not null").drop(*POST_FIELDS)
+    again = parsed(dead)
+    fields = zip(typed_fields(F.col("_v")), typed_fields(F.col("_v"), _EXPORT_NAMES), POST_FIELDS, strict=True)
+    read = again.select(*dead.columns, "_obj", *[F.coalesce(first, second).alias(name) for first, second, name in fields])
+    status = F.when(F.col("_obj") & F.col("lang").isNotNull() & F.col("retweet").isNotNull(), "recovered").otherwise("dead")
+    kept = [F.when(F.col("status") == "recovered", F.col(name)).alias(name) for name in POST_FIELDS]
+    read.withColumn("status", status).select(*dead.columns, "status", *kept).write.parquet(f"{folder}/letters")
+    letters = spark.read.parquet(f"{folder}/letters")
+
+    body = F.to_json(F.struct(*[F.col(name).alias(field) for name, field in zip(POST_FIELDS, _FIELD_NAMES, strict=True)]))
+    recovered = letters.where("status = 'recovered'").withColumns({"topic": F.lit("tweets-retry"), "value": F.encode(body, "UTF-8")})
+    recovered.select("topic", "partition", "offset", "timestamp", "key", "value").write.parquet(f"{folder}/post_log.parquet")
+    letters.where("status = 'dead'").select("partition", "offset", "reason", F.col("value").alias("raw")).write.parquet(f"{folder}/quarantine")
+    return letters.select("partition", "offset", "reason", "status", *POST_FIELDS)
+
+
 def valid_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     c = classify(log(spark, data_dir, "post_log"))
     return c.where(F.col("reason").isNull()).drop("reason")

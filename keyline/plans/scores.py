@@ -138,13 +138,11 @@ def hourly_scores_fetch(
 
 
 def materialize_hourly_windows(spark: SparkSession, data_dir: str, out_dir: str) -> None:
-    """Write the hourly window store: one folder per game, windows sorted by
-    start, so a fetch of one game's time range reads only that game's files
-    and skips row groups outside the range."""
+    """Write the hourly window store in order of game and start, so that Parquet's
+    statistics lead a fetch of one game's time range to the few files that hold it."""
     windows = hourly_game_scores(spark, data_dir)
-    windows.repartition("product_id").sortWithinPartitions("product_id", "window_start").write.mode(
-        "overwrite"
-    ).partitionBy("product_id").parquet(out_dir)
+    order = ["product_id", "window_start"]
+    windows.repartitionByRange(*order).sortWithinPartitions(*order).write.mode("overwrite").parquet(out_dir)
 
 
 def read_window_store(spark: SparkSession, out_dir: str) -> DataFrame:
