@@ -3,7 +3,7 @@
 Documents are put in order of their ids, encoded, and cut into shards of a bounded
 number of token ids.  Each shard is compressed by Re-Pair: frequent pairs of
 neighbours are replaced by new symbols again and again, and the rules are stored
-with the number of ids that each symbol stands for, so any range of ids is decoded
+with the number of ids that each new symbol stands for, so any range of ids is decoded
 without the rest.  A shard is one Parquet row: arrays are little-endian, 16 bits wide
 if the symbols fit and 32 bits otherwise.
 
@@ -14,17 +14,22 @@ play no part.
 
 from __future__ import annotations
 
+import json
+import re
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyline.llm.arrow_text import slices
+from keyline.llm.byte_bpe import PATTERN
 from keyline.llm.chunks import ChunkTable, library_tokenizer
 from keyline.session import job_folder
 
@@ -35,7 +40,7 @@ _NARROW = 1 << 16
 #: Rules are found by a hash of so many bits; tables of this size stay in the cache.
 _SLOT_BITS = 18
 
-_SHARD = "part int, number int, vocabulary int, width int, doc_ids binary, sizes binary, rounds binary, rules binary, symbols binary, n_ids long"
+_SHARD = "part int, number int, vocabulary int, width int, doc_ids binary, sizes binary, rounds binary, rules binary, lengths binary, symbols binary, n_ids long"
 
 
 @dataclass
@@ -43,12 +48,13 @@ class RePair:
     """A sequence of symbols, and the rules that turn symbols of ``first`` and above into pairs.
 
     ``rounds`` has the number of rules after each round; a rule only uses symbols of
-    earlier rounds.  ``lengths`` has the number of ids that each symbol stands for.
+    earlier rounds.  ``lengths`` has the number of ids that each rule stands for.
     """
 
     first: int
     rounds: np.ndarray
     rules: np.ndarray
+    lengths: np.ndarray
     symbols: np.ndarray
 
     @classmethod
@@ -72,13 +78,27 @@ class RePair:
             rule = rule_of[slots]
             places = np.flatnonzero(np.append(rule_codes, 0)[rule] == codes)
             places = places[rule[places] < len(pairs)]
+            places = places[cls._apart(places, symbols)]
             symbols[places] = vocabulary + len(rules) + rule[places]
             keep = np.ones(len(symbols), bool)
             keep[places + 1] = False
             symbols = symbols[keep]
             rules += pairs
             ends.append(len(rules))
-        return cls(vocabulary, np.array(ends, np.uint32), np.array(rules, np.uint32).reshape(-1, 2), symbols)
+        rules, lengths = np.array(rules, np.uint32).reshape(-1, 2), np.ones(vocabulary + len(rules), np.uint32)
+        for begin, end in zip([0, *ends], ends, strict=False):
+            lengths[vocabulary + begin : vocabulary + end] = lengths[rules[begin:end]].sum(axis=1)
+        return cls(vocabulary, np.array(ends, np.uint32), rules, lengths[vocabulary:], symbols)
+
+    @staticmethod
+    def _apart(places: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+        """Places to replace: in a run of one symbol, pairs of it overlap, and every second one is taken."""
+        alike = symbols[places] == symbols[places + 1]
+        if not alike.any():
+            return np.ones(len(places), bool)
+        fresh = np.append(True, np.diff(places) > 1) | ~alike
+        begins = np.maximum.accumulate(np.where(fresh, np.arange(len(places)), 0))
+        return ~alike | ((np.arange(len(places)) - begins) % 2 == 0)
 
     @staticmethod
     def _slots(codes: np.ndarray) -> np.ndarray:
@@ -92,7 +112,7 @@ class RePair:
         counts = np.diff(np.append(starts, len(ordered)))
         found, counts = ordered[starts[counts >= least]], counts[counts >= least]
         lefts, rights = found >> np.uint64(32), found & np.uint64(0xFFFFFFFF)
-        usable = (lefts != rights) & (lefts != border) & (rights != border)
+        usable = (lefts != border) & (rights != border)
         found = found[usable][np.argsort(-counts[usable], kind="stable")][: 3 * most]
         lefts, rights, taken, chosen = set(), set(), set(), []
         for code, slot in zip(found.tolist(), cls._slots(found).tolist(), strict=True):
@@ -104,38 +124,88 @@ class RePair:
                 chosen.append((a, b))
         return chosen
 
-    @property
-    def lengths(self) -> np.ndarray:
-        sizes = np.ones(self.first + len(self.rules), np.int64)
+    @cached_property
+    def _sizes(self) -> np.ndarray:
+        return np.concatenate((np.ones(self.first, np.int64), self.lengths.astype(np.int64)))
+
+    @cached_property
+    def _expansions(self) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all symbols in one array, and where those of each symbol begin."""
+        begins = np.concatenate(([0], np.cumsum(self._sizes)[:-1]))
+        ids = np.empty(int(self._sizes.sum()), np.uint32)
+        ids[: self.first] = np.arange(self.first)
         for begin, end in zip([0, *self.rounds.tolist()], self.rounds.tolist(), strict=False):
-            sizes[self.first + begin : self.first + end] = sizes[self.rules[begin:end]].sum(axis=1)
-        return sizes
+            made = self._looked_up(ids, begins, self.rules[begin:end].ravel())
+            start = begins[self.first + begin]
+            ids[start : start + len(made)] = made
+        return ids, begins
+
+    def _looked_up(self, ids: np.ndarray, begins: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+        sizes = self._sizes[symbols]
+        ends = np.cumsum(sizes)
+        return ids[np.repeat(begins[symbols] - ends + sizes, sizes) + np.arange(int(ends[-1]) if len(ends) else 0)]
 
     def expand(self, symbols: np.ndarray) -> np.ndarray:
         """Ids that symbols stand for."""
-        symbols = symbols.astype(np.uint32)
-        for begin in [*self.rounds.tolist()[-2::-1], 0] if len(self.rounds) else []:
-            made = symbols >= self.first + begin
-            places = np.arange(len(symbols)) + np.cumsum(made) - made
-            out = np.empty(len(symbols) + int(made.sum()), np.uint32)
-            pairs = self.rules[symbols[made] - self.first]
-            out[places[~made]] = symbols[~made]
-            out[places[made]], out[places[made] + 1] = pairs[:, 0], pairs[:, 1]
-            symbols = out
-        return symbols
+        return self._looked_up(*self._expansions, symbols)
 
     def ids(self, start: int, stop: int) -> np.ndarray:
         """The ids from ``start`` to ``stop`` alone."""
-        ends = np.cumsum(self.lengths[self.symbols])
+        ends = np.cumsum(self._sizes[self.symbols])
         low, high = np.searchsorted(ends, start, side="right"), np.searchsorted(ends, stop, side="left") + 1
         begin = int(ends[low - 1]) if low else 0
         return self.expand(self.symbols[low:high])[start - begin : stop - begin]
 
 
+#: Texts for which every version of Unicode agrees on what letters, digits and spaces are.
+_SETTLED = re.compile("[\\t\\n\\x20-\\x7e\\xa1-\\u024f]*")
+
+
+def _byte_letters() -> list[str]:
+    """The printable character that stands for each byte in the vocabularies of byte-level tokenizers."""
+    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = iter(range(0x100, 0x200))
+    return [chr(byte if byte in printable else next(others)) for byte in range(256)]
+
+
+class WordEncoder:
+    """Packed ids of chunks, as the ``tokenizers`` library gives them.
+
+    With a plain byte-level tokenizer, its model is called on the words of a chunk, which spares the
+    library's bookkeeping of places in the text, most of its time.  Chunks with rare
+    characters or special tokens, and other tokenizers, take the whole way.
+    """
+
+    def __init__(self, definition: str):
+        self.whole = library_tokenizer(definition)
+        parts = json.loads(definition)
+        split = parts.get("pre_tokenizer") or {}
+        plain = split.get("type") == "ByteLevel" and not split.get("add_prefix_space") and split.get("use_regex", True)
+        self.model = self.whole.tokenizer.model if plain and not parts.get("normalizer") else None
+        self.letters = dict(enumerate(_byte_letters()))
+        self.words = regex.compile(PATTERN)
+
+    def _ids(self, chunk: str) -> bytes:
+        tokenize, letters = self.model.tokenize, self.letters
+        if chunk[1:].isalpha() and chunk[0] == " ":  # one word, as most chunks are
+            tail = chunk[1:] if chunk.isascii() else chunk[1:].encode().decode("latin-1").translate(letters)
+            return array("I", [token.id for token in tokenize(letters[32] + tail)]).tobytes()
+        words = [word.encode().decode("latin-1").translate(letters) for word in self.words.findall(chunk)]
+        return array("I", [token.id for word in words for token in tokenize(word)]).tobytes()
+
+    def __call__(self, chunks: list[str]) -> list[bytes]:
+        if self.model is None:
+            return [ids.tobytes() for ids in self.whole(chunks)]
+        found = [None if "<|" in chunk or not _SETTLED.fullmatch(chunk) else self._ids(chunk) for chunk in chunks]
+        rest = [i for i, ids in enumerate(found) if ids is None]
+        for i, ids in zip(rest, self.whole([chunks[i] for i in rest]), strict=True):
+            found[i] = ids.tobytes()
+        return found
+
+
 @lru_cache(2)
 def _encoder(definition: str) -> ChunkTable:
-    tokenizer = library_tokenizer(definition)
-    return ChunkTable(lambda chunks: [ids.tobytes() for ids in tokenizer(chunks)])
+    return ChunkTable(WordEncoder(definition))
 
 
 def write_shards(
@@ -167,9 +237,9 @@ def write_shards(
             packed = RePair.compress(np.frombuffer(b"".join(ids), "<u4"), vocabulary, end_id)
             kind = "<u2" if vocabulary + len(packed.rules) <= _NARROW else "<u4"
             sizes = np.array([len(x) // 4 for x in ids], "<u4")
-            cells = sizes, packed.rounds.astype("<u4"), packed.rules.astype(kind), packed.symbols.astype(kind)
+            cells = sizes, packed.rounds.astype("<u4"), packed.rules.astype(kind), packed.lengths.astype("<u4"), packed.symbols.astype(kind)
             row = part, number, vocabulary, int(kind[-1]), np.array(names, "<i8").tobytes(), *(cell.tobytes() for cell in cells), int(sizes.sum())
-            kinds = [*[pa.int32()] * 4, *[pa.binary()] * 5, pa.int64()]
+            kinds = [*[pa.int32()] * 4, *[pa.binary()] * 6, pa.int64()]
             return pa.RecordBatch.from_arrays([pa.array([v], k) for v, k in zip(row, kinds, strict=True)], [f.split()[0] for f in _SHARD.split(", ")])
 
         for batch in slices(batches, "text"):
@@ -193,6 +263,29 @@ def write_shards(
 _UNNAMED = -(1 << 63)
 
 
+def _opened(row: dict) -> tuple[np.ndarray, np.ndarray, RePair]:
+    """Document ids of a shard, where the token ids of each document end, and all token ids."""
+    kind = f"<u{row['width']}"
+    rules, symbols = np.frombuffer(row["rules"], kind).reshape(-1, 2), np.frombuffer(row["symbols"], kind)
+    packed = RePair(row["vocabulary"], np.frombuffer(row["rounds"], "<u4"), rules, np.frombuffer(row["lengths"], "<u4"), symbols)
+    return np.frombuffer(row["doc_ids"], "<i8"), np.cumsum(np.frombuffer(row["sizes"], "<u4"), dtype=np.int64), packed
+
+
+def read_documents(spark: SparkSession, folder: str, doc_ids: list[int]) -> DataFrame:
+    """``doc_id`` and packed ``ids`` of single documents; only their part of a shard is decoded."""
+    wanted = np.array(sorted(doc_ids), np.int64)
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                names, ends, packed = _opened(row)
+                places = np.flatnonzero(np.isin(names, wanted))
+                found = [packed.ids(int(ends[i - 1]) if i else 0, int(ends[i])).astype("<u4").tobytes() for i in places.tolist()]
+                yield pa.RecordBatch.from_arrays([pa.array(names[places]), pa.array(found, pa.binary())], ["doc_id", "ids"])
+
+    return spark.read.parquet(folder).mapInArrow(pick, "doc_id long, ids binary")
+
+
 def read_shards(spark: SparkSession, folder: str) -> DataFrame:
     """One row per document of a folder of shards: ``doc_id``, ``start`` (ids of all documents before it) and ``ids`` (packed 32-bit)."""
     shards = spark.read.parquet(folder)
@@ -207,12 +300,9 @@ def read_shards(spark: SparkSession, folder: str) -> DataFrame:
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                names, sizes = np.frombuffer(row["doc_ids"], "<i8"), np.frombuffer(row["sizes"], "<u4").astype(np.int64)
-                rounds, kind = np.frombuffer(row["rounds"], "<u4"), f"<u{row['width']}"
-                rules, symbols = np.frombuffer(row["rules"], kind).reshape(-1, 2), np.frombuffer(row["symbols"], kind)
-                packed = RePair(row["vocabulary"], rounds, rules, symbols)
+                names, ends, packed = _opened(row)
+                sizes = np.diff(ends, prepend=0)
                 ids = packed.expand(packed.symbols).astype("<u4").tobytes()
-                ends = np.cumsum(sizes)
                 parts_ = [ids[4 * a : 4 * b] for a, b in zip((ends - sizes).tolist(), ends.tolist(), strict=True)]
                 cells = pa.array(names, mask=names == _UNNAMED), pa.array(row["start"] + ends - sizes), pa.array(parts_, pa.binary())
                 yield pa.RecordBatch.from_arrays(list(cells), ["doc_id", "start", "ids"])

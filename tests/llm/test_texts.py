@@ -104,6 +104,33 @@ def test_re_pair_decodes_any_range():
         assert (packed.ids(start, stop) == ids[start:stop]).all()
 
 
+def test_single_documents_are_decoded_alone(spark, docs, rows):
+    path = tokenizer_file("byte_bpe_50k.json")
+    tokenizer, wanted = Tokenizer.from_file(path), [3, 40, 41, 77]
+    folder = token_shards.write_shards(docs, path, shard_ids=2000)
+    found = token_shards.read_documents(spark, folder, [*wanted, 10**6]).collect()
+    want = ordered((i, [*tokenizer.encode(text, add_special_tokens=False).ids, 0]) for i, text in rows if i in wanted)
+    assert ordered((row.doc_id, np.frombuffer(row.ids, "<u4").tolist()) for row in found) == want
+
+
+def test_words_are_encoded_as_by_the_whole_library():
+    """Chunks made up for the test: contractions, marks, numbers, controls, letters of many scripts."""
+    with open(tokenizer_file("byte_bpe_50k.json"), encoding="utf-8") as file:
+        definition = file.read()
+    encoder, tokenizer = token_shards.WordEncoder(definition), Tokenizer.from_str(definition)
+    chunks = ["", " ", "a", " it's", " Été,", " naïve", " x\ny", "\n\n z", " ½²ª", " \xad-", "a\xa0b", " \x1c", " 漢字", " 12ab!?", " <|endoftext|>", " ŉ", "  two", "\t\ta"]
+    got = [np.frombuffer(ids, "<u4").tolist() for ids in encoder(chunks)]
+    assert got == [tokenizer.encode(chunk, add_special_tokens=False).ids for chunk in chunks]
+
+
+def test_re_pair_shortens_runs_of_one_id():
+    ids = np.concatenate([np.full(n, 7) if n % 2 else np.arange(1, n + 1) for n in range(1, 120)]).astype(np.uint32)
+    packed = token_shards.RePair.compress(ids, 200, 0)
+    assert (packed.expand(packed.symbols) == ids).all()
+    assert [7, 7] in packed.rules.tolist()
+    assert token_shards.RePair.compress(np.full(4096, 7, np.uint32), 200, 0).symbols.size < 20
+
+
 def test_re_pair_joins_long_copied_passages():
     rng = np.random.default_rng(2)
     passage = rng.permutation(np.arange(1, 1001))
