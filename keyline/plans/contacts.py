@@ -20,6 +20,7 @@ from keyline.operators import routing
 from keyline.operators.scans import previous, running
 from keyline.operators.tables import join_tables, snapshot
 from keyline.plans.common import ARRIVAL, log, raw_log
+from keyline.session import job_folder
 from keyline.sources.logs import read_table
 
 COUNTRY = "customer-country"
@@ -44,8 +45,16 @@ def topics_scan(
     )
 
 
-def print_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Country records rendered as the console consumer prints them."""
+def print_records(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Country records rendered as the console consumer prints them, and written as text to ``console`` under ``folder``."""
+    folder = folder or job_folder(spark, "print-records")
+    rendered_records(spark, data_dir).write.parquet(f"{folder}/records")
+    lines = spark.read.parquet(f"{folder}/records")
+    lines.select("line").write.text(f"{folder}/console")
+    return lines
+
+
+def rendered_records(spark: SparkSession, data_dir: str) -> DataFrame:
     c = topic(spark, data_dir, COUNTRY)
     null = F.lit("null")
     line = F.format_string(
@@ -59,11 +68,6 @@ def print_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return c.select("partition", "offset", line.alias("line"))
 
 
-def write_lines(lines: DataFrame, out_dir: str) -> None:
-    """Text sink for rendered lines: one line per record."""
-    lines.select("line").write.mode("overwrite").text(out_dir)
-
-
 def route_by_key(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
     """Partition of every distinct key under the default key hash."""
     keys = read_table(spark, data_dir, "contact_log").where(F.col("key").isNotNull()).select("key").distinct()
@@ -86,9 +90,14 @@ def route_hot_key(spark: SparkSession, data_dir: str, n: int = 4, hot: str = HOT
 
 
 def publish_records(
-    spark: SparkSession, data_dir: str, n: int = 3, to_topic: str = "customer-country-copy", bucket_us: int = MICROS["h"]
+    spark: SparkSession,
+    data_dir: str,
+    n: int = 3,
+    to_topic: str = "customer-country-copy",
+    bucket_us: int = MICROS["h"],
+    folder: str | None = None,
 ) -> DataFrame:
-    """Receipts of appending keyed country records to a new topic of n partitions.
+    """Append keyed country records to a new topic of n partitions, in folders by topic and partition; returns the receipts.
 
     Each record goes to its key's partition; offsets count from 0 per target
     partition in input order, computed as a bucketed running count so a hot
@@ -105,22 +114,19 @@ def publish_records(
         how="sum",
         out="_n",
     )
-    return numbered.select(
+    receipts = numbered.select(
         F.lit(to_topic).alias("topic"),
-        F.col("_target").alias("partition"),
+        F.col("_target").cast("int").alias("partition"),
         (F.col("_n") - 1).alias("offset"),
         "key",
         "value",
         F.col("partition").alias("source_partition"),
         F.col("offset").alias("source_offset"),
     )
-
-
-def write_published(receipts: DataFrame, out_dir: str) -> None:
-    """Write published records under topic and partition folders."""
-    receipts.select("topic", "partition", "offset", "key", "value").write.mode("append").partitionBy(
-        "topic", "partition"
-    ).parquet(out_dir)
+    # Each record carries its place in the source, which makes the written topic its own list of receipts.
+    folder = folder or job_folder(spark, "published")
+    receipts.hint("rebalance", "partition").write.partitionBy("topic", "partition").parquet(folder)
+    return spark.read.schema(receipts.schema).parquet(folder).select(receipts.columns)
 
 
 def contact_country_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -224,18 +230,13 @@ def checked_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def contact_checked_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    return checked_contacts(spark, data_dir)
-
-
-def write_checked_contacts(checked: DataFrame, out_dir: str) -> None:
-    """Write passing contacts under the customer schema; refused ones go to a separate folder."""
-    checked.cache()
-    checked.where(F.col("status") == "written").select(
-        F.col("name").cast("string"), F.col("ssn").cast("string")
-    ).write.mode("overwrite").parquet(f"{out_dir}/customers")
-    checked.where(F.col("status") == "refused").write.mode("overwrite").parquet(f"{out_dir}/refused")
-    checked.unpersist()
+def contact_checked_export(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Write passing contacts to ``customers`` under the customer schema; returns the report on all, refused ones too."""
+    folder = folder or job_folder(spark, "checked-contacts")
+    checked_contacts(spark, data_dir).write.parquet(f"{folder}/report")
+    report = spark.read.parquet(f"{folder}/report")
+    report.where("status = 'written'").select("name", "ssn").write.parquet(f"{folder}/customers")
+    return report
 
 
 def contact_versions_read(spark: SparkSession, data_dir: str, versions: dict[int, list[str]] | None = None) -> DataFrame:
@@ -275,13 +276,13 @@ def binary_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def contact_binary_read(spark: SparkSession, data_dir: str) -> DataFrame:
-    return binary_contacts(spark, data_dir).drop("value")
-
-
-def binary_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rejected binary records with their raw bytes, for the dead-letter output."""
-    return binary_contacts(spark, data_dir).where(F.col("status") == "rejected").select("partition", "offset", "value")
+def contact_binary_read(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Typed rows of the binary customers; rejected records go to ``dead-letters`` under ``folder`` with their bytes."""
+    folder = folder or job_folder(spark, "binary-contacts")
+    binary_contacts(spark, data_dir).write.parquet(f"{folder}/read")
+    rows = spark.read.parquet(f"{folder}/read")
+    rows.where("status = 'rejected'").select("partition", "offset", "value").write.parquet(f"{folder}/dead-letters")
+    return rows.drop("value")
 
 
 # Reference SQL (DuckDB dialect) for the jobs above, used by the tests.

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from keyline.functions.time import MICROS, at, bucket
 from keyline.operators.tables import change_feed, compact, snapshot
 from keyline.plans.common import ARRIVAL, arrival, log, raw_log
+from keyline.session import job_folder
 
 
 def player_snapshot(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
@@ -52,11 +53,16 @@ def player_changes_feed(spark: SparkSession, data_dir: str, bucket_us: int = MIC
     )
 
 
-def compact_player_log(spark: SparkSession, data_dir: str, cutoff: str = "2026-02-23 00:00") -> DataFrame:
-    """Compacted player log: newest record per (topic, partition, id) below the cutoff, tail kept."""
-    changes = log(spark, data_dir, "player_changes")
-    kept = compact(changes, ["topic", "partition", "id"], "offset", F.col("timestamp") >= at(cutoff))
-    return kept.select("partition", "offset", "timestamp", "id", "name")
+def compact_player_log(
+    spark: SparkSession, data_dir: str, cutoff: str = "2026-02-23 00:00", folder: str | None = None
+) -> DataFrame:
+    """Compacted player log: newest record per (topic, partition, id) below the cutoff, tail kept.
+
+    It is written under ``folder``, by default a new one, and returned as read back.
+    """
+    folder = folder or job_folder(spark, "compacted-players")
+    write_compacted_log(spark, data_dir, folder, cutoff)
+    return spark.read.parquet(f"{folder}/log").select("partition", "offset", "timestamp", "id", "name")
 
 
 def next_offsets(changes: DataFrame) -> DataFrame:
@@ -70,10 +76,8 @@ def write_compacted_log(spark: SparkSession, data_dir: str, out_dir: str, cutoff
     uncompacted log ended even when compaction removed its newest rows."""
     changes = log(spark, data_dir, "player_changes")
     kept = compact(changes, ["topic", "partition", "id"], "offset", F.col("timestamp") >= at(cutoff))
-    kept.repartitionByRange("partition", "offset").sortWithinPartitions("partition", "offset").write.mode(
-        "overwrite"
-    ).parquet(f"{out_dir}/log")
-    next_offsets(changes).write.mode("overwrite").parquet(f"{out_dir}/next_offsets")
+    kept.repartitionByRange("partition", "offset").sortWithinPartitions("partition", "offset").write.parquet(f"{out_dir}/log")
+    next_offsets(changes).write.parquet(f"{out_dir}/next_offsets")
 
 
 # Reference SQL (DuckDB dialect) for the jobs above, used by the tests.

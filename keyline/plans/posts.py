@@ -67,9 +67,17 @@ def typed_posts(posts_log: DataFrame) -> DataFrame:
     return parsed(posts_log).where("_obj").select("*", *typed_fields(F.col("_v"))).drop("_v", "_obj")
 
 
-def post_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed posts with their log position; non-objects give no row."""
-    return typed_posts(log(spark, data_dir, "post_log")).select("partition", "offset", *POST_FIELDS)
+def post_ingest(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Typed posts with their log position; records that hold no JSON object go to the dead letters.
+
+    Both are written under ``folder``, by default a new one, as ``output=posts`` and ``output=dead-letters``.
+    """
+    folder = folder or job_folder(spark, "post-ingest")
+    read = parsed(log(spark, data_dir, "post_log"))
+    output = F.when(F.col("_obj"), "posts").otherwise("dead-letters").alias("output")
+    rows = read.select("partition", "offset", *typed_fields(F.col("_v")), F.when(~F.col("_obj"), F.col("value")).alias("raw"), output)
+    rows.write.partitionBy("output").parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder).where("output = 'posts'").select("partition", "offset", *POST_FIELDS)
 
 
 def classify(posts_log: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from keyline.functions.time import micros, utc_date
 from keyline.plans.common import log, raw_log
+from keyline.session import job_folder
 
 
 def _ticks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,15 +86,21 @@ def daily_top_gainers(spark: SparkSession, data_dir: str, k: int = 10) -> DataFr
 
 
 def retain_log_by_age(
-    spark: SparkSession, data_dir: str, now: str = "2026-03-02 00:00", retention: str = "7d"
+    spark: SparkSession, data_dir: str, now: str = "2026-03-02 00:00", retention: str = "7d", folder: str | None = None
 ) -> DataFrame:
     """Tick records whose log-append time is at or after now - retention.
 
+    What is retained is written to ``log`` under ``folder``, by default a new one, and the next offset
+    of every partition, also of those that lose all records, to ``next_offsets``.
+
     The filter is on a plain column, so it reaches the Parquet scan as a
     pushed predicate and row groups wholly older than the cut-off are skipped.
     """
     cutoff = F.timestamp_micros(F.lit(_epoch_us(now) - micros(retention)))
-    return log(spark, data_dir, "price_ticks", where=F.col("timestamp") >= cutoff)
+    folder = folder or job_folder(spark, "retained-ticks")
+    log(spark, data_dir, "price_ticks", where=F.col("timestamp") >= cutoff).write.parquet(f"{folder}/log")
+    retained_next_offsets(spark, data_dir).write.parquet(f"{folder}/next_offsets")
+    return spark.read.parquet(f"{folder}/log")
 
 
 def _epoch_us(value: str) -> int:
@@ -107,7 +114,7 @@ def retained_next_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next offset per partition of the tick log, to keep beside a retained log
     so that appends continue at the right offset even when every record of a
     partition has expired."""
-    t = log(spark, data_dir, "price_ticks")
+    t = raw_log(spark, data_dir, "price_ticks")
     return t.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("next_offset"))
 
 

@@ -96,10 +96,14 @@ def personal_bests(spark: SparkSession, data_dir: str, bucket_us: int = MICROS["
     return r.where(best).select("partition", "offset", "player_id", "product_id", "score", "previous_best")
 
 
-def hourly_game_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per game and tumbling event-time hour: records, scored records, total and best."""
-    s = log(spark, data_dir, "score_events")
-    return hourly_windows(s)
+def hourly_game_scores(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Per game and tumbling event-time hour: records, scored records, total and best.
+
+    The windows are written as a store under ``folder``, by default a new one, and returned as read back.
+    """
+    folder = folder or job_folder(spark, "hourly-windows")
+    materialize_hourly_windows(spark, data_dir, folder)
+    return read_window_store(spark, folder)
 
 
 def hourly_windows(s: DataFrame) -> DataFrame:
@@ -125,11 +129,7 @@ def hourly_scores_fetch(
     store: DataFrame | None = None,
 ) -> DataFrame:
     """One game's hourly windows with start <= window_start <= end, from the window store, which is written first if none is given."""
-    if store is None:
-        folder = job_folder(spark, "hourly-windows")
-        materialize_hourly_windows(spark, data_dir, folder)
-        store = read_window_store(spark, folder)
-    windows = store
+    windows = store if store is not None else hourly_game_scores(spark, data_dir)
     return windows.where(
         (F.col("product_id") == F.lit(product_id))
         & (F.col("window_start") >= at(start))
@@ -140,9 +140,9 @@ def hourly_scores_fetch(
 def materialize_hourly_windows(spark: SparkSession, data_dir: str, out_dir: str) -> None:
     """Write the hourly window store in order of game and start, so that Parquet's
     statistics lead a fetch of one game's time range to the few files that hold it."""
-    windows = hourly_game_scores(spark, data_dir)
+    windows = hourly_windows(log(spark, data_dir, "score_events"))
     order = ["product_id", "window_start"]
-    windows.repartitionByRange(*order).sortWithinPartitions(*order).write.mode("overwrite").parquet(out_dir)
+    windows.repartitionByRange(*order).sortWithinPartitions(*order).write.parquet(out_dir)
 
 
 def read_window_store(spark: SparkSession, out_dir: str) -> DataFrame:

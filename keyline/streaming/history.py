@@ -58,6 +58,32 @@ def player_history(
     return store.read("versions").where("name is not null").select("partition", "offset", "id", "name", "valid_from", "valid_to")
 
 
+# Deleted players are kept without a name, so that an older record that lands late doesn't bring them back.
+PLAYERS = Keyed("id long, latest struct<timestamp: timestamp, partition: int, offset: bigint, name: string>", ["id"])
+
+
+def _latest(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("id").agg(F.max("latest").alias("latest"))
+
+
+def player_table(
+    spark: SparkSession, data_dir: str, folder: str | None = None, max_files_per_trigger: int | None = None, trigger: str | None = "available_now"
+) -> DataFrame:
+    """The current player table, deletes applied, kept in ``folder`` and upserted with what was appended to the changelog.
+
+    A lookup of one player, ``TableStore.read("players", (id,))``, opens one bucket.
+    """
+    folder = folder or job_folder(spark, "player_table")
+    store = TableStore(spark, folder, {"players": PLAYERS})
+
+    def upsert(batch: DataFrame) -> None:
+        store.commit(merge={"players": (_latest(batch.select("id", F.struct("timestamp", "partition", "offset", "name").alias("latest"))), _latest)})
+
+    each_batch(read_stream(spark, data_dir, "player_changes", max_files_per_trigger), folder, upsert, trigger)
+    live = store.read("players").where("latest.name is not null")
+    return live.select("id", F.col("latest.name").alias("name"), F.col("latest.timestamp").alias("updated_at"))
+
+
 # Reference SQL (DuckDB dialect), used by the tests.
 PLAYER_HISTORY_SQL = """
 WITH p AS (SELECT DISTINCT * FROM player_changes),

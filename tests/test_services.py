@@ -7,9 +7,10 @@ import os
 
 from pyspark.sql import functions as F
 
-from keyline.plans import archive, offsets, posts
+from keyline.plans import archive, contacts, copartition, offsets, players, posts, prices
 from keyline.sources.logs import once_per_position, read_table
-from keyline.streaming import sentiment
+from keyline.streaming import notices, sentiment
+from test_murmur_reference import murmur2_py
 from oracle import rows_of_spark
 
 
@@ -71,3 +72,54 @@ def test_dead_letters_are_read_under_both_namings(spark, odd, scratch):
         recovered += usable
     assert recovered and posts.valid_posts(spark, scratch).count() == recovered
     assert spark.read.parquet(f"{scratch}/quarantine").count() == len(dead) - recovered
+
+
+def test_players_share_partitions_in_all_copied_logs(spark, odd, scratch):
+    moved = copartition.copartition_player_logs(spark, odd, 5, scratch).collect()
+    new = {(row.topic, row.source_partition, row.source_offset): (row.partition, row.offset) for row in moved}
+    for table, player in copartition.PLAYER_LOGS.items():
+        rows = sorted(once_per_position(read_table(spark, odd, table)).collect(), key=lambda row: (row.timestamp, row.partition, row.offset))
+        filled, unknown = [0] * 5, 0
+        for row in rows:
+            if row[player] is None:
+                target, unknown = unknown % 5, unknown + 1
+            else:
+                target = (murmur2_py(str(row[player]).encode()) & 0x7FFFFFFF) % 5
+            assert new.pop((row.topic, row.partition, row.offset)) == (target, filled[target])
+            filled[target] += 1
+        copy = spark.read.parquet(f"{scratch}/{table}").drop("partition", "offset")
+        copy = copy.withColumnsRenamed({"source_partition": "partition", "source_offset": "offset"}).select(read_table(spark, odd, table).columns)
+        assert rows_of_spark(copy) == rows_of_spark(once_per_position(read_table(spark, odd, table)))
+    assert not new
+
+
+def test_every_notice_reaches_the_action(spark, sf0001, scratch):
+    os.mkdir(f"{scratch}/sent")
+
+    def send(rows):
+        for row in rows:
+            with open(f"{scratch}/sent/{row.partition}-{row.offset}", "w") as file:
+                file.write(row.new_player_name)
+
+    found = notices.lead_change_notices(spark, sf0001, f"{scratch}/run", send).collect()
+    assert found and set(os.listdir(f"{scratch}/sent")) == {f"{row.partition}-{row.offset}" for row in found}
+    again = notices.lead_change_notices(spark, sf0001, f"{scratch}/run", send)
+    assert again.count() == len(found)
+
+
+def test_jobs_write_what_they_report(spark, odd, scratch):
+    report = contacts.contact_checked_export(spark, odd, f"{scratch}/checked")
+    customers = spark.read.parquet(f"{scratch}/checked/customers")
+    assert customers.columns == ["name", "ssn"]
+    assert rows_of_spark(customers) == rows_of_spark(report.where("status = 'written'").select("name", "ssn"))
+    lines = contacts.print_records(spark, odd, f"{scratch}/printed")
+    assert spark.read.text(f"{scratch}/printed/console", lineSep="\n").count() >= lines.count()
+    rejected = contacts.contact_binary_read(spark, odd, f"{scratch}/binary").where("status = 'rejected'")
+    assert spark.read.parquet(f"{scratch}/binary/dead-letters").count() == rejected.count() > 0
+    receipts = contacts.publish_records(spark, odd, folder=f"{scratch}/published")
+    assert spark.read.parquet(f"{scratch}/published").count() == receipts.count() > 0
+    posted = posts.post_ingest(spark, odd, f"{scratch}/posts").count()
+    assert posted + spark.read.parquet(f"{scratch}/posts/output=dead-letters").count() == once_per_position(read_table(spark, odd, "post_log")).count()
+    ends = {(row.topic, row.partition): row.next_offset for row in players.next_offsets(read_table(spark, odd, "price_ticks")).collect()}
+    assert prices.retain_log_by_age(spark, odd, now="2027-01-01 00:00", folder=f"{scratch}/aged").count() == 0
+    assert {(row.topic, row.partition): row.next_offset for row in spark.read.parquet(f"{scratch}/aged/next_offsets").collect()} == ends
