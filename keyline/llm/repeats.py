@@ -117,7 +117,9 @@ def _answer(most: int):
     """Tell each document of a bucket which of its contexts others have: whole, in part, or in part and with very many others."""
 
     def answer(table: pa.Table) -> pa.Table:
-        join = lambda name, kind: np.frombuffer(b"".join(table[name].to_pylist()), kind)
+        def join(name: str, kind: type) -> np.ndarray:
+            return np.frombuffer(b"".join(table[name].to_pylist()), kind)
+
         ids, prints, sizes = join("ids", np.int64), join("prints", np.int32), join("sizes", np.uint32)
         anchors, contexts = join("anchors", np.uint32), join("contexts", np.uint64)
         owner = np.repeat(np.arange(len(ids)), sizes)

@@ -43,12 +43,42 @@ def test_repetition_counts(docs, rows, empty):
     assert repetition.repetition_report(empty).count() == repetition.drop_repetitive(empty).count() == 0
 
 
-def test_looping_text_is_rejected_though_three_word_windows_pass(spark):
+def kept_by_coverage(text: str) -> bool:
+    """The verdict on repeated n-grams and lines, one n-gram and line at a time."""
+    words = re.findall(r"[^\x20\x09-\x0D]+", text)
+    total = sum(map(len, words))
+    for n, share in repetition.NGRAM_SHARES.items():
+        seen, covered = set(), set()
+        for i in range(len(words) - n + 1):
+            gram = tuple(words[i : i + n])
+            if gram in seen:
+                covered.update(range(i, i + n))
+            seen.add(gram)
+        if sum(len(words[i]) for i in covered) > share * total:
+            return False
+    seen, again = set(), 0
+    for line in text.split("\n"):
+        if line in seen:
+            again += sum(map(len, re.findall(r"[^\x20\x09-\x0D]+", line)))
+        seen.add(line)
+    return again <= repetition.LINE_SHARE * total
+
+
+def test_texts_that_only_repeated_passages_or_lines_reject(spark):
     words = [f"w{i}" for i in range(400)]
-    looping = words + words[:180]
-    frame = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(looping))], "doc_id long, text string")
-    found = {row.doc_id: (row.base_failed, row.kept) for row in repetition.repetition_report(frame, ngram_shares={5: 0.2}).collect()}
-    assert found == {1: (False, True), 2: (True, False)} or found == {1: (False, True), 2: (False, False)}
+    half_lines = [" ".join(words[i : i + 2]) for i in range(0, 100, 2)]
+    texts = [
+        " ".join(words),
+        " ".join(words + words[:130]),  # half of the words at most are in repeated windows, a quarter are said again
+        " ".join(words + words[:60]),
+        "\n".join(half_lines + half_lines[:40]),  # no window of three words would repeat but for the lines' order
+        "\n".join(half_lines + half_lines[:44:2]),
+        "\n".join(half_lines + half_lines[::2]),
+    ]
+    found = repetition.repetition_report(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    got = {row.doc_id: (row.base_failed, row.kept) for row in found}
+    assert got == {i: (got[i][0], not got[i][0] and kept_by_coverage(text)) for i, text in enumerate(texts)}
+    assert got[0] == got[2] == (False, True) and got[1] == got[5] == (False, False)
 
 
 def test_byte_bpe_equals_merges_and_decodes(docs, rows, empty):
@@ -141,7 +171,9 @@ def test_re_pair_joins_long_copied_passages():
 
 
 def contamination_of(texts, items):
-    split = lambda text: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lower(text))
+    def split(text: str) -> list[str]:
+        return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lower(text))
+
     windows: dict[tuple, set[str]] = {}
     for name, text in items:
         words = split(text or "")
