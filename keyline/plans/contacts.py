@@ -257,20 +257,35 @@ def contact_versions_read(spark: SparkSession, data_dir: str, versions: dict[int
     return c.where(known & obj).select("partition", "offset", "schema_id", *cols)
 
 
-def binary_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Length-prefixed binary customers decoded, with a status per record."""
-    c = topic(spark, data_dir, BINARY)
+def contact_name() -> Column:
+    """The name in a JSON contact; null if there is none or it is no string."""
+    v, obj = _contact_value()
+    return F.when(obj, J.string_field(v, "name"))
+
+
+def _binary_layout() -> tuple[Column, Column]:
+    """Whether a binary customer is well-formed, and the length of its name in bytes (-1: none)."""
     b = F.col("value")
     size = F.octet_length(b)
     header = b.isNotNull() & (size >= 8)
     length = F.when(header, int32_be(b, 5))
-    ok = header & (length >= -1) & ((length == -1) | (size - 8 >= length))
-    name = F.when(ok & (length >= 0), utf8(F.substring(b, 9, F.greatest(length, F.lit(0)))))
-    return c.select(
+    return header & (length >= -1) & ((length == -1) | (size - 8 >= length)), length
+
+
+def binary_name() -> Column:
+    """The name in a binary customer; null if it has none or is malformed."""
+    ok, length = _binary_layout()
+    return F.when(ok & (length >= 0), utf8(F.substring("value", 9, F.greatest(length, F.lit(0)))))
+
+
+def binary_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Length-prefixed binary customers decoded, with a status per record."""
+    ok, _ = _binary_layout()
+    return topic(spark, data_dir, BINARY).select(
         "partition",
         "offset",
-        F.when(ok, int32_be(b, 1)).alias("id"),
-        name.alias("name"),
+        F.when(ok, int32_be(F.col("value"), 1)).alias("id"),
+        binary_name().alias("name"),
         F.when(ok, F.lit("ok")).otherwise(F.lit("rejected")).alias("status"),
         "value",
     )
