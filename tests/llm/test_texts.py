@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import math
 import os
+import random
 import re
 from collections import Counter
 
@@ -217,3 +219,47 @@ def test_license_phrases_and_notices(spark, docs, empty):
     assert [tuple(row) for row in found] == [s[1:] for s in samples]
     assert licenses.scan_licenses(docs).count() == docs.count()
     assert licenses.scan_licenses(empty).count() == 0
+
+
+def licenses_of(texts: list[str]) -> list[tuple]:
+    """The licence scan of all texts, by trying every template at every word."""
+    split = [re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lower(text)) for text in texts]
+    seen = Counter(word for words in split for word in set(words))
+    found = []
+    for words in split:
+        base, labels, score = [], set(), 0.0
+        for text, label, key in [(*row, None) for row in licenses.PHRASES] + list(licenses.NOTICES):
+            template = text.split()
+            weight = [math.log((len(texts) + 1) / (seen[word] + 1)) + 0.01 for word in template]
+            phrase = (key or text).split()
+            begin = next(i for i in range(len(template)) if template[i : i + len(phrase)] == phrase)
+            for start in range(-len(template), len(words)):
+                if words[max(start + begin, 0) : max(start + begin + len(phrase), 0)] != phrase or start + begin < 0:
+                    continue
+                stand = sum(w for i, w in enumerate(weight) if 0 <= start + i < len(words) and words[start + i] == template[i])
+                if stand / sum(weight) >= licenses.LEAST_SHARE:
+                    labels.add(label)
+                    score = max(score, 1.0 if key is None else stand / sum(weight))
+                    base += [(start, label)] if key is None else []
+        places = [start for start, _ in base]
+        sides = (min(places), max(places)) if places else (None, None)
+        listed = [",".join(sorted(names)) for names in ({label for _, label in base}, labels)]
+        found.append((len(words), len(places), *sides, *listed, round(score, 9)))
+    return found
+
+
+def test_license_scan_against_every_template_at_every_word(spark):
+    draw = random.Random(5)
+    vocabulary = sorted({word for row in licenses.NOTICES for word in row[0].split()})
+    texts = ["", "   ", "MIT LICENSE", "mit", "wor\u212a licensed under cc by 4 0", "by 4 0 licensed under cc by 4 0 licensed under cc"]
+    for notice, _, _ in licenses.NOTICES * 12:  # made-up texts: notices with words changed, cut off at either end, between others
+        words = [word if draw.random() > 0.12 else draw.choice(vocabulary) for word in notice.split()]
+        words = words[draw.choice([0, 0, 1, 3]) :]
+        noise = [draw.choice([*vocabulary, "tree", "\u00e9t\u00e9"]) for _ in range(draw.choice([0, 5, 40]))]
+        texts.append(draw.choice([" ", ", ", "\n"]).join([*noise, *words, *noise[:3], *draw.choice([[], words])]).title())
+    texts += texts[:40]
+    frame = spark.createDataFrame(list(enumerate([*texts[1:], None])), "doc_id long, text string")
+    found = licenses.scan_licenses(frame).orderBy("doc_id").collect()
+    want = licenses_of([*texts[1:], ""])
+    assert [(*row[1:-1], round(row.score, 9)) for row in found] == want
+    assert len({row[5] for row in want}) > 15 and any(0 < row[-1] < 1 for row in want)
