@@ -13,7 +13,6 @@ after the last committed batch.
 
 from __future__ import annotations
 
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,8 +21,8 @@ from keyline.functions.time import bucket, micros
 from keyline.plans.scores import dedupe_by_id, window_end, with_high
 from keyline.plans.words import STOP_WORD, words_of
 from keyline.session import job_folder
-from keyline.sources.logs import LOG_POSITION, SCHEMAS, once_per_position, read_stream
-from keyline.streaming.run import each_batch, start
+from keyline.sources.logs import LOG_POSITION, SCHEMAS, read_stream
+from keyline.streaming.run import each_batch
 from keyline.streaming.store import POSITIONS, Keyed, TableStore
 
 
@@ -267,13 +266,38 @@ def player_game_stats_stream(
 
 # -- retry de-duplication ----------------------------------------------------
 
+_SCORES = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in SCHEMAS["score_events"])
 
-def _first_sends(folder: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        firsts = dedupe_by_id(once_per_position(batch))
-        firsts.write.mode("overwrite").parquet(os.path.join(folder, "out", f"batch_id={batch_id}"))
 
-    return write
+def dedupe_store(spark: SparkSession, folder: str) -> TableStore:
+    """Records whose event ids are remembered, those that are ``settled``, and ``late`` ones that may repeat a settled id."""
+    return TableStore(spark, folder, {"remembered": Keyed(_SCORES, ["event_id"])}, {"settled": _SCORES, "late": _SCORES})
+
+
+def _newest(rows: DataFrame) -> int | None:
+    return rows.agg(F.max(F.unix_micros("timestamp"))).first()[0]
+
+
+def dedupe_batch(store: TableStore, batch: DataFrame, retries_within: str) -> None:
+    span, age = micros(retries_within), F.unix_micros("timestamp")
+    fresh, remembered = store.unread(batch.select(*SCHEMAS["score_events"].names)), store.read("remembered")
+    newest = _newest(remembered)
+    # A copy of an older record than this may have been forgotten.
+    late = F.coalesce(F.col("event_id").isNotNull() & (age < F.lit(None if newest is None else newest - span)), F.lit(False))
+    firsts = store.land(dedupe_by_id(remembered.unionByName(fresh.where(~late))))
+    # ``newest`` is a first record, so the log may be a span ahead of it; a record in time is at most
+    # another span behind it, and its copy one more.
+    named = F.col("event_id").isNotNull()
+    recent = named & (age >= (_newest(firsts.where(named)) or 0) - 3 * span)
+    store.commit(replace={"remembered": firsts.where(recent)}, add={"settled": firsts.where(~recent), "late": fresh.where(late)}, read=fresh)
+
+
+def deduped_records(store: TableStore) -> DataFrame:
+    """The first record of every event id so far, and all records without one."""
+    kept, late = store.read("settled").unionByName(store.read("remembered")), store.read("late")
+    ids = late.select("event_id").distinct()
+    again = dedupe_by_id(kept.join(ids, "event_id", "left_semi").unionByName(late))
+    return kept.join(ids, "event_id", "left_anti").unionByName(again).select(*SCHEMAS["score_events"].names)
 
 
 def dedupe_stream(
@@ -282,17 +306,17 @@ def dedupe_stream(
     folder: str | None = None,
     trigger: str | None = "available_now",
     max_files_per_trigger: int | None = None,
+    retries_within: str = "1h",
 ) -> DataFrame:
     """Drop producer-retry copies by event id as a stream.
 
-    Each micro-batch stores the first record of every event id in it.  Reading the
-    store applies the same rule to what the batches kept, so the result does not
-    depend on how the log was cut into batches or on the order in which files
-    landed.  Records without an event id are all kept.
+    Event ids are remembered for three times ``retries_within`` of log time, the longest that a
+    producer goes on sending a record again; so what a batch is compared with doesn't grow with the log.
+    Records that land later than that are set aside and compared with all others when the
+    result is read.  Files may land in any order, and records without an event id are all kept.
     """
     folder = _folder(spark, "dedupe_scores_stream", folder)
+    store = dedupe_store(spark, folder)
     stream = read_stream(spark, data_dir, "score_events", max_files_per_trigger)
-    writer = stream.writeStream.foreachBatch(_first_sends(folder)).option("checkpointLocation", os.path.join(folder, "checkpoint"))
-    start(writer, trigger)
-    kept = spark.read.schema(SCHEMAS["score_events"]).parquet(os.path.join(folder, "out"))
-    return dedupe_by_id(once_per_position(kept))
+    each_batch(stream, folder, lambda batch: dedupe_batch(store, batch, retries_within), trigger)
+    return deduped_records(store)

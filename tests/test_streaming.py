@@ -327,3 +327,24 @@ def test_older_files_that_land_last_are_taken(spark, scratch):
         _land(spark, scratch, "score_events", chunk, i)
         assert jobs.exactly_once_store(spark, scratch, folder=store).count() == (10, 15)[i]
         assert jobs.drain_available(spark, scratch, folder=drained).count() == (10, 15)[i]
+
+
+def test_event_ids_are_remembered_for_a_while_only(spark, scratch):
+    def row(offset: int, seconds: float, event_id: int | None) -> tuple:
+        return "score-events", 0, offset, t(seconds), event_id, 1, 7, 1.0, t(seconds)
+
+    batches = [
+        [row(10, 1000, 1), row(11, 1010, 1), row(12, 1020, None)],
+        [row(13, 1050, 1), row(14, 1075, 2), row(15, 1075, None)],  # a copy of the batch before
+        [row(16, 2000, 3)],
+        [row(9, 990, 1), row(8, 980, 4), row(7, 970, 4)],  # lands late: the first of two settled ids
+        [row(17, 1990, 3), row(18, 2001, 3)],  # out of order, but not late
+    ]
+    store = jobs.dedupe_store(spark, os.path.join(scratch, "store"))
+    for batch in batches:
+        rows = spark.createDataFrame(batch, SCHEMAS["score_events"])
+        jobs.dedupe_batch(store, rows, "1m")
+        jobs.dedupe_batch(store, rows, "1m")  # a batch that is read again
+    assert sorted(row.offset for row in jobs.deduped_records(store).collect()) == [7, 9, 12, 14, 15, 17]
+    assert [row.offset for row in store.read("remembered").collect()] == [17]
+    assert sorted(row.offset for row in store.read("late").collect()) == [7, 8, 9]
