@@ -7,7 +7,7 @@ the expected JSON type, instead of being coerced.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _INTEGRAL = ["BIGINT", "INT", "SMALLINT", "TINYINT"]
@@ -53,6 +53,16 @@ def is_object(v: Column, text: Column) -> Column:
     return F.coalesce(v.isNotNull() & text.rlike("^[ \\t\\n\\r]*[{]"), F.lit(False))
 
 
+def with_parsed(rows: DataFrame, text: Column) -> DataFrame:
+    """Adds ``_v``, the parsed ``text``, and ``_obj``, whether it is a JSON object; each text is parsed once.
+
+    Spark moves filters on fields below a plain column, and parses again there for each mention
+    of a field.  It doesn't move them below an array's items.
+    """
+    once = rows.withColumn("_t", text).select("*", F.explode(F.array(parse(F.col("_t")))).alias("_v"))
+    return once.withColumn("_obj", is_object(F.col("_v"), F.col("_t"))).drop("_t")
+
+
 def _field_type(v: Column, name: str) -> Column:
     return F.schema_of_variant(F.try_variant_get(v, f"$.{name}", "variant"))
 

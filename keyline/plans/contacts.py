@@ -147,11 +147,8 @@ def contact_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current customer → contact table (key bytes, name, ssn, segment)."""
     c = raw_log(spark, data_dir, "contact_log", where=(F.col("topic") == CONTACTS) & F.col("key").isNotNull())
     snap = snapshot(c, "key", "value", ARRIVAL)
-    text = F.when(is_utf8("value"), F.col("value").cast("string"))
-    v = J.parse(text)
-    obj = J.is_object(v, text)
-    fields = [F.when(obj, J.string_field(v, f)).alias(f) for f in ["name", "ssn", "segment"]]
-    return snap.select(F.col("_key").alias("key"), *fields)
+    fields = [contact_field(f).alias(f) for f in ["name", "ssn", "segment"]]
+    return J.with_parsed(snap, contact_text()).select(F.col("_key").alias("key"), *fields)
 
 
 def country_live_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -206,19 +203,22 @@ def contact_table_outer_join(spark: SparkSession, data_dir: str) -> DataFrame:
     return contact_tables_joined(spark, data_dir, "full")
 
 
-def _contact_value(col: str = "value") -> tuple[Column, Column]:
-    text = F.when(is_utf8(col), F.col(col).cast("string"))
-    v = J.parse(text)
-    return v, J.is_object(v, text)
+def contact_text() -> Column:
+    """The text of a JSON contact; null if the value is no UTF-8."""
+    return F.when(is_utf8("value"), F.col("value").cast("string"))
+
+
+def contact_field(name: str) -> Column:
+    """A text field of a parsed contact; null if the contact is no object or the field no string."""
+    return F.when(F.col("_obj"), J.string_field(F.col("_v"), name))
 
 
 def checked_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Contacts checked against the customer schema (name and ssn required strings)."""
-    c = topic(spark, data_dir, CONTACTS)
-    v, obj = _contact_value()
-    name, ssn = J.string_field(v, "name"), J.string_field(v, "ssn")
-    ok = obj & name.isNotNull() & ssn.isNotNull()
-    reason = F.when(ok, F.lit(None).cast("string")).when(~obj, F.lit("unparseable")).otherwise(F.lit("schema"))
+    c = J.with_parsed(topic(spark, data_dir, CONTACTS), contact_text())
+    name, ssn = contact_field("name"), contact_field("ssn")
+    ok = name.isNotNull() & ssn.isNotNull()
+    reason = F.when(ok, F.lit(None).cast("string")).when(~F.col("_obj"), F.lit("unparseable")).otherwise(F.lit("schema"))
     return c.select(
         "partition",
         "offset",
@@ -247,20 +247,13 @@ def contact_versions_read(spark: SparkSession, data_dir: str, versions: dict[int
     """
     versions = versions or CONTACT_VERSIONS
     reader = ["name", "ssn", "segment"]
-    c = topic(spark, data_dir, CONTACTS)
-    v, obj = _contact_value()
     known = F.col("schema_id").isin(list(versions))
+    c = J.with_parsed(topic(spark, data_dir, CONTACTS).where(known), contact_text())
     cols = []
     for f in reader:
         having = [sid for sid, fields in versions.items() if f in fields]
-        cols.append(F.when(F.col("schema_id").isin(having), J.string_field(v, f)).alias(f))
-    return c.where(known & obj).select("partition", "offset", "schema_id", *cols)
-
-
-def contact_name() -> Column:
-    """The name in a JSON contact; null if there is none or it is no string."""
-    v, obj = _contact_value()
-    return F.when(obj, J.string_field(v, "name"))
+        cols.append(F.when(F.col("schema_id").isin(having), contact_field(f)).alias(f))
+    return c.where("_obj").select("partition", "offset", "schema_id", *cols)
 
 
 def _binary_layout() -> tuple[Column, Column]:

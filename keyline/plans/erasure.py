@@ -6,22 +6,25 @@ topics; the deletion itself stays, so that later readers learn of it too.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keyline.functions import json as J
 from keyline.functions.text import utf8
 from keyline.plans.common import raw_log
-from keyline.plans.contacts import BINARY, CONTACTS, COUNTRY, binary_name, contact_name
+from keyline.plans.contacts import BINARY, CONTACTS, COUNTRY, binary_name, contact_field, contact_text
 from keyline.session import job_folder
 from keyline.sources.logs import LOG_POSITION
 
 _COUNTS = {COUNTRY: "country_records", CONTACTS: "contact_records", BINARY: "binary_records"}
 
 
-def customer() -> Column:
-    """Whom a record is about: the customer its key names or, without a key, its value; null for nobody."""
-    named = F.when(F.col("topic") == CONTACTS, contact_name()).when(F.col("topic") == BINARY, binary_name())
-    return F.when(F.col("key").isNotNull(), utf8("key")).otherwise(named)
+def with_customer(log: DataFrame) -> DataFrame:
+    """Adds ``customer``, whom a record is about: the one its key names or, without a key, its value; null for nobody."""
+    unnamed = F.col("key").isNull()
+    parsed = J.with_parsed(log, F.when(unnamed & (F.col("topic") == CONTACTS), contact_text()))
+    named = F.coalesce(contact_field("name"), F.when(F.col("topic") == BINARY, binary_name()))
+    return parsed.withColumn("customer", F.when(unnamed, named).otherwise(utf8("key"))).drop("_v", "_obj")
 
 
 def erase_deleted_customers(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
@@ -39,7 +42,7 @@ def erase_deleted_customers(spark: SparkSession, data_dir: str, folder: str | No
     deletions = spark.read.parquet(f"{folder}/deletions")
 
     # One row per deleted customer meets the log, so that a busy customer's records can be split over tasks.
-    about = log.where(F.col("topic").isin(list(_COUNTS))).select(*LOG_POSITION, "timestamp", customer().alias("customer"))
+    about = with_customer(log.where(F.col("topic").isin(list(_COUNTS)))).select(*LOG_POSITION, "timestamp", "customer")
     itself = (F.col("topic") == COUNTRY) & (F.col("partition") == F.col("last.partition")) & (F.col("offset") == F.col("last.offset"))
     gone = about.where(F.col("customer").isNotNull()).join(deletions, "customer").where((F.col("timestamp") <= F.col("last.timestamp")) & ~itself)
     gone.select("customer", *LOG_POSITION).write.parquet(f"{folder}/erased")

@@ -40,9 +40,7 @@ def log_decode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parsed(posts_log: DataFrame) -> DataFrame:
     """Adds ``_v`` (the value as a VARIANT, null unless valid UTF-8 JSON) and ``_obj``."""
-    text = F.when(is_utf8("value"), F.col("value").cast("string"))
-    withtext = posts_log.withColumn("_t", text).withColumn("_v", J.parse(F.col("_t")))
-    return withtext.withColumn("_obj", J.is_object(F.col("_v"), F.col("_t"))).drop("_t")
+    return J.with_parsed(posts_log, F.when(is_utf8("value"), F.col("value").cast("string")))
 
 
 _FIELD_NAMES = ["CreatedAt", "Id", "Lang", "Retweet", "Text", "Username"]
