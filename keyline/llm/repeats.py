@@ -4,15 +4,20 @@ Texts are UTF-8 bytes.  A byte goes if some 50-byte string over it also starts i
 document with a smaller id.  Strings are judged on the input, and never cross
 documents.
 
-1. Of every 50-byte window the 20-byte string that hashes lowest is its anchor, so
+1. Texts are grouped by ranges of ids, so that a passage of an earlier group is one
+   of an earlier document.
+2. Of every 50-byte window the 20-byte string that hashes lowest is its anchor, so
    equal windows have equal anchors wherever they stand.  Windows that share an
    anchor follow each other; the bytes under such a run are its context.
-2. Anchors and contexts meet by hash, packed into one row for each slice of texts
-   and bucket.  A context that a smaller id has as well is removed whole.
-3. Contexts that share only their anchor agree in part.  They meet with their text,
-   and a suffix sort of their windows finds the equal ones and the smallest id of
-   each.  Anchors with very many different contexts are resolved window by window
-   in a pre-aggregated grouping instead, so they are no task of their own.
+3. The anchors and contexts of each group meet by hash, every context once, in buckets
+   by anchor.  A context that an earlier group or document has as well is removed whole.
+4. Contexts that share only their anchor agree in part.  Their bytes meet, and a suffix
+   sort of their windows finds the equal ones and the smallest id of each.  Where an
+   anchor has very many different contexts, each window goes to a bucket of its own
+   hash instead, so they are no task of their own.
+
+What is shuffled is the texts once, twelve bytes for each context, and the bytes of
+contexts that agree in part, however many groups and buckets there are.
 
 Null texts count as empty.  Rows with a null id keep their text and are no source
 for others.  Rows that share an id count as one document: they remove nothing from
@@ -38,13 +43,33 @@ LENGTH, ANCHOR = 50, 20
 #: Different contexts of one anchor that are sorted in one task.
 MOST_CONTEXTS = 50_000
 
+#: Groups of texts, and buckets of sorted contexts, for each shuffle partition: one at a time is in memory.
+SHARE = 4
+
 _HIGH = np.uint64(0xFFFFFFFF00000000)
-_ASK = "bucket int, ids binary, prints binary, sizes binary, anchors binary, contexts binary"
-_ANSWER = "id long, print int, whole binary, part binary, crowded binary"
+_ASK = "id_range int, bucket int, anchors binary, contexts binary, several binary"
+_ANSWER = "id_range int, bucket int, states binary"
+_PART = "bucket int, id_range int, id long, print int, start int, stop int, anchor int, bytes binary"
+_SPAN = "id_range int, id long, print int, start int, stop int"
 _MEASURES = ["kept_bytes", "n_bytes", "n_removed", "n_spans"]
 _SCHEMA = T.StructType([T.StructField(name, T.BinaryType() if name == "kept_bytes" else T.LongType()) for name in _MEASURES])
-_ADDED = ["id", "print", "whole", "spans", *_MEASURES]
-_PART = "bucket int, id long, print int, start int, anchor int, bytes binary"
+_ADDED = ["id", "print", "id_range", *_MEASURES]
+
+#: What a group is told of a context: nobody else needs it, an earlier group has it, others have it in part, very many have.
+_OWN, _WHOLE, _PARTLY, _CROWDED = range(4)
+
+
+def _names(schema: str) -> list[str]:
+    return [field.split()[0] for field in schema.split(", ")]
+
+
+def _heads(*keys: np.ndarray) -> np.ndarray:
+    """Whether each entry of sorted keys differs from the one before."""
+    new = np.zeros(len(keys[0]), bool)
+    new[:1] = True
+    for key in keys:
+        new[1:] |= key[1:] != key[:-1]
+    return new
 
 
 class Runs:
@@ -52,9 +77,8 @@ class Runs:
 
     def __init__(self, column: pa.Array, length: int, anchor: int):
         self.data, self.offsets = flat(column)
-        self.length = length
-        self.hashes = PrefixHashes.of_bytes(self.data)
-        keys = mix(self.hashes.windows(anchor))
+        hashes = PrefixHashes.of_bytes(self.data)
+        keys = mix(hashes.windows(anchor))
         # The lowest key over all anchors of each window, the first of equal ones.
         lowest = (keys & _HIGH) | np.arange(len(keys), dtype=np.uint64)
         reach, span = length - anchor + 1, 1
@@ -73,113 +97,163 @@ class Runs:
         self.last = starts[np.append(new[1:], len(starts)) - 1] if len(new) else starts
         self.text = np.searchsorted(ends, new, side="right")
         self.anchors = keys[self.at]
-        self.contexts = self.hashes(self.first, self.last + length)
-
-
-def _split(values: np.ndarray, owner: np.ndarray, count: int) -> list[bytes]:
-    """Bytes of the values of each owner; owners rise."""
-    return [part.tobytes() for part in np.split(values, np.searchsorted(owner, np.arange(1, count)))]
-
-
-def _ask(length: int, anchor: int, buckets: int):
-    """Pack the anchors and contexts of each slice by bucket."""
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
-            runs = Runs(batch.column("text"), length, anchor)
-            ids, prints = batch.column("id").to_numpy(), batch.column("print").to_numpy()
-            # Within a slice only the smallest id with a context has to ask; for the others the answer is known.
-            order = np.lexsort((ids[runs.text], runs.contexts))
-            contexts, owners = runs.contexts[order], ids[runs.text][order]
-            fresh = np.concatenate(([True], contexts[1:] != contexts[:-1])) if len(order) else np.zeros(0, bool)
-            smallest = owners[np.flatnonzero(fresh)][np.cumsum(fresh) - 1]
-            known = np.zeros(len(order), bool)
-            known[order] = owners > smallest
-            bucket = (runs.anchors % np.uint64(buckets)).astype(np.int64)
-            bucket[known] = -1 - (runs.text[known] % buckets)
-            order = np.lexsort((runs.text, bucket))
-            cuts = np.flatnonzero(np.diff(bucket[order], prepend=-buckets - 1, append=buckets))
-            rows = []
-            for begin, end in zip(cuts, cuts[1:], strict=False):
-                own = order[begin:end]
-                texts, sizes = np.unique(runs.text[own], return_counts=True)
-                anchors = (runs.anchors[own] >> np.uint64(32)).astype(np.uint32) if bucket[own[0]] >= 0 else own[:0].astype(np.uint32)
-                cells = ids[texts], prints[texts], sizes.astype(np.uint32), anchors, runs.contexts[own]
-                rows.append((int(bucket[own[0]]), *(cell.tobytes() for cell in cells)))
-            columns = list(zip(*rows, strict=True)) or [()] * 6
-            kinds = [pa.int32()] + [pa.binary()] * 5
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], [f.split()[0] for f in _ASK.split(", ")])
-
-    return pack
+        self.contexts = hashes(self.first, self.last + length)
+
+
+class Kinds:
+    """The different contexts of a group of texts, by bucket and hash, and which of them each run has."""
+
+    def __init__(self, slices_: list[tuple[pa.RecordBatch, Runs]], buckets: int):
+        def joined(arrays: list[np.ndarray], kind: type) -> np.ndarray:
+            return np.concatenate([np.zeros(0, kind), *arrays])
+
+        contexts = joined([runs.contexts for _, runs in slices_], np.uint64)
+        anchors = joined([runs.anchors for _, runs in slices_], np.uint64)
+        self.ids = joined([batch.column("id").to_numpy()[runs.text] for batch, runs in slices_], np.int64)
+        order = np.argsort(contexts, kind="stable")
+        new = _heads(contexts[order])
+        heads = np.flatnonzero(new)
+        bucket = (anchors[order[heads]] % np.uint64(buckets)).astype(np.int32)
+        moved = np.argsort(bucket, kind="stable")
+        self.bucket, kept = bucket[moved], order[heads][moved]
+        self.anchors, self.contexts = anchors[kept], contexts[kept]
+        rank = np.empty(len(heads), np.int64)
+        rank[moved] = np.arange(len(heads))
+        #: The kind of each run, and the smallest and largest id that has a kind.
+        self.of_run = np.empty(len(order), np.int64)
+        self.of_run[order] = rank[np.cumsum(new) - 1]
+        self.least, self.most = (f.reduceat(self.ids[order], heads)[moved] if len(heads) else self.ids for f in (np.minimum, np.maximum))
+
+    def several(self) -> np.ndarray:
+        """Whether more than one document of the group has the anchor of each kind."""
+        order = np.argsort(self.anchors, kind="stable")
+        new = _heads(self.anchors[order])
+        heads, found = np.flatnonzero(new), np.zeros(len(order), bool)
+        if len(heads):
+            found[order] = (np.minimum.reduceat(self.least[order], heads) < np.maximum.reduceat(self.most[order], heads))[np.cumsum(new) - 1]
+        return found
+
+
+def _runs(table: pa.Table, text: str, length: int, anchor: int) -> list[tuple[pa.RecordBatch, Runs]]:
+    return [(batch, Runs(batch.column(text), length, anchor)) for batch in slices(table.to_batches(), text)]
+
+
+def _ask(length: int, anchor: int, buckets: int, text: str):
+    """Pack the anchors and contexts of a group of texts by bucket."""
+
+    def ask(table: pa.Table) -> pa.Table:
+        kinds = Kinds(_runs(table, text, length, anchor), buckets)
+        cuts = np.flatnonzero(_heads(kinds.bucket))
+        cells = (kinds.anchors >> np.uint64(32)).astype(np.uint32), kinds.contexts, kinds.several()
+        packed = [pa.array([part.tobytes() for part in np.split(cell, cuts[1:])][: len(cuts)], pa.binary()) for cell in cells]
+        group = pa.array(np.full(len(cuts), table["id_range"][0].as_py(), np.int32))
+        return pa.table([group, pa.array(kinds.bucket[cuts]), *packed], names=_names(_ASK))
+
+    return ask
 
 
 def _answer(most: int):
-    """Tell each document of a bucket which of its contexts others have: whole, in part, or in part and with very many others."""
+    """Tell each group which of its contexts in a bucket others have: whole, in part, or in part and with very many others."""
 
     def answer(table: pa.Table) -> pa.Table:
+        table = table.sort_by("id_range")
+
         def join(name: str, kind: type) -> np.ndarray:
             return np.frombuffer(b"".join(table[name].to_pylist()), kind)
 
-        ids, prints, sizes = join("ids", np.int64), join("prints", np.int32), join("sizes", np.uint32)
-        anchors, contexts = join("anchors", np.uint32), join("contexts", np.uint64)
-        owner = np.repeat(np.arange(len(ids)), sizes)
-        state = np.zeros(len(contexts), np.int8)
-        if not len(anchors):
-            state[:] = 1
-        else:
-            order = np.lexsort((ids[owner], contexts, anchors))
-            anchor, context, name = anchors[order], contexts[order], ids[owner[order]]
-            group = np.concatenate(([True], anchor[1:] != anchor[:-1]))
-            kind = group | np.concatenate(([True], context[1:] != context[:-1]))
-            first = np.flatnonzero(kind)[np.cumsum(kind) - 1]
-            heads, member = np.flatnonzero(group), np.cumsum(group) - 1
-            kinds = np.add.reduceat(kind.astype(np.int64), heads)[member]
-            several = (np.minimum.reduceat(name, heads) != np.maximum.reduceat(name, heads))[member]
-            state[order] = np.where(name > name[first], 1, np.where(several & (kinds > 1), np.where(kinds > most, 3, 2), 0))
-        told = np.flatnonzero(state)
-        told = told[np.argsort(owner[told], kind="stable")]
-        documents, position = np.unique(owner[told], return_inverse=True)
-        parts = [_split(contexts[told][state[told] == s], position[state[told] == s], len(documents)) for s in (1, 2, 3)]
-        return pa.table([ids[documents], prints[documents], *(pa.array(p, pa.binary()) for p in parts)], names=["id", "print", "whole", "part", "crowded"])
+        anchors, contexts, several = join("anchors", np.uint32), join("contexts", np.uint64), join("several", bool)
+        sizes = pc.binary_length(table["several"]).to_numpy()
+        groups = np.repeat(table["id_range"].to_numpy(), sizes)
+        order = np.lexsort((contexts, anchors))  # keeps the order of groups
+        shared, kind = _heads(anchors[order]), _heads(anchors[order], contexts[order])
+        heads, member, group = np.flatnonzero(shared), np.cumsum(shared) - 1, groups[order]
+        kinds = np.add.reduceat(kind.astype(np.int64), heads)[member]
+        others = (np.minimum.reduceat(group, heads) < np.maximum.reduceat(group, heads)) | np.logical_or.reduceat(several[order], heads)
+        states = np.empty(len(order), np.uint8)
+        states[order] = np.where(~kind, _WHOLE, np.where(others[member] & (kinds > 1), np.where(kinds > most, _CROWDED, _PARTLY), _OWN))
+        told = [part.tobytes() for part in np.split(states, np.cumsum(sizes)[:-1])]
+        return pa.table([table["id_range"], table["bucket"], pa.array(told, pa.binary())], names=_names(_ANSWER))
 
     return answer
 
 
-def _chosen(runs: Runs, lists: pa.Array) -> np.ndarray:
-    """Runs whose context is in the list of their text."""
-    wanted = [np.frombuffer(b"".join(parts or ()), np.uint64) for parts in lists.to_pylist()]
-    owner = np.repeat(np.arange(len(wanted)), [len(parts) for parts in wanted]).astype(np.uint64)
-    salted = mix(np.concatenate([*wanted, np.zeros(0, np.uint64)])) + owner * np.uint64(0x9E3779B97F4A7C15)
-    return np.flatnonzero(np.isin(mix(runs.contexts) + runs.text.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15), salted))
-
-
-def _contexts(length: int, anchor: int, buckets: int, text: str):
-    """The bytes of the contexts listed in ``told``, each with its place and bucket."""
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, text):
-            runs = Runs(batch.column(text), length, anchor)
-            own = _chosen(runs, batch.column("told"))
-            texts, begins, ends = runs.text[own], runs.first[own], runs.last[own] + length
-            cells = [
-                pa.array((runs.anchors[own] % np.uint64(buckets)).astype(np.int32)),
-                batch.column("id").take(pa.array(texts)),
-                batch.column("print").take(pa.array(texts)),
-                pa.array((begins - runs.offsets[texts]).astype(np.int32)),
-                pa.array((runs.at[own] - begins).astype(np.int32)),
-                pa.array([runs.data[a:b].tobytes() for a, b in zip(begins.tolist(), ends.tolist(), strict=True)], pa.binary()),
-            ]
-            yield pa.RecordBatch.from_arrays(cells, [f.split()[0] for f in _PART.split(", ")])
-
-    return cut
+def _spans(gone: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of the removed stretches; none crosses texts."""
+    gone = np.concatenate(([False], gone, [False]))
+    borders = offsets[:-1][np.diff(offsets) > 0]
+    opens, closes = gone[1:] & ~gone[:-1], gone[:-1] & ~gone[1:]
+    opens[borders] |= gone[1:][borders]
+    closes[borders] |= gone[:-1][borders]
+    return np.flatnonzero(opens), np.flatnonzero(closes)
+
+
+def _covered(size: int, begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Whether each byte lies in one of the stretches."""
+    depth = np.bincount(begins, minlength=size + 1) - np.bincount(ends, minlength=size + 1)
+    return np.cumsum(depth[:size]) > 0
+
+
+def _parts(length: int, anchor: int, buckets: int, text: str):
+    """Where a group's texts have whole contexts of earlier ones, and the bytes of contexts that others have in part."""
+
+    def part(table: pa.Table, answers: pa.Table) -> pa.Table:
+        found = _runs(table, text, length, anchor)
+        kinds = Kinds(found, buckets)
+        told = np.frombuffer(b"".join(answers.sort_by("bucket")["states"].to_pylist()), np.uint8)
+        if len(told) != len(kinds.contexts):
+            raise ValueError("the documents changed while they were read")
+        states = told[kinds.of_run]
+        states = np.where(kinds.ids > kinds.least[kinds.of_run], _WHOLE, states)
+        number, done, fine = table["id_range"][0].as_py(), 0, np.uint64(buckets * SHARE)
+        made = []
+
+        def add(batch: pa.RecordBatch, texts: np.ndarray, bucket: np.ndarray, start: np.ndarray, stop, at, data) -> None:
+            names, none = pa.array(texts), pa.nulls(len(texts), pa.int32())
+            places = [pa.array(bucket.astype(np.int32)), pa.array(np.full(len(texts), number, np.int32)), batch.column("id").take(names), batch.column("print").take(names)]
+            rest = [none if cell is None else pa.array(cell.astype(np.int32)) for cell in (start, stop, at)]
+            made.append(pa.table([*places, *rest, pa.nulls(len(texts), pa.binary()) if data is None else pa.array(data, pa.binary())], names=_names(_PART)))
+
+        for batch, runs in found:
+            state, done = states[done : done + len(runs.first)], done + len(runs.first)
+            whole = np.flatnonzero(state == _WHOLE)
+            begins, ends = runs.first[whole], runs.last[whole] + length
+            own = np.flatnonzero(state == _PARTLY)
+            first, last = runs.first[own], runs.last[own] + length
+            data = [runs.data[a:b].tobytes() for a, b in zip(first.tolist(), last.tolist(), strict=True)]
+            add(batch, runs.text[own], runs.anchors[own] % fine, first - runs.offsets[runs.text[own]], None, runs.at[own] - first, data)
+            if len(own := np.flatnonzero(state == _CROWDED)):
+                # Each window by itself; those that an earlier text of the slice has too are settled here.
+                counts = runs.last[own] - runs.first[own] + 1
+                run = np.repeat(own, counts)
+                start = np.arange(counts.sum()) + np.repeat(runs.first[own] - (np.cumsum(counts) - counts), counts)
+                keys = PrefixHashes.of_bytes(runs.data)(start, start + length)
+                names = batch.column("id").to_numpy()[runs.text[run]]
+                order = np.lexsort((names, keys))
+                new = _heads(keys[order])
+                late = np.zeros(len(order), bool)
+                late[order] = names[order] > names[order][np.flatnonzero(new)][np.cumsum(new) - 1]
+                begins, ends = np.append(begins, start[late]), np.append(ends, start[late] + length)
+                run, start, keys = run[~late], start[~late], keys[~late]
+                data = [runs.data[a : a + length].tobytes() for a in start.tolist()]
+                add(batch, runs.text[run], keys % fine, start - runs.offsets[runs.text[run]], None, runs.at[run] - start, data)
+            start, stop = _spans(_covered(len(runs.data), begins, ends), runs.offsets)
+            texts = np.searchsorted(runs.offsets, start, side="right") - 1
+            add(batch, texts, np.full(len(texts), number % int(fine)), start - runs.offsets[texts], stop - runs.offsets[texts], None, None)
+        return pa.concat_tables(made)
+
+    return part
 
 
 def _sorted_windows(length: int, anchor: int):
-    """Find the windows that contexts share, by a suffix sort of each anchor's windows."""
+    """Find the windows that contexts share, by a suffix sort of each anchor's windows; known spans pass."""
 
     def find(table: pa.Table) -> pa.Table:
-        table = table.combine_chunks()
-        data, offsets = flat(table["bytes"].chunk(0) if table.num_rows else pa.array([], pa.binary()))
+        known = pc.is_null(table["bytes"])
+        passed = table.filter(known).select(_names(_SPAN))
+        table = table.filter(pc.invert(known)).combine_chunks()
+        if not table.num_rows:
+            return passed
+        data, offsets = flat(table["bytes"].chunk(0))
         ids, at = table["id"].to_numpy(), table["anchor"].to_numpy().astype(np.int64)
         sorter = SuffixSorter(data, length)
         counts = np.diff(offsets) - length + 1
@@ -192,68 +266,70 @@ def _sorted_windows(length: int, anchor: int):
         starts = (offsets[:-1][owner] + within)[together]
         order, equal = sorter.repeats(starts, groups[together])
         order = together[order]
-        heads = np.flatnonzero(~equal)
-        least = np.minimum.reduceat(ids[owner[order]], heads)[np.cumsum(~equal) - 1] if len(heads) else ids[:0]
+        least = np.minimum.reduceat(ids[owner[order]], np.flatnonzero(~equal))[np.cumsum(~equal) - 1]
         covered = np.zeros(len(owner), bool)
         covered[order] = ids[owner[order]] > least
         places = np.flatnonzero(covered)
-        new = np.concatenate(([True], (places[1:] != places[:-1] + 1) | (owner[places[1:]] != owner[places[:-1]]))) if len(places) else covered[:0]
-        first = places[new]
-        last = places[np.append(np.flatnonzero(new)[1:], len(places)) - 1] if len(places) else places
+        new = np.flatnonzero(_heads(places - np.arange(len(places)), owner[places]))
+        first, last = places[new], places[np.append(new[1:], len(places)) - 1] if len(places) else places
         begin = table["start"].to_numpy()[owner[first]]
         spans = begin + within[first], begin + within[last] + length
-        return pa.table([ids[owner[first]], table["print"].to_numpy()[owner[first]], *(s.astype(np.int32) for s in spans)], names=["id", "print", "start", "stop"])
+        names = [table[name].take(pa.array(owner[first])) for name in ("id_range", "id", "print")]
+        return pa.concat_tables([passed, pa.table([*names, *(pa.array(s.astype(np.int32)) for s in spans)], names=_names(_SPAN))])
 
     return find
 
 
-def _crowded_windows(parts: DataFrame, length: int) -> DataFrame:
-    """The same for contexts whose anchor has very many, by grouping single windows."""
-    window = F.explode(F.sequence(F.lit(0), F.octet_length("bytes") - length)).alias("within")
-    windows = parts.select("id", "print", "start", "bytes", window)
-    windows = windows.select("id", "print", (F.col("start") + F.col("within")).alias("start"), F.expr(f"substring(bytes, within + 1, {length})").alias("window"))
-    least = windows.groupBy("window").agg(F.min("id").alias("least"), F.max("id").alias("most")).where("least < most")
-    met = windows.join(least, "window").where("id > least")
-    return met.select("id", "print", "start", (F.col("start") + length).alias("stop"))
-
+def _without_repeats(text: str, as_text: bool):
+    """Cut the spans out of each text of a group."""
 
-def _without_repeats(length: int, anchor: int, text: str, as_text: bool):
-    """Cut the contexts in ``whole`` and the spans in ``spans`` out of each text."""
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, text):
+    def cut(table: pa.Table, spans: pa.Table) -> pa.Table:
+        # A text is known by its id and hash.
+        ids = np.unique(np.concatenate([table["id"].to_numpy(), spans["id"].to_numpy()]), return_inverse=True)[1]
+        keys = ids << 32 | np.concatenate([table["print"].to_numpy(), spans["print"].to_numpy()]).astype(np.uint32)
+        own, theirs = keys[: table.num_rows], keys[table.num_rows :]
+        order = np.argsort(theirs, kind="stable")
+        begins, ends = spans["start"].to_numpy()[order], spans["stop"].to_numpy()[order]
+        low, high = (np.searchsorted(theirs[order], own, side=side) for side in ("left", "right"))
+        made, done = [], 0
+        for batch in slices(table.to_batches(), text):
             data, offsets = flat(batch.column(text))
-            depth = np.zeros(len(data) + 1, np.int32)
-            told = np.flatnonzero(pc.fill_null(pc.list_value_length(batch.column("whole")), 0).to_numpy(zero_copy_only=False))
-            runs = Runs(batch.column(text).take(pa.array(told)), length, anchor)
-            own = _chosen(runs, batch.column("whole").take(pa.array(told)))
-            moved = (offsets[told] - runs.offsets[:-1])[runs.text[own]]
-            np.add.at(depth, runs.first[own] + moved, 1)
-            np.add.at(depth, runs.last[own] + moved + length, -1)
-            spans = batch.column("spans")
-            begins = np.repeat(offsets[:-1], pc.fill_null(pc.list_value_length(spans), 0).to_numpy(zero_copy_only=False))
-            np.add.at(depth, begins + pc.struct_field(spans.flatten(), "start").to_numpy(), 1)
-            np.add.at(depth, begins + pc.struct_field(spans.flatten(), "stop").to_numpy(), -1)
-            gone = np.cumsum(depth[:-1]) > 0
+            first, counts = low[done : done + len(batch)], (high - low)[done : done + len(batch)]
+            done += len(batch)
+            span = np.arange(counts.sum()) + np.repeat(first - (np.cumsum(counts) - counts), counts)
+            moved = np.repeat(offsets[:-1], counts)
+            gone = _covered(len(data), begins[span] + moved, ends[span] + moved)
             sizes, removed = np.diff(offsets), per_text(gone, offsets)
-            ends = np.concatenate(([0], np.cumsum(sizes - removed)))
-            kept = pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(data[~gone])])
+            bounds = np.concatenate(([0], np.cumsum(sizes - removed)))
+            kept = pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(data[~gone])])
             rest = batch.select([name for name in batch.schema.names if name not in _ADDED])
             if as_text:
                 texts = pa.array([part.decode(errors="ignore") for part in kept.to_pylist()], pa.string())
                 texts = pc.if_else(pa.array(removed > 0), texts, batch.column(text))
-                yield rest.set_column(rest.schema.get_field_index(text), text, texts)
+                made.append(rest.set_column(rest.schema.get_field_index(text), text, texts))
                 continue
-            opens = gone & ~np.concatenate(([False], gone[:-1]))
-            heads = offsets[:-1][sizes > 0]
-            opens[heads] = gone[heads]
-            for name, column in zip(_MEASURES, (kept, pa.array(sizes), pa.array(removed), pa.array(per_text(opens, offsets))), strict=True):
+            opens = np.bincount(np.searchsorted(offsets, _spans(gone, offsets)[0], side="right") - 1, minlength=len(sizes))
+            for name, column in zip(_MEASURES, (kept, pa.array(sizes), pa.array(removed), pa.array(opens)), strict=True):
                 rest = rest.append_column(name, column)
-            yield rest
+            made.append(rest)
+        return pa.Table.from_batches(made)
 
     return cut
 
 
+def _grouped(docs: DataFrame, groups: int) -> DataFrame:
+    """Add ``id_range``, which rises with ``id``; groups have about as many rows each."""
+    shares = [i / groups for i in range(1, groups)]
+    found = docs.agg(F.percentile_approx("id", shares, max(10_000, 4 * groups))).first()[0] if shares else None
+    bounds = np.unique(np.array(found or [], np.int64))
+
+    @F.arrow_udf("int")
+    def group(ids: pa.Array) -> pa.Array:
+        return pa.array(np.searchsorted(bounds, ids.to_numpy(zero_copy_only=False)).astype(np.int32))
+
+    return docs.withColumn("id_range", group("id"))
+
+
 def remove_repeats(
     docs: DataFrame,
     id_column: str = "doc_id",
@@ -271,26 +347,17 @@ def remove_repeats(
     """
     buckets = max(1, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     docs = docs.drop(*_ADDED)
-    # All joins with the texts use this one frame with all its columns, so that Spark shuffles it once.
-    texts = docs.withColumns({"id": docs[id_column].cast("long"), "print": F.hash(docs[text_column])}).where("id is not null")
+    # All steps with the texts use this one frame with all its columns, so that Spark shuffles it once.
+    texts = _grouped(docs.withColumns({"id": docs[id_column].cast("long"), "print": F.hash(docs[text_column])}).where("id is not null"), SHARE * buckets)
+    by_group = texts.groupBy("id_range")
 
-    slim = texts.select("id", "print", F.col(text_column).alias("text"))
-    asked = slim.mapInArrow(_ask(length, anchor, buckets), _ASK)
+    asked = by_group.applyInArrow(_ask(length, anchor, buckets, text_column), _ASK)
     answers = asked.groupBy("bucket").applyInArrow(_answer(most_contexts), _ANSWER)
-    packed = [F.collect_list(F.when(F.octet_length(name) > 0, F.col(name))).alias(name) for name in ("whole", "part", "crowded")]
-    answers = answers.groupBy("id", "print").agg(*packed)
-
-    def parts(column: str) -> DataFrame:
-        told = texts.join(answers.where(F.size(column) > 0).select("id", "print", F.col(column).alias("told")), ["id", "print"])
-        return told.mapInArrow(_contexts(length, anchor, buckets, text_column), _PART)
-
-    sorted_ = parts("part").groupBy("bucket").applyInArrow(_sorted_windows(length, anchor), "id long, print int, start int, stop int")
-    spans = sorted_.union(_crowded_windows(parts("crowded"), length))
-    spans = spans.groupBy("id", "print").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
-    found = answers.select("id", "print", "whole").join(spans, ["id", "print"], "full")
+    parts = by_group.cogroup(answers.groupBy("id_range")).applyInArrow(_parts(length, anchor, buckets, text_column), _PART)
+    spans = parts.groupBy("bucket").applyInArrow(_sorted_windows(length, anchor), _SPAN)
 
     schema = docs.schema if as_text else T.StructType([*docs.schema.fields, *_SCHEMA.fields])
-    cut = texts.join(found, ["id", "print"], "left").mapInArrow(_without_repeats(length, anchor, text_column, as_text), schema)
+    cut = by_group.cogroup(spans.groupBy("id_range")).applyInArrow(_without_repeats(text_column, as_text), schema)
     unnamed = docs.where(docs[id_column].isNull())
     if not as_text:
         whole = F.encode(F.coalesce(text_column, F.lit("")), "UTF-8")

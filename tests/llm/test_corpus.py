@@ -6,6 +6,7 @@ import os
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
@@ -88,6 +89,13 @@ def test_repeated_passages(docs, rows, empty):
     assert repeats.remove_repeats(empty).count() == 0
 
 
+def test_packed_contexts_do_not_grow_with_the_buckets(texts):
+    table = pa.table({"id_range": [0] * len(texts), "id": range(len(texts)), "text": pa.array(texts, pa.string())})
+    packed = [repeats._ask(50, 20, buckets, "text")(table).select(["anchors", "contexts", "several"]) for buckets in (4, 4000)]
+    few, many = (sum(len(cell) for column in part.columns for cell in column.to_pylist()) for part in packed)
+    assert few == many > 0
+
+
 def test_suffixes_sort_and_repeat():
     rng = np.random.default_rng(2)
     data = rng.integers(97, 99, 4000).astype(np.uint8)
