@@ -348,3 +348,20 @@ def test_event_ids_are_remembered_for_a_while_only(spark, scratch):
     assert sorted(row.offset for row in jobs.deduped_records(store).collect()) == [7, 9, 12, 14, 15, 17]
     assert [row.offset for row in store.read("remembered").collect()] == [17]
     assert sorted(row.offset for row in store.read("late").collect()) == [7, 8, 9]
+
+
+def test_stream_join_spreads_a_busy_player_over_time(spark, scratch):
+    """Launches and scores around the borders of the hour-long stretches, made up for the test."""
+    from keyline.plans import launches
+    from keyline.streaming import stateful
+
+    minutes = [0, 1, 59, 60, 61, 119, 120, 121, 600, 661]
+    starts = [("game-launches", 0, i, t(0), i, 7 if i else None, 1, "pc", t(60 * m)) for i, m in enumerate(minutes)]
+    points = [("score-events", 0, i, t(0), i, 7 if i else None, 1, 1.0, t(60 * m)) for i, m in enumerate([*minutes, 300])]
+    write(spark, scratch, "launch_events", starts)
+    write(spark, scratch, "score_events", points)
+    for how in ("inner", "left", "full"):
+        got = stateful.launch_score_join_stream(spark, scratch, folder=os.path.join(scratch, how), how=how, input_ends=True)
+        assert sorted(map(str, got.collect())) == sorted(map(str, launches.launch_score_pairs(spark, scratch, how=how).collect()))
+    states = spark.read.format("statestore").option("operatorId", 0).option("joinSide", "left").load(os.path.join(scratch, "inner", "checkpoint"))
+    assert states.select("key").distinct().count() > 1
