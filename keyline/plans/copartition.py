@@ -24,11 +24,23 @@ def _numbered(rows: DataFrame, by: list[str], out: str) -> DataFrame:
     return running(rows, by, order, day, F.lit(1).cast("long"), "sum", "_count").withColumn(out, F.col("_count") - 1).drop("_count")
 
 
+def routed(records: DataFrame, player: str, n: int) -> DataFrame:
+    """Add ``new_partition`` by the hash of the player's id, computed once for each player; null where there is none."""
+    players = records.where(F.col(player).isNotNull()).select(F.col(player).alias("_player")).distinct()
+    places = players.withColumn("new_partition", routing.by_key(F.encode(F.col("_player").cast("string"), "UTF-8"), n))
+    return records.join(places, F.col(player) == F.col("_player"), "left").drop("_player")
+
+
 def copartitioned(records: DataFrame, player: str, n: int) -> DataFrame:
-    """Add ``new_partition`` and ``new_offset``: by the hash of the player's id, or in turn where there is none."""
-    key = F.encode(F.col(player).cast("string"), "UTF-8")
-    known = records.where(F.col(player).isNotNull()).withColumn("new_partition", routing.by_key(key, n))
-    unknown = _numbered(records.where(F.col(player).isNull()), ["topic"], "_turn")
+    """Add ``new_partition`` and ``new_offset``: by the hash of the player's id, or in turn where there is none.
+
+    The records are written with their partitions first, since numbering reads them several times.
+    """
+    found, folder = routed(records, player, n), job_folder(records.sparkSession, "routed-records")
+    found.write.parquet(folder)
+    found = records.sparkSession.read.schema(found.schema).parquet(folder)
+    known, unknown = found.where(F.col(player).isNotNull()), found.where(F.col(player).isNull()).drop("new_partition")
+    unknown = _numbered(unknown, ["topic"], "_turn")
     unknown = unknown.withColumn("new_partition", routing.round_robin(F.col("_turn"), n)).drop("_turn")
     return _numbered(known.unionByName(unknown), ["topic", "new_partition"], "new_offset")
 

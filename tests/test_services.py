@@ -123,3 +123,16 @@ def test_jobs_write_what_they_report(spark, odd, scratch):
     ends = {(row.topic, row.partition): row.next_offset for row in players.next_offsets(read_table(spark, odd, "price_ticks")).collect()}
     assert prices.retain_log_by_age(spark, odd, now="2027-01-01 00:00", folder=f"{scratch}/aged").count() == 0
     assert {(row.topic, row.partition): row.next_offset for row in spark.read.parquet(f"{scratch}/aged/next_offsets").collect()} == ends
+
+
+def test_partitions_are_hashed_once_for_each_player(spark, monkeypatch):
+    """The hash is costly, so it belongs to the distinct players and not to their records."""
+    hashed = []
+    by_key = copartition.routing.by_key
+    monkeypatch.setattr(copartition.routing, "by_key", lambda key, n: hashed.append(n) or by_key(key, n))
+    records = spark.range(1000).selectExpr("id", "nullif(id % 7, 0) AS player_id")
+    found = copartition.routed(records, "player_id", 5)
+    steps = found._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    assert hashed == [5] and all("Aggregate [" in step for step in steps if "lambdafunction" in step)
+    assert found.count() == 1000 and found.where("new_partition is null").count() == found.where("player_id is null").count() == 143
+    assert found.where("player_id is not null").select("player_id", "new_partition").distinct().count() == 6
