@@ -365,3 +365,22 @@ def test_stream_join_spreads_a_busy_player_over_time(spark, scratch):
         assert sorted(map(str, got.collect())) == sorted(map(str, launches.launch_score_pairs(spark, scratch, how=how).collect()))
     states = spark.read.format("statestore").option("operatorId", 0).option("joinSide", "left").load(os.path.join(scratch, "inner", "checkpoint"))
     assert states.select("key").distinct().count() > 1
+
+
+def test_left_join_keeps_what_waits_in_tables_and_lets_it_go(spark, scratch):
+    """Launches and scores made up for the test; the second files reach ten hours further."""
+    from keyline.streaming import stateful
+
+    folder = os.path.join(scratch, "left")
+    for i, hours in enumerate(([0, 1], [10, 11])):
+        starts = [("log", 0, 2 * i + j, t(0), j, 7 + j, 1, "pc", t(3600 * h)) for j, h in enumerate(hours)]
+        points = [("log", 0, 2 * i + j, t(0), j, 7, 1, 1.0, t(3600 * h + 60)) for j, h in enumerate(hours)]
+        for table, rows in (("launch_events", starts), ("score_events", points)):
+            _land(spark, scratch, table, rows, i)
+        got = stateful.launch_score_left_join_stream(spark, scratch, folder=folder, lateness="2 hours", input_ends=False)
+        store = stateful.TableStore(spark, folder, stateful._PENDING)
+        assert sorted(row.launch_offset for row in store.read("launches").collect()) == [2 * i, 2 * i + 1]
+        assert sorted(row.score_offset for row in store.read("scores").collect()) == [2 * i, 2 * i + 1]
+        found = sorted((row.launch_offset, -1 if row.score_offset is None else row.score_offset) for row in got.collect())
+        assert found == [[(0, 0)], [(0, 0), (1, -1), (2, 2)]][i]
+    assert not os.path.exists(os.path.join(folder, "checkpoint", "state"))  # nothing waits in memory
