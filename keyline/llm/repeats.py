@@ -11,12 +11,12 @@ documents.
    anchor follow each other; the bytes under such a run are its context.
 3. The anchors and contexts of each group meet by hash, every context once, in buckets
    by anchor.  A context that an earlier group or document has as well is removed whole.
-4. Contexts that share only their anchor agree in part.  Their bytes meet, and a suffix
+4. Contexts that share their anchor and the bytes on one side of it may agree in part.  Their bytes meet, and a suffix
    sort of their windows finds the equal ones and the smallest id of each.  Where an
    anchor has very many different contexts, each window goes to a bucket of its own
    hash instead, so they are no task of their own.
 
-What is shuffled is the texts once, twelve bytes for each context, and the bytes of
+What is shuffled is the texts once, fourteen bytes for each context, and the bytes of
 contexts that agree in part, however many groups and buckets there are.
 
 Null texts count as empty.  Rows with a null id keep their text and are no source
@@ -47,7 +47,7 @@ MOST_CONTEXTS = 50_000
 SHARE = 4
 
 _HIGH = np.uint64(0xFFFFFFFF00000000)
-_ASK = "id_range int, bucket int, anchors binary, contexts binary, several binary"
+_ASK = "id_range int, bucket int, anchors binary, contexts binary, marks binary"
 _ANSWER = "id_range int, bucket int, states binary"
 _PART = "bucket int, id_range int, id long, print int, start int, stop int, anchor int, bytes binary"
 _SPAN = "id_range int, id long, print int, start int, stop int"
@@ -98,6 +98,12 @@ class Runs:
         self.text = np.searchsorted(ends, new, side="right")
         self.anchors = keys[self.at]
         self.contexts = hashes(self.first, self.last + length)
+        # A window reaches at least half of its other bytes to one side of the anchor. Short hashes of both
+        # stretches, of 7 and 8 bits, tell most contexts apart that share no window.
+        half = (length - anchor + 1) // 2
+        before = hashes(np.maximum(self.at - half, 0), self.at + anchor) >> np.uint64(57)
+        after = hashes(self.at, np.minimum(self.at + anchor + half, len(self.data))) >> np.uint64(56)
+        self.sides = (before << np.uint64(9) | after << np.uint64(1)).astype(np.uint16)
 
 
 class Kinds:
@@ -117,6 +123,7 @@ class Kinds:
         moved = np.argsort(bucket, kind="stable")
         self.bucket, kept = bucket[moved], order[heads][moved]
         self.anchors, self.contexts = anchors[kept], contexts[kept]
+        self.sides = joined([runs.sides for _, runs in slices_], np.uint16)[kept]
         rank = np.empty(len(heads), np.int64)
         rank[moved] = np.arange(len(heads))
         #: The kind of each run, and the smallest and largest id that has a kind.
@@ -144,7 +151,7 @@ def _ask(length: int, anchor: int, buckets: int, text: str):
     def ask(table: pa.Table) -> pa.Table:
         kinds = Kinds(_runs(table, text, length, anchor), buckets)
         cuts = np.flatnonzero(_heads(kinds.bucket))
-        cells = (kinds.anchors >> np.uint64(32)).astype(np.uint32), kinds.contexts, kinds.several()
+        cells = (kinds.anchors >> np.uint64(32)).astype(np.uint32), kinds.contexts, kinds.sides | kinds.several()
         packed = [pa.array([part.tobytes() for part in np.split(cell, cuts[1:])][: len(cuts)], pa.binary()) for cell in cells]
         group = pa.array(np.full(len(cuts), table["id_range"][0].as_py(), np.int32))
         return pa.table([group, pa.array(kinds.bucket[cuts]), *packed], names=_names(_ASK))
@@ -161,16 +168,27 @@ def _answer(most: int):
         def join(name: str, kind: type) -> np.ndarray:
             return np.frombuffer(b"".join(table[name].to_pylist()), kind)
 
-        anchors, contexts, several = join("anchors", np.uint32), join("contexts", np.uint64), join("several", bool)
-        sizes = pc.binary_length(table["several"]).to_numpy()
+        anchors, contexts, marks = join("anchors", np.uint32), join("contexts", np.uint64), join("marks", np.uint16)
+        sizes = pc.binary_length(table["marks"]).to_numpy() // marks.itemsize
         groups = np.repeat(table["id_range"].to_numpy(), sizes)
         order = np.lexsort((contexts, anchors))  # keeps the order of groups
-        shared, kind = _heads(anchors[order]), _heads(anchors[order], contexts[order])
-        heads, member, group = np.flatnonzero(shared), np.cumsum(shared) - 1, groups[order]
-        kinds = np.add.reduceat(kind.astype(np.int64), heads)[member]
-        others = (np.minimum.reduceat(group, heads) < np.maximum.reduceat(group, heads)) | np.logical_or.reduceat(several[order], heads)
+        anchors, contexts, marks, groups = anchors[order], contexts[order], marks[order], groups[order]
+        shared, kind = _heads(anchors), _heads(anchors, contexts)
+        kinds = np.add.reduceat(kind.astype(np.int64), np.flatnonzero(shared))[np.cumsum(shared) - 1]
+        partly = np.zeros(len(order), bool)
+        for side in (marks >> 9, marks >> 1 & 0xFF):
+            # Of the contexts with the same anchor, those that agree on this side of it too.
+            near = np.flatnonzero(kinds > 1)
+            near = near[np.lexsort((contexts[near], side[near], anchors[near]))]
+            if not len(near):
+                break
+            new = _heads(anchors[near], side[near])
+            heads, member, group = np.flatnonzero(new), np.cumsum(new) - 1, groups[near]
+            differ = np.add.reduceat((new | _heads(contexts[near])).astype(np.int64), heads) > 1
+            others = (np.minimum.reduceat(group, heads) < np.maximum.reduceat(group, heads)) | np.logical_or.reduceat(marks[near] & 1, heads)
+            partly[near] |= (differ & others)[member]
         states = np.empty(len(order), np.uint8)
-        states[order] = np.where(~kind, _WHOLE, np.where(others[member] & (kinds > 1), np.where(kinds > most, _CROWDED, _PARTLY), _OWN))
+        states[order] = np.where(~kind, _WHOLE, np.where(partly, np.where(kinds > most, _CROWDED, _PARTLY), _OWN))
         told = [part.tobytes() for part in np.split(states, np.cumsum(sizes)[:-1])]
         return pa.table([table["id_range"], table["bucket"], pa.array(told, pa.binary())], names=_names(_ANSWER))
 

@@ -96,6 +96,24 @@ def test_packed_contexts_do_not_grow_with_the_buckets(texts):
     assert few == many > 0
 
 
+def test_only_contexts_that_may_share_a_window_travel():
+    """Texts of random letters, made up for the test: a short common phrase sends nothing, a shared passage does."""
+    rng = np.random.default_rng(3)
+
+    def noise(size: int) -> str:
+        return "".join(map(chr, rng.integers(97, 123, size)))
+
+    def told(shared: int) -> np.ndarray:
+        phrase = noise(shared)
+        texts = [noise(int(rng.integers(60, 90))) + phrase + noise(70) for _ in range(2)]
+        tables = [pa.table({"id": [i], "text": [text], "id_range": pa.array([i], pa.int32())}) for i, text in enumerate(texts)]
+        asked = pa.concat_tables([repeats._ask(50, 20, 1, "text")(table) for table in tables])
+        return np.frombuffer(b"".join(repeats._answer(50_000)(asked)["states"].to_pylist()), np.uint8)
+
+    assert all(told(int(size)).any() for size in rng.integers(50, 80, 200))
+    assert sum(told(28).any() for _ in range(200)) < 20
+
+
 def test_suffixes_sort_and_repeat():
     rng = np.random.default_rng(2)
     data = rng.integers(97, 99, 4000).astype(np.uint8)
