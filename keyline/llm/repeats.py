@@ -47,7 +47,7 @@ MOST_CONTEXTS = 50_000
 SHARE = 4
 
 _HIGH = np.uint64(0xFFFFFFFF00000000)
-_ASK = "id_range int, bucket int, anchors binary, contexts binary, marks binary"
+_ASK = "id_range int, bucket int, anchors binary, contexts binary, several binary"
 _ANSWER = "id_range int, bucket int, states binary"
 _PART = "bucket int, id_range int, id long, print int, start int, stop int, anchor int, bytes binary"
 _SPAN = "id_range int, id long, print int, start int, stop int"
@@ -168,8 +168,8 @@ def _answer(most: int):
         def join(name: str, kind: type) -> np.ndarray:
             return np.frombuffer(b"".join(table[name].to_pylist()), kind)
 
-        anchors, contexts, marks = join("anchors", np.uint32), join("contexts", np.uint64), join("marks", np.uint16)
-        sizes = pc.binary_length(table["marks"]).to_numpy() // marks.itemsize
+        anchors, contexts, marks = join("anchors", np.uint32), join("contexts", np.uint64), join("several", np.uint16)
+        sizes = pc.binary_length(table["several"]).to_numpy() // marks.itemsize
         groups = np.repeat(table["id_range"].to_numpy(), sizes)
         order = np.lexsort((contexts, anchors))  # keeps the order of groups
         anchors, contexts, marks, groups = anchors[order], contexts[order], marks[order], groups[order]
