@@ -16,21 +16,22 @@ from __future__ import annotations
 
 import json
 import re
-from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property, lru_cache
+from itertools import compress, repeat
 
 import numpy as np
 import pyarrow as pa
-import regex
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import CharDelimiterSplit
 
-from keyline.llm.arrow_text import slices
-from keyline.llm.byte_bpe import PATTERN
-from keyline.llm.chunks import ChunkTable, library_tokenizer
+from keyline.llm.arrow_text import flat, per_text, slices
+from keyline.llm.chunks import MOST_CHUNKS, library_tokenizer
 from keyline.session import job_folder
 
 #: Ids of a shard (one longer document makes a shard of its own), and places that a pair needs for a rule.
@@ -63,27 +64,29 @@ class RePair:
 
         Ends when no pair has ``least`` places or no symbols are left.
         """
-        symbols, rules, ends = ids.astype(np.uint32), [], []
         room = _NARROW - vocabulary if vocabulary < _NARROW - 1024 else 1 << 20
+        # Two symbols make the code of a pair; narrow ones take half the memory.
+        single, double = (np.uint16, np.uint32) if vocabulary + room <= _NARROW else (np.uint32, np.uint64)
+        symbols, rules, ends = ids.astype(single), [], []
         while len(rules) < room:
-            codes = (symbols[:-1].astype(np.uint64) << np.uint64(32)) | symbols[1:]
-            slots = cls._slots(codes)
+            codes = symbols[:-1].astype(double) << double(8 * symbols.itemsize) | symbols[1:]
             # Half of the free symbols at most, so that later rounds can join what this one makes.
-            pairs = cls._frequent(codes, border, least, (room - len(rules) + 1) // 2)
-            if not pairs:
+            rule_codes = cls._frequent(codes, border, least, (room - len(rules) + 1) // 2)
+            if not len(rule_codes):
                 break
-            rule_codes = np.array([a << 32 | b for a, b in pairs], np.uint64)
-            rule_of = np.full(1 << _SLOT_BITS, len(pairs), np.int64)
-            rule_of[cls._slots(rule_codes)] = np.arange(len(pairs))
-            rule = rule_of[slots]
-            places = np.flatnonzero(np.append(rule_codes, 0)[rule] == codes)
-            places = places[rule[places] < len(pairs)]
+            rule_slots = cls._slots(rule_codes)
+            # A slot without a rule holds a code that belongs to another slot, so no pair there equals it.
+            code_of, rule_of = np.zeros(1 << _SLOT_BITS, double), np.zeros(1 << _SLOT_BITS, single)
+            code_of[0] = 1
+            code_of[rule_slots], rule_of[rule_slots] = rule_codes, np.arange(len(rule_codes))
+            slots = cls._slots(codes)
+            places = np.flatnonzero(code_of[slots] == codes)
             places = places[cls._apart(places, symbols)]
-            symbols[places] = vocabulary + len(rules) + rule[places]
+            symbols[places] = rule_of[slots[places]] + single(vocabulary + len(rules))
             keep = np.ones(len(symbols), bool)
             keep[places + 1] = False
             symbols = symbols[keep]
-            rules += pairs
+            rules += cls._sides(rule_codes)
             ends.append(len(rules))
         rules, lengths = np.array(rules, np.uint32).reshape(-1, 2), np.ones(vocabulary + len(rules), np.uint32)
         for begin, end in zip([0, *ends], ends, strict=False):
@@ -102,27 +105,33 @@ class RePair:
 
     @staticmethod
     def _slots(codes: np.ndarray) -> np.ndarray:
-        return ((codes * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - _SLOT_BITS)).astype(np.int64)
+        factor = 0x9E3779B1 if codes.itemsize == 4 else 0x9E3779B97F4A7C15
+        return codes * codes.dtype.type(factor) >> codes.dtype.type(8 * codes.itemsize - _SLOT_BITS)
+
+    @staticmethod
+    def _sides(codes: np.ndarray) -> list[tuple[int, int]]:
+        """Left and right symbols of pairs."""
+        half = codes.dtype.type(4 * codes.itemsize)
+        rights = codes & codes.dtype.type((1 << int(half)) - 1)
+        return list(zip((codes >> half).tolist(), rights.tolist(), strict=True))
 
     @classmethod
-    def _frequent(cls, codes: np.ndarray, border: int, least: int, most: int) -> list[tuple[int, int]]:
+    def _frequent(cls, codes: np.ndarray, border: int, least: int, most: int) -> np.ndarray:
         """The most frequent pairs of which no two can overlap or share a slot; the others' turn comes in later rounds."""
         ordered = np.sort(codes)
         starts = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1])) if len(ordered) else np.zeros(0, np.int64)
         counts = np.diff(np.append(starts, len(ordered)))
         found, counts = ordered[starts[counts >= least]], counts[counts >= least]
-        lefts, rights = found >> np.uint64(32), found & np.uint64(0xFFFFFFFF)
-        usable = (lefts != border) & (rights != border)
+        usable = np.array([border not in pair for pair in cls._sides(found)], bool)
         found = found[usable][np.argsort(-counts[usable], kind="stable")][: 3 * most]
         lefts, rights, taken, chosen = set(), set(), set(), []
-        for code, slot in zip(found.tolist(), cls._slots(found).tolist(), strict=True):
-            a, b = code >> 32, code & 0xFFFFFFFF
+        for i, ((a, b), slot) in enumerate(zip(cls._sides(found), cls._slots(found).tolist(), strict=True)):
             if len(chosen) < most and a not in rights and b not in lefts and slot not in taken:
                 lefts.add(a)
                 rights.add(b)
                 taken.add(slot)
-                chosen.append((a, b))
-        return chosen
+                chosen.append(i)
+        return found[chosen]
 
     @cached_property
     def _sizes(self) -> np.ndarray:
@@ -141,9 +150,7 @@ class RePair:
         return ids, begins
 
     def _looked_up(self, ids: np.ndarray, begins: np.ndarray, symbols: np.ndarray) -> np.ndarray:
-        sizes = self._sizes[symbols]
-        ends = np.cumsum(sizes)
-        return ids[np.repeat(begins[symbols] - ends + sizes, sizes) + np.arange(int(ends[-1]) if len(ends) else 0)]
+        return _stretches(ids, begins[symbols], self._sizes[symbols])
 
     def expand(self, symbols: np.ndarray) -> np.ndarray:
         """Ids that symbols stand for."""
@@ -157,8 +164,26 @@ class RePair:
         return self.expand(self.symbols[low:high])[start - begin : stop - begin]
 
 
-#: Texts for which every version of Unicode agrees on what letters, digits and spaces are.
-_SETTLED = re.compile("[\\t\\n\\x20-\\x7e\\xa1-\\u024f]*")
+#: A word, number or run of marks with at most one space before it, which no byte-level tokenizer splits further.  Every
+#: version of Unicode agrees on what these characters are.
+_WORD = re.compile(r" ?(?:[A-Za-z\xc0-\xd6\xd8-\xf6\xf8-ȿ]+|[0-9]+|[!-&(-/:-@\[-`{-~]+)")
+_LETTER, _DIGIT, _MARK, _OTHER = range(4)
+
+
+def _byte_kinds() -> np.ndarray:
+    """Kind of each byte of such words; apostrophes, white space and all other characters hold a byte of kind ``_OTHER``."""
+    kinds = np.full(256, _OTHER, np.uint8)
+    kinds[0x21:0x7F] = _MARK
+    kinds[0x30:0x3A] = _DIGIT
+    for first, last in (b"AZ", b"az", b"\x80\xbf", b"\xc3\xc8"):  # later bytes of a letter, and the first ones of Latin letters
+        kinds[first : last + 1] = _LETTER
+    kinds[[0x27, 0x97, 0xB7]] = _OTHER  # the last two end the signs of multiplication and division
+    return kinds
+
+
+_KINDS = _byte_kinds()
+#: White space beyond ASCII, as numbers of two and of three bytes.
+_WIDE_SPACES = [int.from_bytes(c.encode()) for c in map(chr, range(0x80, 0x3001)) if c.isspace()]
 
 
 def _byte_letters() -> list[str]:
@@ -168,44 +193,143 @@ def _byte_letters() -> list[str]:
     return [chr(byte if byte in printable else next(others)) for byte in range(256)]
 
 
+def _stretches(values: np.ndarray, begins: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Stretches of ``values``, one after the other."""
+    ends = np.cumsum(sizes)
+    return values[np.repeat(begins - ends + sizes, sizes) + np.arange(int(ends[-1]) if len(ends) else 0)]
+
+
 class WordEncoder:
     """Packed ids of chunks, as the ``tokenizers`` library gives them.
 
-    With a plain byte-level tokenizer, its model is called on the words of a chunk, which spares the
-    library's bookkeeping of places in the text, most of its time.  Chunks with rare
-    characters or special tokens, and other tokenizers, take the whole way.
+    With a plain byte-level tokenizer, single words skip the search for words and special tokens
+    and go to the library's model many at a time.  Other chunks and tokenizers take the whole way.
     """
 
     def __init__(self, definition: str):
         self.whole = library_tokenizer(definition)
-        parts = json.loads(definition)
-        split = parts.get("pre_tokenizer") or {}
-        plain = split.get("type") == "ByteLevel" and not split.get("add_prefix_space") and split.get("use_regex", True)
-        self.model = self.whole.tokenizer.model if plain and not parts.get("normalizer") else None
-        self.letters = dict(enumerate(_byte_letters()))
-        self.words = regex.compile(PATTERN)
-
-    def _ids(self, chunk: str) -> bytes:
-        tokenize, letters = self.model.tokenize, self.letters
-        if chunk[1:].isalpha() and chunk[0] == " ":  # one word, as most chunks are
-            tail = chunk[1:] if chunk.isascii() else chunk[1:].encode().decode("latin-1").translate(letters)
-            return array("I", [token.id for token in tokenize(letters[32] + tail)]).tobytes()
-        words = [word.encode().decode("latin-1").translate(letters) for word in self.words.findall(chunk)]
-        return array("I", [token.id for word in words for token in tokenize(word)]).tobytes()
+        parts, tokenizer, letters = json.loads(definition), self.whole.tokenizer, _byte_letters()
+        split, vocabulary = parts.get("pre_tokenizer") or {}, tokenizer.get_vocab()
+        self.special = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+        self.plain = (
+            split.get("type") == "ByteLevel"
+            and not split.get("add_prefix_space")
+            and split.get("use_regex", True)
+            and not parts.get("normalizer")
+            and not any(parts["model"].get(key) for key in ("continuing_subword_prefix", "end_of_word_suffix"))
+            and vocabulary.keys() >= set(letters)
+            and not any(map(_WORD.fullmatch, self.special))
+        )
+        if self.plain:
+            letters[0x0A] = " "  # stands between words
+            self.letters = np.array([ord(letter) for letter in letters], "<u2")
+            self.by_word = Tokenizer(tokenizer.model)
+            self.by_word.pre_tokenizer = CharDelimiterSplit(" ")
+            self.sizes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+            self.sizes[list(vocabulary.values())] = [len(token) for token in vocabulary]  # a letter for each byte
+
+    def _words(self, words: list[str]) -> list[bytes]:
+        data = np.frombuffer("\n".join([*words, ""]).encode(), np.uint8)
+        letters = self.letters[data].tobytes().decode("utf-16-le")
+        ids = np.array(self.by_word.encode_batch_fast([letters], add_special_tokens=False)[0].ids, "<u4")
+        ends = np.searchsorted(np.cumsum(self.sizes[ids]), np.flatnonzero(data == 0x0A) - np.arange(len(words))) + 1
+        packed, ends = ids.tobytes(), (4 * ends).tolist()
+        return [packed[a:b] for a, b in zip([0, *ends], ends, strict=False)]
 
     def __call__(self, chunks: list[str]) -> list[bytes]:
-        if self.model is None:
-            return [ids.tobytes() for ids in self.whole(chunks)]
-        found = [None if "<|" in chunk or not _SETTLED.fullmatch(chunk) else self._ids(chunk) for chunk in chunks]
-        rest = [i for i, ids in enumerate(found) if ids is None]
-        for i, ids in zip(rest, self.whole([chunks[i] for i in rest]), strict=True):
-            found[i] = ids.tobytes()
+        single = [self.plain and _WORD.fullmatch(chunk) is not None for chunk in chunks]
+        words = iter(self._words(list(compress(chunks, single))) if any(single) else [])
+        others = iter(self.whole([chunk for chunk, is_word in zip(chunks, single, strict=True) if not is_word]))
+        return [next(words) if is_word else next(others).tobytes() for is_word in single]
+
+
+class WordTable:
+    """Ids of whole texts from a bounded table of their words, each of which is encoded once.
+
+    Texts are cut before each space that leads a word.  A plain byte-level tokenizer also cuts them
+    around a single line feed, and between letters, digits and marks.  What holds rarer characters
+    stays in one piece between the former cuts, and texts with special tokens are left whole.
+    """
+
+    def __init__(self, definition: str, most: int = MOST_CHUNKS):
+        self.encode, self.most = WordEncoder(definition), most
+        self._clear()
+
+    def _clear(self) -> None:
+        self.places: dict[str, int] = {}
+        self.ids, self.ends, self.held = np.zeros(0, np.uint32), np.zeros(1, np.int64), 0
+
+    @staticmethod
+    def _leading_spaces(data: np.ndarray, free: np.ndarray) -> np.ndarray:
+        """Places of spaces before a character of the same text that is no white space."""
+        spaces = np.flatnonzero(data == 0x20)
+        spaces = spaces[~free[spaces + 1]]
+        after = data[spaces + 1]
+        leads = (after > 0x20) & (after != 0x7F)
+        wide = np.flatnonzero(np.isin(after, [0xC2, 0xE1, 0xE2, 0xE3]))
+        second, third = (data.take(spaces[wide] + k, mode="clip").astype(np.int64) for k in (2, 3))
+        two = after[wide].astype(np.int64) << 8 | second
+        leads[wide] = ~(np.isin(two, _WIDE_SPACES) | np.isin(two << 8 | third, _WIDE_SPACES))
+        return spaces[leads]
+
+    def _cuts(self, data: np.ndarray, offsets: np.ndarray, uncut: np.ndarray) -> np.ndarray:
+        """Where the words of all texts start; texts in ``uncut`` are left whole."""
+        kinds, free = _KINDS[data], np.zeros(len(data) + 1, bool)  # free: the tokenizer cuts here whatever stands around
+        free[offsets] = True
+        spaces = self._leading_spaces(data, free)
+        free[spaces] = True
+        kinds[spaces] = kinds[spaces + 1]
+        if self.encode.plain:
+            feeds = np.flatnonzero(data[1:-1] == 0x0A) + 1
+            before, after = data[feeds - 1], data[feeds + 1]
+            lone = (before > 0x20) & (before < 0x7F) & ((after > 0x20) & (after < 0x7F) | (after == 0x20) & free[feeds + 1])
+            free[feeds[lone]] = free[feeds[lone] + 1] = True
+        cuts = free[:-1].copy()
+        if self.encode.plain:
+            cuts[1:] |= kinds[1:] != kinds[:-1]
+        for i in uncut.tolist():
+            cuts[offsets[i] + 1 : offsets[i + 1]] = free[offsets[i] + 1 : offsets[i + 1]] = False
+        starts = np.flatnonzero(cuts)
+        first = free[starts]
+        chunk = np.cumsum(first) - 1
+        odd = np.zeros(np.count_nonzero(first), bool)
+        odd[chunk[kinds[starts] == _OTHER]] = True
+        return starts[first | ~odd[chunk]]
+
+    def _look_up(self, words: list[str]) -> np.ndarray:
+        """Places of words in the table, to which new ones are added."""
+        if len(self.places) > self.most or self.held > 32 * self.most:
+            self._clear()
+        count = len(self.places)
+        found = np.fromiter(map(self.places.get, words, repeat(-1)), np.int64, len(words))
+        missing = found < 0
+        new = list(compress(words, missing.tolist()))
+        made = self.encode(new)
+        found[missing] = np.arange(count, count + len(new))
+        self.places.update(zip(new, range(count, count + len(new)), strict=True))
+        self.held += sum(map(len, new))
+        self.ids = np.concatenate((self.ids, np.frombuffer(b"".join(made), "<u4")))
+        self.ends = np.concatenate((self.ends, self.ends[-1] + np.cumsum([len(ids) // 4 for ids in made], dtype=np.int64)))
         return found
 
+    def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts, and the number of ids of each."""
+        data, offsets = flat(texts)
+        whole = np.zeros(len(texts), bool)
+        for token in self.encode.special:
+            whole |= pc.fill_null(pc.match_substring(texts, token), False).to_numpy(zero_copy_only=False)
+        starts = self._cuts(data, offsets, np.flatnonzero(whole))
+        bounds = pa.py_buffer(np.append(starts, len(data)).astype(np.int32))
+        words = pa.Array.from_buffers(pa.string(), len(starts), [None, bounds, pa.py_buffer(data)]).dictionary_encode()
+        places = self._look_up(words.dictionary.to_numpy(zero_copy_only=False).tolist())[words.indices.to_numpy()]
+        begins = self.ends[places]
+        sizes = self.ends[places + 1] - begins
+        return _stretches(self.ids, begins, sizes), per_text(sizes, np.searchsorted(starts, offsets))
+
 
 @lru_cache(2)
-def _encoder(definition: str) -> ChunkTable:
-    return ChunkTable(WordEncoder(definition))
+def _encoder(definition: str) -> WordTable:
+    return WordTable(definition)
 
 
 def write_shards(
@@ -226,32 +350,31 @@ def write_shards(
     parts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
     picked = docs.select(docs[id_column].cast("long").alias("doc_id"), docs[text_column].alias("text"))
     ordered = picked.repartitionByRange(parts, F.asc_nulls_first("doc_id")).sortWithinPartitions(F.asc_nulls_first("doc_id"), F.xxhash64("text"))
-    end = np.array([end_id], "<u4").tobytes()
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, vocabulary = _encoder(shipped.value), library_tokenizer(shipped.value).tokenizer.get_vocab_size()
         part, number = TaskContext.get().partitionId(), 0
-        names, ids = [], []
+        names, sizes, ids = [], [], []
 
         def shard() -> pa.RecordBatch:
-            packed = RePair.compress(np.frombuffer(b"".join(ids), "<u4"), vocabulary, end_id)
+            packed = RePair.compress(np.concatenate(ids), vocabulary, end_id)
             kind = "<u2" if vocabulary + len(packed.rules) <= _NARROW else "<u4"
-            sizes = np.array([len(x) // 4 for x in ids], "<u4")
-            cells = sizes, packed.rounds.astype("<u4"), packed.rules.astype(kind), packed.lengths.astype("<u4"), packed.symbols.astype(kind)
-            row = part, number, vocabulary, int(kind[-1]), np.array(names, "<i8").tobytes(), *(cell.tobytes() for cell in cells), int(sizes.sum())
+            counts = np.concatenate(sizes)
+            cells = counts.astype("<u4"), packed.rounds.astype("<u4"), packed.rules.astype(kind), packed.lengths.astype("<u4"), packed.symbols.astype(kind)
+            row = part, number, vocabulary, int(kind[-1]), np.concatenate(names).astype("<i8").tobytes(), *(cell.tobytes() for cell in cells), int(counts.sum())
             kinds = [*[pa.int32()] * 4, *[pa.binary()] * 6, pa.int64()]
             return pa.RecordBatch.from_arrays([pa.array([v], k) for v, k in zip(row, kinds, strict=True)], [f.split()[0] for f in _SHARD.split(", ")])
 
         for batch in slices(batches, "text"):
-            texts = [text or "" for text in batch.column("text").to_pylist()]
-            for name, chunks in zip(batch.column("doc_id").to_pylist(), encode(texts), strict=True):
-                names.append(_UNNAMED if name is None else name)
-                ids.append(b"".join(chunks) + end)
-            if sum(map(len, ids)) >= 4 * shard_ids:
+            found, counts = encode(batch.column("text"))
+            names.append(pc.fill_null(batch.column("doc_id"), _UNNAMED).to_numpy())
+            sizes.append(counts + 1)
+            ids.append(np.insert(found, np.cumsum(counts), end_id))
+            if sum(map(len, ids)) >= shard_ids:
                 yield shard()
                 number += 1
-                names.clear()
-                ids.clear()
+                for kept in (names, sizes, ids):
+                    kept.clear()
         if ids:
             yield shard()
 

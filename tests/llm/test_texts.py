@@ -9,6 +9,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from tokenizers import Tokenizer
@@ -155,6 +156,29 @@ def test_words_are_encoded_as_by_the_whole_library():
     assert got == [tokenizer.encode(chunk, add_special_tokens=False).ids for chunk in chunks]
 
 
+def word_table(**options) -> token_shards.WordTable:
+    with open(tokenizer_file("byte_bpe_50k.json"), encoding="utf-8") as file:
+        return token_shards.WordTable(file.read(), **options)
+
+
+def test_words_are_encoded_once_whatever_marks_follow():
+    table = word_table()
+    table(pa.array(["so red, so red.\nBlue red; red7 red!\n so"]))
+    assert sorted(table.places) == ["\n", " red", " so", "!", ",", ".", "7", ";", "Blue", "so"]
+
+
+def test_texts_from_the_word_table_are_encoded_as_by_the_whole_library():
+    """Texts made up for the test, of white space, marks, special tokens and letters of many scripts."""
+    rng, tokenizer = random.Random(5), Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
+    parts = [*"    \n\n\t\r\x1c\x7f\x85\xa0\u2003\u3000\u180e", *"aZéķė×÷ßжз漢ŉɐ²ª١19'!#“—\xad🙂\0", "'s", "'ll", "word", "  ", "\n\n", "<|", "<|endoftext|>"]
+    texts = [None, "", *("".join(rng.choices(parts, k=rng.randint(0, 14))) for _ in range(6000))]
+    table = word_table(most=2000)
+    for i in range(0, len(texts), 1000):  # the table starts anew in between
+        ids, counts = table(pa.array(texts[i : i + 1000], pa.string()))
+        found = [part.tolist() for part in np.split(ids, np.cumsum(counts)[:-1])]
+        assert found == [tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts[i : i + 1000]]
+
+
 def test_re_pair_shortens_runs_of_one_id():
     ids = np.concatenate([np.full(n, 7) if n % 2 else np.arange(1, n + 1) for n in range(1, 120)]).astype(np.uint32)
     packed = token_shards.RePair.compress(ids, 200, 0)
