@@ -19,7 +19,7 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property, lru_cache
-from itertools import compress, repeat
+from itertools import chain, compress, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +28,6 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
-from tokenizers.pre_tokenizers import CharDelimiterSplit
 
 from keyline.llm.arrow_text import flat, per_text, slices
 from keyline.llm.chunks import MOST_CHUNKS, library_tokenizer
@@ -68,40 +67,60 @@ class RePair:
         # Two symbols make the code of a pair; narrow ones take half the memory.
         single, double = (np.uint16, np.uint32) if vocabulary + room <= _NARROW else (np.uint32, np.uint64)
         symbols, rules, ends = ids.astype(single), [], []
+        # Symbols keep their places until the end, each with the places of its neighbours.
+        after, before = np.arange(1, len(symbols) + 2), np.arange(-1, len(symbols))
+        gone = np.zeros(len(symbols), bool)
+        # Places of pairs that may be frequent: a rare pair stays rare, as only pairs with new symbols gain places.
+        open_places = np.arange(max(0, len(symbols) - 1))
         while len(rules) < room:
-            codes = symbols[:-1].astype(double) << double(8 * symbols.itemsize) | symbols[1:]
+            codes = symbols[open_places].astype(double) << double(8 * symbols.itemsize) | symbols[after[open_places]]
+            frequent = cls._frequent(codes, border, least)
             # Half of the free symbols at most, so that later rounds can join what this one makes.
-            rule_codes = cls._frequent(codes, border, least, (room - len(rules) + 1) // 2)
+            rule_codes = cls._compatible(frequent, (room - len(rules) + 1) // 2)
             if not len(rule_codes):
                 break
+            slots, stays = cls._slots(codes), np.zeros(1 << _SLOT_BITS, bool)
+            stays[cls._slots(frequent)] = True
+            still = np.flatnonzero(stays[slots])
+            open_places, codes, slots = open_places[still], codes[still], slots[still]
             rule_slots = cls._slots(rule_codes)
             # A slot without a rule holds a code that belongs to another slot, so no pair there equals it.
             code_of, rule_of = np.zeros(1 << _SLOT_BITS, double), np.zeros(1 << _SLOT_BITS, single)
             code_of[0] = 1
             code_of[rule_slots], rule_of[rule_slots] = rule_codes, np.arange(len(rule_codes))
-            slots = cls._slots(codes)
-            places = np.flatnonzero(code_of[slots] == codes)
-            places = places[cls._apart(places, symbols)]
-            symbols[places] = rule_of[slots[places]] + single(vocabulary + len(rules))
-            keep = np.ones(len(symbols), bool)
-            keep[places + 1] = False
-            symbols = symbols[keep]
-            rules += cls._sides(rule_codes)
+            matches = np.flatnonzero(code_of[slots] == codes)
+            matches = matches[cls._apart(open_places[matches], codes[matches], after)]
+            places = open_places[matches]
+            symbols[places] = rule_of[slots[matches]] + single(vocabulary + len(rules))
+            joined = after[places]
+            gone[joined] = True
+            after[places] = after[joined]
+            before[after[places]] = places
+            is_open = np.zeros(len(symbols), bool)
+            for around in (open_places, places, np.maximum(before[places], 0)):
+                is_open[around] = True
+            is_open[joined] = False
+            open_places = np.flatnonzero(is_open)
+            if len(open_places) and after[open_places[-1]] >= len(symbols):
+                open_places = open_places[:-1]
+            rules += zip(*(side.tolist() for side in cls._halves(rule_codes)), strict=True)
             ends.append(len(rules))
         rules, lengths = np.array(rules, np.uint32).reshape(-1, 2), np.ones(vocabulary + len(rules), np.uint32)
         for begin, end in zip([0, *ends], ends, strict=False):
             lengths[vocabulary + begin : vocabulary + end] = lengths[rules[begin:end]].sum(axis=1)
-        return cls(vocabulary, np.array(ends, np.uint32), rules, lengths[vocabulary:], symbols)
+        return cls(vocabulary, np.array(ends, np.uint32), rules, lengths[vocabulary:], symbols[~gone])
 
-    @staticmethod
-    def _apart(places: np.ndarray, symbols: np.ndarray) -> np.ndarray:
-        """Places to replace: in a run of one symbol, pairs of it overlap, and every second one is taken."""
-        alike = symbols[places] == symbols[places + 1]
-        if not alike.any():
-            return np.ones(len(places), bool)
-        fresh = np.append(True, np.diff(places) > 1) | ~alike
-        begins = np.maximum.accumulate(np.where(fresh, np.arange(len(places)), 0))
-        return ~alike | ((np.arange(len(places)) - begins) % 2 == 0)
+    @classmethod
+    def _apart(cls, places: np.ndarray, codes: np.ndarray, after: np.ndarray) -> np.ndarray:
+        """Which places to replace: in a run of one symbol, pairs of it overlap, and every second one is taken."""
+        lefts, rights = cls._halves(codes)
+        taken, alike = np.ones(len(places), bool), np.flatnonzero(lefts == rights)
+        if len(alike):
+            runs = places[alike]
+            fresh = np.append(True, after[runs[:-1]] != runs[1:])
+            begins = np.maximum.accumulate(np.where(fresh, np.arange(len(runs)), 0))
+            taken[alike] = (np.arange(len(runs)) - begins) % 2 == 0
+        return taken
 
     @staticmethod
     def _slots(codes: np.ndarray) -> np.ndarray:
@@ -109,29 +128,36 @@ class RePair:
         return codes * codes.dtype.type(factor) >> codes.dtype.type(8 * codes.itemsize - _SLOT_BITS)
 
     @staticmethod
-    def _sides(codes: np.ndarray) -> list[tuple[int, int]]:
+    def _halves(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Left and right symbols of pairs."""
-        half = codes.dtype.type(4 * codes.itemsize)
-        rights = codes & codes.dtype.type((1 << int(half)) - 1)
-        return list(zip((codes >> half).tolist(), rights.tolist(), strict=True))
+        half = 4 * codes.itemsize
+        return codes >> codes.dtype.type(half), codes & codes.dtype.type((1 << half) - 1)
 
     @classmethod
-    def _frequent(cls, codes: np.ndarray, border: int, least: int, most: int) -> np.ndarray:
-        """The most frequent pairs of which no two can overlap or share a slot; the others' turn comes in later rounds."""
+    def _frequent(cls, codes: np.ndarray, border: int, least: int) -> np.ndarray:
+        """Pairs with ``least`` places or more and without ``border``, the most frequent first."""
         ordered = np.sort(codes)
-        starts = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1])) if len(ordered) else np.zeros(0, np.int64)
-        counts = np.diff(np.append(starts, len(ordered)))
-        found, counts = ordered[starts[counts >= least]], counts[counts >= least]
-        usable = np.array([border not in pair for pair in cls._sides(found)], bool)
-        found = found[usable][np.argsort(-counts[usable], kind="stable")][: 3 * most]
+        first = np.append(True, ordered[1:] != ordered[:-1])[: max(0, len(ordered) - least + 1)]
+        starts = np.flatnonzero(first & (ordered[: len(first)] == ordered[least - 1 :]))
+        found = ordered[starts]
+        counts = np.searchsorted(ordered, found, side="right") - starts
+        lefts, rights = cls._halves(found)
+        usable = (lefts != border) & (rights != border)
+        return found[usable][np.argsort(-counts[usable], kind="stable")]
+
+    @classmethod
+    def _compatible(cls, codes: np.ndarray, most: int) -> np.ndarray:
+        """The first pairs of which no two can overlap or share a slot; the others' turn comes in later rounds."""
+        codes = codes[: 3 * most]
         lefts, rights, taken, chosen = set(), set(), set(), []
-        for i, ((a, b), slot) in enumerate(zip(cls._sides(found), cls._slots(found).tolist(), strict=True)):
+        sides = (side.tolist() for side in (*cls._halves(codes), cls._slots(codes)))
+        for i, (a, b, slot) in enumerate(zip(*sides, strict=True)):
             if len(chosen) < most and a not in rights and b not in lefts and slot not in taken:
                 lefts.add(a)
                 rights.add(b)
                 taken.add(slot)
                 chosen.append(i)
-        return found[chosen]
+        return codes[chosen]
 
     @cached_property
     def _sizes(self) -> np.ndarray:
@@ -199,6 +225,10 @@ def _stretches(values: np.ndarray, begins: np.ndarray, sizes: np.ndarray) -> np.
     return values[np.repeat(begins - ends + sizes, sizes) + np.arange(int(ends[-1]) if len(ends) else 0)]
 
 
+#: A byte that no UTF-8 text holds stands between words, so many of which go to the library's model together.
+_BORDER, _GROUP = 0xFF, 100
+
+
 class WordEncoder:
     """Packed ids of chunks, as the ``tokenizers`` library gives them.
 
@@ -216,25 +246,28 @@ class WordEncoder:
             and not split.get("add_prefix_space")
             and split.get("use_regex", True)
             and not parts.get("normalizer")
-            and not any(parts["model"].get(key) for key in ("continuing_subword_prefix", "end_of_word_suffix"))
+            and not any(parts["model"].get(key) for key in ("continuing_subword_prefix", "end_of_word_suffix", "ignore_merges"))
             and vocabulary.keys() >= set(letters)
+            and "".join(vocabulary).count(letters[_BORDER]) == 1
             and not any(map(_WORD.fullmatch, self.special))
         )
         if self.plain:
-            letters[0x0A] = " "  # stands between words
+            self.border = vocabulary[letters[_BORDER]]
+            letters[0x0A] = letters[_BORDER]
             self.letters = np.array([ord(letter) for letter in letters], "<u2")
             self.by_word = Tokenizer(tokenizer.model)
-            self.by_word.pre_tokenizer = CharDelimiterSplit(" ")
-            self.sizes = np.zeros(max(vocabulary.values()) + 1, np.int64)
-            self.sizes[list(vocabulary.values())] = [len(token) for token in vocabulary]  # a letter for each byte
 
     def _words(self, words: list[str]) -> list[bytes]:
         data = np.frombuffer("\n".join([*words, ""]).encode(), np.uint8)
         letters = self.letters[data].tobytes().decode("utf-16-le")
-        ids = np.array(self.by_word.encode_batch_fast([letters], add_special_tokens=False)[0].ids, "<u4")
-        ends = np.searchsorted(np.cumsum(self.sizes[ids]), np.flatnonzero(data == 0x0A) - np.arange(len(words))) + 1
-        packed, ends = ids.tobytes(), (4 * ends).tolist()
-        return [packed[a:b] for a, b in zip([0, *ends], ends, strict=False)]
+        # The model joins no letter with the border, so it takes a group of words as one.
+        ends = [*(np.flatnonzero(data == 0x0A)[_GROUP - 1 : -1 : _GROUP] + 1).tolist(), len(letters)]
+        groups = [letters[a:b] for a, b in zip([0, *ends], ends, strict=False)]
+        found = self.by_word.encode_batch_fast(groups, add_special_tokens=False)
+        ids = np.fromiter(chain.from_iterable(group.ids for group in found), "<u4")
+        borders = (4 * np.flatnonzero(ids == self.border)).tolist()
+        packed = ids.tobytes()
+        return [packed[a:b] for a, b in zip([0, *(border + 4 for border in borders)], borders, strict=False)]
 
     def __call__(self, chunks: list[str]) -> list[bytes]:
         single = [self.plain and _WORD.fullmatch(chunk) is not None for chunk in chunks]

@@ -156,6 +156,16 @@ def test_words_are_encoded_as_by_the_whole_library():
     assert got == [tokenizer.encode(chunk, add_special_tokens=False).ids for chunk in chunks]
 
 
+def test_many_words_are_encoded_together_as_one_by_one():
+    with open(tokenizer_file("byte_bpe_50k.json"), encoding="utf-8") as file:
+        definition = file.read()
+    rng, tokenizer = random.Random(6), Tokenizer.from_str(definition)
+    for count in (1, 99, 100, 101, 200, 1234):
+        words = [rng.choice(["", " "]) + "".join(rng.choices("aeinrstéÿ", k=rng.choice([1, 5, 12, 300]))) for _ in range(count)]
+        got = [np.frombuffer(ids, "<u4").tolist() for ids in token_shards.WordEncoder(definition)(words)]
+        assert got == [tokenizer.encode(word, add_special_tokens=False).ids for word in words]
+
+
 def word_table(**options) -> token_shards.WordTable:
     with open(tokenizer_file("byte_bpe_50k.json"), encoding="utf-8") as file:
         return token_shards.WordTable(file.read(), **options)
@@ -187,6 +197,17 @@ def test_re_pair_shortens_runs_of_one_id():
     assert token_shards.RePair.compress(np.full(4096, 7, np.uint32), 200, 0).symbols.size < 20
 
 
+def test_re_pair_leaves_rare_pairs_alone_after_the_first_round(monkeypatch):
+    sizes, frequent = [], token_shards.RePair._frequent
+    monkeypatch.setattr(token_shards.RePair, "_frequent", lambda codes, *options: sizes.append(len(codes)) or frequent(codes, *options))
+    rng = np.random.default_rng(4)
+    ids = np.concatenate([np.tile(np.arange(1, 65), 40), rng.integers(100, 5000, 40_000)]).astype(np.uint32)
+    packed = token_shards.RePair.compress(ids, 5000, 0)
+    assert (packed.expand(packed.symbols) == ids).all()
+    assert len(sizes) > 3
+    assert sum(sizes[1:]) < len(ids) / 2
+
+
 def test_re_pair_joins_long_copied_passages():
     rng = np.random.default_rng(2)
     passage = rng.permutation(np.arange(1, 1001))
